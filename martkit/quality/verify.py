@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martkit.functions.value_class import class_count
+from martkit.functions.value_class import class_count, is_fractional_text, is_integral_text
 from martkit.quality.checks import (
     COMPLETENESS, CONTAINED_IN, DATA_TYPE, NON_NEGATIVE, SATISFIES, UNIQUENESS, Check, Constraint,
 )
@@ -63,7 +63,7 @@ def _ratio_counts(df: DataFrame, c: Constraint, column: str | None):
     if c.kind == NON_NEGATIVE:
         col = F.col(column)
         if isinstance(df.schema[column].dataType, T.StringType):
-            number = col.try_cast("double")
+            number = F.when(is_integral_text(col) | is_fractional_text(col), col.cast("double"))
             ok = col.isNull() | (number >= 0)
         else:
             ok = col.isNull() | (col >= 0)
