@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from martkit.functions.dates import run_stamp
 from martkit.operators.profile import profile
 from martkit.operators.uploads import drop_header_lines, parse_order_cells
+from martkit.plans.quality import DQ_CHECK_STATUS_SQL
 from martkit.plans.operational import (
     CHECKED_TABLES, bar_frame, new_catalog_store, operational_frames,
 )
@@ -287,3 +288,35 @@ def load_trade_upload(spark: SparkSession, sf_dir: str) -> DataFrame:
 def read_report(spark: SparkSession, mart, table: str = "trade", prefix: str = REPORT_PREFIX) -> DataFrame:
     """The stored report of ``table``; a table never published is an error."""
     return mart.read(spark, f"{prefix}{table}")
+
+
+# Reference SQL (DuckDB dialect) for the job summaries over the source tables.
+
+OPERATIONAL_COUNTS_SQL = """
+SELECT 'budget' AS table_name, COUNT(*) AS rows, 2 AS columns FROM budgets
+UNION ALL SELECT 'customer', COUNT(*), 5 FROM traders
+UNION ALL SELECT 'trade', COUNT(*), 6 FROM trades
+UNION ALL SELECT 'stocks', COUNT(*), 3 FROM stock_list
+UNION ALL SELECT 'stock_' || ticker, COUNT(*), 8 FROM price_bars GROUP BY ticker"""
+
+INITIAL_LOAD_SQL = f"""
+SELECT table_name, rows, CAST(columns AS INTEGER) AS columns FROM ({OPERATIONAL_COUNTS_SQL})"""
+
+LOAD_TRADE_UPLOAD_SQL = """
+SELECT
+  CASE WHEN regexp_full_match(jumun_id, '[+-]?[0-9]+') THEN TRY_CAST(jumun_id AS BIGINT) END AS order_id,
+  CASE WHEN regexp_full_match(gogaek_id, '[+-]?[0-9]+') THEN TRY_CAST(gogaek_id AS BIGINT) END AS customer_id,
+  CASE WHEN regexp_full_match(jusik, '[+-]?[0-9]+') THEN TRY_CAST(jusik AS INTEGER) END AS stock_id,
+  NULLIF(georae_jongryu, '') AS trade_type,
+  CASE WHEN regexp_full_match(jumunryang, '[+-]?[0-9]+') THEN TRY_CAST(jumunryang AS INTEGER) END AS quantity,
+  CASE WHEN regexp_full_match(jumun_ilsi, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}')
+       THEN TRY_STRPTIME(jumun_ilsi, '%Y-%m-%d %H:%M') END AS order_datetime,
+  file_name, line_no
+FROM trade_upload
+WHERE NOT COALESCE(jumun_id = 'jumun_id' AND gogaek_id = 'gogaek_id' AND jusik = 'jusik'
+                   AND georae_jongryu = 'georae_jongryu' AND jumunryang = 'jumunryang'
+                   AND jumun_ilsi = 'jumun_ilsi', false)"""
+
+PUBLISH_REPORTS_SQL = f"""
+SELECT 'verification_' || table_name AS report_table, check_status, constraints, failed
+FROM ({DQ_CHECK_STATUS_SQL})"""
