@@ -38,21 +38,27 @@ def customer_budget_integrity(traders: DataFrame, budgets: DataFrame) -> DataFra
     budget_null: a row with no account; budget_unknown: an account id not in
     budgets; budget_shared: an account held by two or more customers.
     """
-    rows = traders.select("customer_id", "budget_id")
+    rows = traders.where(F.col("customer_id").isNotNull()).select("customer_id", "budget_id")
     accounts = (budgets.where(F.col("budget_id").isNotNull())
                 .select(F.col("budget_id").alias("known_id")).distinct())
-    holders = (rows.where(F.col("budget_id").isNotNull() & F.col("customer_id").isNotNull())
+    holders = (rows.where(F.col("budget_id").isNotNull())
                .groupBy("budget_id").agg(F.count_distinct("customer_id").alias("holders"))
                .where(F.col("holders") >= 2)
                .select(F.col("budget_id").alias("shared_id")))
-    tagged = (rows.join(accounts, rows["budget_id"] == accounts["known_id"], "left")
-              .join(holders, rows["budget_id"] == holders["shared_id"], "left"))
-    per_customer = (tagged.where(F.col("customer_id").isNotNull())
-                    .groupBy("customer_id")
-                    .agg(F.max(F.col("budget_id").isNull().cast("int")).alias("budget_null"),
-                         F.max((F.col("budget_id").isNotNull() & F.col("known_id").isNull())
-                               .cast("int")).alias("budget_unknown"),
-                         F.max(F.col("shared_id").isNotNull().cast("int")).alias("budget_shared")))
+    # Rows without an account skip the joins, so a common NULL never lands in one join task.
+    keyed = rows.where(F.col("budget_id").isNotNull())
+    tagged = (keyed.join(accounts, keyed["budget_id"] == accounts["known_id"], "left")
+              .join(holders, keyed["budget_id"] == holders["shared_id"], "left")
+              .select("customer_id", F.lit(0).alias("no_account"),
+                      F.col("known_id").isNull().cast("int").alias("unknown"),
+                      F.col("shared_id").isNotNull().cast("int").alias("shared")))
+    unkeyed = (rows.where(F.col("budget_id").isNull())
+               .select("customer_id", F.lit(1).alias("no_account"), F.lit(0).alias("unknown"),
+                       F.lit(0).alias("shared")))
+    per_customer = (tagged.unionByName(unkeyed).groupBy("customer_id")
+                    .agg(F.max("no_account").alias("budget_null"),
+                         F.max("unknown").alias("budget_unknown"),
+                         F.max("shared").alias("budget_shared")))
     totals = per_customer.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
                                 for c in ("budget_null", "budget_unknown", "budget_shared")])
     return totals.select(F.inline(F.array(

@@ -18,15 +18,18 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it holds at most ``max_rows`` rows, else ``df``.
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows per partition, so it stays
     cheap even when the table turns out to be large.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` if it holds at most ``max_rows`` rows, else ``df`` unchanged."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 TRADE_COLUMNS = ("order_id", "customer_id", "stock_id", "trade_type", "quantity", "order_datetime")

@@ -76,7 +76,7 @@ def load_tables(spark: SparkSession, sf_dir: str, store, tables=None) -> list[tu
         wanted = {t: bar_table_name(t) for t in counts
                   if tables is None or bar_table_name(t) in tables}
         if wanted:
-            store.write_split(bars, "ticker", wanted)
+            store.write_split(bars, "ticker", wanted, folder="_bar_tables")
         written += [(wanted[t], counts[t], len(bars.columns)) for t in sorted(wanted)]
     finally:
         bars.unpersist()
@@ -156,7 +156,7 @@ def _publish(spark, frames: dict[str, DataFrame], bars: DataFrame | None, mart,
         report = verify(bars, suites.bars_check(), by=[by]).persist()
         tables = {r[0]: f"{prefix}{r[0] if by == 'table_name' else bar_table_name(r[0])}"
                   for r in report.select(by).distinct().collect()}
-        mart.write_split(report, by, tables, keep_column=False)
+        mart.write_split(report, by, tables, folder=f"_{prefix}bar_tables", keep_column=False)
         summary = check_status_summary(report, by=[by]).select(
             F.concat(F.lit(prefix), F.col(by) if by == "table_name"
                      else F.concat(F.lit(BAR_TABLE_PREFIX), F.col(by))).alias("report_table"),
@@ -225,12 +225,13 @@ def profile_tables(spark: SparkSession, sf_dir: str, run_time: datetime | None =
 
 def refresh_mart(spark: SparkSession, store, mart, out_dir: str, run_time: datetime | None = None,
                  prefix: str = REPORT_PREFIX) -> DataFrame:
-    """The scheduled refresh: verify, profile and replicate every table of ``store``.
+    """The scheduled refresh: replicate, verify and profile every table of ``store``.
 
-    Each table is read once and cached for the three steps, so the rows
-    copied are the rows checked. Failed checks are reported, never
-    blocking. Bar tables are read together, tagged with their table name,
-    and checked, profiled and copied in grouped passes.
+    Each source table is read once, by its copy to the mart; the checks and
+    profiles then read that copy, so the rows checked are exactly the rows
+    copied, and nothing large is cached. Failed checks are reported, never
+    blocking. Bar tables are copied in one partitioned write and checked and
+    profiled in grouped passes over their copies, tagged with their table name.
     """
     run_time = run_time or datetime.now(timezone.utc)
     names = sorted(store.tables(spark))
@@ -238,28 +239,23 @@ def refresh_mart(spark: SparkSession, store, mart, out_dir: str, run_time: datet
     plain = [n for n in names if n not in bar_names]
     result = []
     for name in plain:
-        df = store.read(spark, name).persist()
-        try:
-            status = None
-            if name.lower() in SUITES:
-                summary = _publish(spark, {name.lower(): df}, None, mart, prefix).first()
-                status = summary["check_status"]
-            _snapshots(spark, {name: df}, None, out_dir, run_time).count()
-            rows = write_counted(mart, df, name)
-            result.append((name, rows, status))
-        finally:
-            df.unpersist()
+        rows = write_counted(mart, store.read(spark, name), name)
+        copy = mart.read(spark, name)
+        status = None
+        if name.lower() in SUITES:
+            status = _publish(spark, {name.lower(): copy}, None, mart, prefix).first()["check_status"]
+        _snapshots(spark, {name: copy}, None, out_dir, run_time).count()
+        result.append((name, rows, status))
     if bar_names:
-        bars = _union([store.read(spark, n).withColumn("table_name", F.lit(n)) for n in bar_names]).persist()
-        try:
-            summary = _publish(spark, {}, bars, mart, prefix, by="table_name").collect()
-            status = {r["report_table"][len(prefix):]: r["check_status"] for r in summary}
-            _snapshots(spark, {}, bars, out_dir, run_time, by="table_name").count()
-            counts = {r[0]: int(r[1]) for r in bars.groupBy("table_name").count().collect()}
-            mart.write_split(bars, "table_name", {n: n for n in bar_names}, keep_column=False)
-            result += [(n, counts.get(n, 0), status.get(n)) for n in bar_names]
-        finally:
-            bars.unpersist()
+        source = _union([store.read(spark, n).withColumn("table_name", F.lit(n)) for n in bar_names])
+        mart.write_split(source, "table_name", {n: n for n in bar_names}, folder="_bar_tables",
+                         keep_column=False)
+        copies = _union([mart.read(spark, n).withColumn("table_name", F.lit(n)) for n in bar_names])
+        summary = _publish(spark, {}, copies, mart, prefix, by="table_name").collect()
+        status = {r["report_table"][len(prefix):]: r["check_status"] for r in summary}
+        _snapshots(spark, {}, copies, out_dir, run_time, by="table_name").count()
+        counts = {r[0]: int(r[1]) for r in copies.groupBy("table_name").count().collect()}
+        result += [(n, counts.get(n, 0), status.get(n)) for n in bar_names]
     return spark.createDataFrame(result, "table_name string, row_count bigint, check_status string")
 
 

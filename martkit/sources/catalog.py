@@ -19,6 +19,13 @@ NAME_PROPERTY = "martkit.table_name"
 _PATH_ESCAPES = set('"#%\'*/:=?\\{[]^\x7f') | {chr(c) for c in range(1, 32)}
 
 
+def salted(df: DataFrame, key: str, spread: int) -> DataFrame:
+    """Repartition by ``key`` plus a hash salt of the other columns, ``spread`` ways per key."""
+    others = [c for c in df.columns if c != key] or [key]
+    salt = F.pmod(F.xxhash64(*others), F.lit(spread))
+    return df.repartition(F.col(key), salt)
+
+
 def escape_path_name(value: str) -> str:
     """A partition value as it appears in a folder name."""
     return "".join(f"%{ord(ch):02X}" if ch in _PATH_ESCAPES else ch for ch in value)
@@ -82,21 +89,23 @@ class CatalogStore:
             return self.location.rstrip("/")
         return spark.catalog.getDatabase(self.database).locationUri.rstrip("/")
 
-    def write_split(self, df: DataFrame, column: str, tables: dict[str, str],
-                    keep_column: bool = True, folder: str = "_split") -> None:
+    def write_split(self, df: DataFrame, column: str, tables: dict[str, str], folder: str,
+                    keep_column: bool = True, spread: int = 8) -> None:
         """Write ``df`` as one table per value of ``column`` in a single job.
 
-        Rows go to one partition folder per value (only the values written
-        are replaced), and each folder is registered as the table named in
-        ``tables``. With ``keep_column`` the column stays in the tables' rows.
+        Rows go to one partition folder per value under ``folder`` (only the
+        values written are replaced), and each folder is registered as the
+        table named in ``tables``. With ``keep_column`` the column stays in the tables' rows.
+        Each value's rows are spread over up to ``spread`` writer tasks, so a
+        value holding a large share of the rows is not written by one task.
         """
         spark = df.sparkSession
         self.ensure(spark)
-        base = f"{self.root(spark)}/{folder}_{column}"
+        base = f"{self.root(spark)}/{folder}"
         part = "_part"
         data = df.withColumn(part, F.col(column)) if keep_column else df.withColumnRenamed(column, part)
         data = data.where(F.col(part).isin(list(tables)))
-        (data.repartition(part).write.format(self.format).mode("overwrite")
+        (salted(data, part, spread).write.format(self.format).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(part).save(base))
         for value, table in tables.items():
             self.register_folder(spark, table, f"{base}/{part}={escape_path_name(value)}")
