@@ -78,3 +78,19 @@ def test_query_matches_reference_sql(spark, request, folder, name):
     if check_order:
         # These results are sorted on keys that leave no ties.
         assert ordered(got) == ordered(expected)
+
+
+@pytest.mark.parametrize("folder", ["sf_medium", "odd_dir"])
+def test_distinct_estimates_within_bound(spark, request, folder):
+    from pyspark.sql import functions as F
+
+    from martkit.operators.profile import profile
+    from martkit.tables import SOURCE_TABLES, read_table
+
+    path = request.getfixturevalue(folder)
+    for table in SOURCE_TABLES:
+        df = read_table(spark, path, table)
+        exact = df.agg(*[F.count_distinct(c).alias(c) for c in df.columns]).first().asDict()
+        for r in profile(df).collect():
+            want = exact[r["column"]]
+            assert abs(r["approxDistinctCount"] - want) <= 0.15 * want, (table, r["column"])
