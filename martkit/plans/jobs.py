@@ -9,6 +9,7 @@ wrote; row counts are taken while writing, through ``observe``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -40,6 +41,8 @@ PROFILE_SCHEMA = T.StructType([
     T.StructField("min", T.DoubleType()),
     T.StructField("max", T.DoubleType()),
 ])
+# Snapshot writes submitted at once; each is a tiny single-task job.
+SNAPSHOT_WRITERS = 8
 SUITES = {"budget": suites.budget_check, "customer": suites.customer_check, "trade": suites.trade_check}
 
 
@@ -193,11 +196,18 @@ def _snapshots(spark, frames: dict[str, DataFrame], bars: DataFrame | None, out_
         columns = [c for c in bars.columns if c != by] if by == "table_name" else bars.columns
         grouped = profile(bars.withColumn("_table", F.col(by)), columns=columns, by=["_table"]).persist()
         try:
-            for (value,) in grouped.select("_table").distinct().collect():
-                name = value if by == "table_name" else bar_table_name(value)
-                path = snapshot_path(out_dir, name, run_time)
-                write_json_snapshot(grouped.where(F.col("_table") == value).drop("_table"), path)
-                written.append((name, path))
+            values = [r[0] for r in grouped.select("_table").distinct().collect()]
+            targets = [(v, v if by == "table_name" else bar_table_name(v)) for v in values]
+            paths = {name: snapshot_path(out_dir, name, run_time) for _, name in targets}
+
+            def write_one(target):
+                value, name = target
+                write_json_snapshot(grouped.where(F.col("_table") == value).drop("_table"), paths[name])
+
+            # One small write per table; they are independent, so several run at once.
+            with ThreadPoolExecutor(max_workers=SNAPSHOT_WRITERS) as pool:
+                list(pool.map(write_one, targets))
+            written += [(name, paths[name]) for _, name in targets]
         finally:
             grouped.unpersist()
     return _union([read_json_snapshot(spark, path, PROFILE_SCHEMA)

@@ -122,3 +122,17 @@ def test_refresh_copies_failing_tables(spark, sf_small):
     assert first == second
     snapshots = os.listdir(local_path(out))
     assert "trade_2024-12-26_09:30_profile.json" in snapshots
+
+
+def test_refresh_from_a_jdbc_store(spark, sf_small):
+    store = derby_store(local_path(shared_folder(spark, "derby")) + "/ops")
+    # Derby's DOUBLE cannot hold NaN, which some bars carry, so only the other tables are loaded.
+    jobs.load_tables(spark, sf_small, store, tables={"budget", "customer", "trade", "stocks"})
+    names = store.tables(spark)
+    assert sorted(names) == ["BUDGET", "CUSTOMER", "STOCKS", "TRADE"]
+    mart = new_catalog_store(spark, "mart")
+    out = jobs.refresh_mart(spark, store, mart, shared_folder(spark, "profiles"),
+                            datetime.datetime(2024, 12, 26, 9, 30)).collect()
+    got = {r["table_name"].lower(): r["row_count"] for r in out}
+    trades = spark.read.parquet(f"{sf_small}/trades.parquet").count()
+    assert got["trade"] == trades
