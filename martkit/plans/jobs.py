@@ -22,7 +22,7 @@ from martkit.operators.profile import profile
 from martkit.operators.uploads import drop_header_lines, parse_order_cells
 from martkit.plans.quality import DQ_CHECK_STATUS_SQL
 from martkit.plans.operational import (
-    CHECKED_TABLES, bar_frame, new_catalog_store, operational_frames,
+    CHECKED_TABLES, bar_frame, csv_frames, new_catalog_store, operational_frames,
 )
 from martkit.quality import check_status_summary, verify
 from martkit.quality import suites
@@ -62,18 +62,20 @@ def _bar_counts(bars: DataFrame) -> dict[str, int]:
     return {r[0]: int(r[1]) for r in bars.groupBy("ticker").count().collect() if r[0] is not None}
 
 
-def load_tables(spark: SparkSession, sf_dir: str, store, tables=None) -> list[tuple[str, int, int]]:
-    """Write operational tables from the source folder, each replaced whole.
+def load_frames(frames: dict[str, DataFrame], bars: DataFrame | None, store,
+                tables=None) -> list[tuple[str, int, int]]:
+    """Write operational frames (and one table per ticker of ``bars``), each replaced whole.
 
     ``tables`` limits the load to those names (bar tables included); every
     row lands unchanged. Returns (table, rows written, columns).
     """
-    frames = operational_frames(spark, sf_dir)
     written = []
     for name, df in frames.items():
         if tables is None or name in tables:
             written.append((name, write_counted(store, df, name), len(df.columns)))
-    bars = bar_frame(spark, sf_dir).persist()
+    if bars is None:
+        return written
+    bars = bars.persist()
     try:
         counts = _bar_counts(bars)
         wanted = {t: bar_table_name(t) for t in counts
@@ -86,6 +88,17 @@ def load_tables(spark: SparkSession, sf_dir: str, store, tables=None) -> list[tu
     return written
 
 
+def load_tables(spark: SparkSession, sf_dir: str, store, tables=None) -> list[tuple[str, int, int]]:
+    """Write the operational tables of the source folder (see :func:`load_frames`)."""
+    return load_frames(operational_frames(spark, sf_dir), bar_frame(spark, sf_dir), store, tables)
+
+
+def initial_load_csv(spark: SparkSession, files: dict[str, str], store) -> DataFrame:
+    """Load operational tables from CSV files (see :func:`~martkit.plans.operational.csv_frames`)."""
+    frames, bars = csv_frames(spark, files)
+    return spark.createDataFrame(load_frames(frames, bars, store), LOAD_SUMMARY)
+
+
 LOAD_SUMMARY = "table_name string, rows bigint, columns int"
 
 

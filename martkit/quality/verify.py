@@ -76,13 +76,16 @@ def _ratio_counts(df: DataFrame, c: Constraint, column: str | None):
     raise ValueError(c.kind)
 
 
-def constraint_counts(df: DataFrame, check: Check, by: Sequence[str] = ()) -> DataFrame:
+def constraint_counts(df: DataFrame, check: Check, by: Sequence[str] = (),
+                      expected: DataFrame | None = None) -> DataFrame:
     """Numerator and denominator of every constraint, per group of ``by``.
 
     Columns: ``by...``, idx, target (column or rule name), constraint, hint,
     numerator, denominator, error.
     A constraint on a missing column, or with a predicate that does not
     resolve, yields an error row; the others are evaluated normally.
+    ``expected`` (a frame of ``by`` keys) names groups that must be reported
+    even when they have no rows: they get zero counts, so every rule fails.
     """
     by = list(by)
     ratio_structs: list[Column] = []
@@ -128,6 +131,11 @@ def constraint_counts(df: DataFrame, check: Check, by: Sequence[str] = ()) -> Da
         parts.append(per_group.select(
             *by, F.inline(F.array(_result(idx, c, F.coalesce(F.col("num"), F.lit(0)),
                                           F.coalesce(F.col("den"), F.lit(0)))))))
+    if by and expected is not None:
+        present = main.select(*by)
+        missing = expected.select(*by).distinct().join(present, by, "left_anti")
+        empty = [_result(i, c, F.lit(0), F.lit(0)) for i, c in enumerate(check.constraints)]
+        parts.append(missing.select(*by, F.inline(F.array(*empty))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -143,9 +151,10 @@ def _passed() -> Column:
             & (F.col("numerator") == F.col("denominator")))
 
 
-def constraint_metrics(df: DataFrame, check: Check, by: Sequence[str] = ()) -> DataFrame:
+def constraint_metrics(df: DataFrame, check: Check, by: Sequence[str] = (),
+                       expected: DataFrame | None = None) -> DataFrame:
     """Per constraint: metric (double) and constraint_status, with the counts."""
-    counts = constraint_counts(df, check, by)
+    counts = constraint_counts(df, check, by, expected)
     return counts.select(
         *by, "idx", "target", "constraint", "hint", "numerator", "denominator", "error",
         _metric(F.col("numerator"), F.col("denominator")).alias("metric"),
@@ -161,15 +170,17 @@ def _message() -> Column:
                                 F.lit(" does not meet the constraint requirement!"), hint)))
 
 
-def verify(df: DataFrame, check: Check, by: Sequence[str] = ()) -> DataFrame:
+def verify(df: DataFrame, check: Check, by: Sequence[str] = (),
+           expected: DataFrame | None = None) -> DataFrame:
     """The six-column report of ``check`` on ``df`` (per group of ``by``, if given).
 
     ``check_status`` is Success when every constraint of the check (in the
     group) passes, otherwise the check's level, on every row. A failure
-    stops nothing. Row order carries no meaning.
+    stops nothing. Row order carries no meaning. With ``by``, ``expected``
+    lists groups to report even without rows (all their rules fail).
     """
     by = list(by)
-    metrics = constraint_metrics(df, check, by)
+    metrics = constraint_metrics(df, check, by, expected)
     group = Window.partitionBy(*[F.col(b) for b in by]) if by else Window.partitionBy(F.lit(check.name))
     any_failed = F.max((F.col("constraint_status") == FAILURE).cast("int")).over(group)
     return metrics.select(

@@ -153,3 +153,16 @@ def test_bar_suite_per_ticker(spark):
     assert {t for t, _ in failed} == {"BAD"}
     assert len(failed) == 2
     assert any("Completeness(Ticker," in r["constraint"] for r in report)
+
+
+def test_expected_group_without_rows_fails_every_rule(spark):
+    t = datetime.datetime(2024, 12, 26, 14, 30, tzinfo=datetime.timezone.utc)
+    df = spark.createDataFrame([(t, 100.5, 101.0, 99.5, 100.0, 1200, "Apple", "AAPL")],
+                               "Datetime timestamp, Close double, High double, Low double, Open double, "
+                               "Volume int, Company string, ticker string")
+    expected = spark.createDataFrame([("AAPL",), ("MSFT",)], "ticker string")
+    report = verify(df, suites.bars_check(), by=["ticker"], expected=expected).collect()
+    msft = [r for r in report if r["ticker"] == "MSFT"]
+    assert len(msft) == 17 and {r["constraint_status"] for r in msft} == {"Failure"}
+    assert {r["check_status"] for r in msft} == {"Warning"}
+    assert {r["check_status"] for r in report if r["ticker"] == "AAPL"} == {"Success"}

@@ -136,3 +136,32 @@ def test_refresh_from_a_jdbc_store(spark, sf_small):
     got = {r["table_name"].lower(): r["row_count"] for r in out}
     trades = spark.read.parquet(f"{sf_small}/trades.parquet").count()
     assert got["trade"] == trades
+
+
+def test_initial_load_from_csv_files(spark, sf_small):
+    from martkit.plans.operational import bar_frame, operational_frames
+    from pyspark.sql import functions as F
+
+    from martkit.sources.files import CSV_OPTIONS
+
+    folder = shared_folder(spark, "csv-sources")
+    frames = operational_frames(spark, sf_small)
+    files = {}
+    for name, df in frames.items():
+        files[name] = f"{folder}/{name}"
+        df.write.options(**CSV_OPTIONS).option("timestampNTZFormat", "yyyy-MM-dd HH:mm").csv(files[name])
+    bars = spark.read.parquet(f"{sf_small}/price_bars.parquet").where(F.col("Open") == F.col("Open"))
+    files["bars"] = f"{folder}/bars"
+    bars.write.options(**CSV_OPTIONS).csv(files["bars"])
+    store = new_catalog_store(spark, "ops")
+    out = {r["table_name"]: (r["rows"], r["columns"]) for r in jobs.initial_load_csv(spark, files, store).collect()}
+    assert out["trade"] == (frames["trade"].count(), 6)
+    assert sum(v[0] for k, v in out.items() if k.startswith("stock_")) == bars.count()
+    trade = store.read(spark, "trade")
+    assert [f.dataType for f in trade.schema] == [f.dataType for f in ORDER_SCHEMA]
+    # Order times in the source are whole minutes, so the minute format loses nothing.
+    assert rows(trade.collect()) == rows(frames["trade"].collect())
+    customer = store.read(spark, "customer")
+    assert rows(customer.collect()) == rows(frames["customer"].collect())
+    bar_rows = sum(store.read(spark, t).count() for t in store.tables(spark) if t.startswith("stock_"))
+    assert bar_rows == bar_frame(spark, sf_small).where(F.col("Open") == F.col("Open")).count()
