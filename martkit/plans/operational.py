@@ -72,19 +72,6 @@ def bar_frame(spark: SparkSession, sf_dir: str) -> DataFrame:
     return drop_index_column(read_table(spark, sf_dir, BARS_SOURCE))
 
 
-def bar_tickers(bars: DataFrame) -> list[str]:
-    """Distinct tickers of the bars: one operational table each.
-
-    The list is bounded by the number of listed instruments, not by the
-    number of bars, so it is brought to the driver to name tables.
-    """
-    return sorted(r[0] for r in bars.select("ticker").distinct().collect() if r[0] is not None)
-
-
-def operational_table_names(tickers) -> list[str]:
-    return list(OPERATIONAL_SOURCES) + [bar_table_name(t) for t in tickers]
-
-
 def new_catalog_store(spark: SparkSession, purpose: str) -> CatalogStore:
     """A fresh catalog database whose files live in the shared folder."""
     name = f"{purpose}_{uuid.uuid4().hex[:10]}"

@@ -20,9 +20,6 @@ SUCCESS = "Success"
 FAILURE = "Failure"
 NO_VALUES = "No values to evaluate."
 
-_RESULT_FIELDS = ("idx", "constraint", "hint", "numerator", "denominator", "error")
-
-
 def _resolve(df: DataFrame, name: str) -> str | None:
     """The column of ``df`` named ``name``, compared case-insensitively."""
     for f in df.columns:

@@ -13,13 +13,6 @@ from pyspark.sql import types as T
 
 SOURCE_TABLES = ("stock_list", "budgets", "traders", "trades", "price_bars", "trade_upload")
 
-# Operational table name for each source table; the bars split per ticker.
-OPERATIONAL_NAMES = {
-    "budgets": "budget",
-    "traders": "customer",
-    "trades": "trade",
-    "stock_list": "stocks",
-}
 BAR_TABLE_PREFIX = "stock_"
 
 BUDGET_SCHEMA = T.StructType([
@@ -44,12 +37,6 @@ ORDER_SCHEMA = T.StructType([
     T.StructField("order_datetime", T.TimestampNTZType()),
 ])
 
-STOCK_SCHEMA = T.StructType([
-    T.StructField("stock_id", T.IntegerType()),
-    T.StructField("company", T.StringType()),
-    T.StructField("ticker", T.StringType()),
-])
-
 BAR_SCHEMA = T.StructType([
     T.StructField("_c0", T.LongType()),
     T.StructField("Datetime", T.TimestampType()),
@@ -69,13 +56,6 @@ UPLOAD_SCHEMA = T.StructType(
     + [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
 )
 
-DECLARED_SCHEMAS = {
-    "budget": BUDGET_SCHEMA,
-    "customer": CUSTOMER_SCHEMA,
-    "trade": ORDER_SCHEMA,
-}
-
-
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 

@@ -165,3 +165,24 @@ def test_initial_load_from_csv_files(spark, sf_small):
     assert rows(customer.collect()) == rows(frames["customer"].collect())
     bar_rows = sum(store.read(spark, t).count() for t in store.tables(spark) if t.startswith("stock_"))
     assert bar_rows == bar_frame(spark, sf_small).where(F.col("Open") == F.col("Open")).count()
+
+
+def test_order_files_bind_headers_by_position(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from martkit.operators.uploads import drop_header_lines, parse_order_cells
+    from martkit.sources.files import CSV_OPTIONS, read_order_files
+    from martkit.tables import UPLOAD_CELL_COLUMNS
+
+    uploads = spark.read.parquet(f"{sf_small}/trade_upload.parquet")
+    folder = shared_folder(spark, "inbox")
+    # Korean headers, as an uploaded file carries them; they bind by position.
+    korean = ["주문id", "고객id", "주식", "거래종류", "주문량", "주문일시"]
+    cells = uploads.select([F.col(c).alias(k) for c, k in zip(UPLOAD_CELL_COLUMNS, korean)])
+    cells.write.options(**CSV_OPTIONS).csv(folder)
+    back = read_order_files(spark, folder)
+    assert back.columns == list(UPLOAD_CELL_COLUMNS) + ["file_name"]
+    assert back.count() == uploads.count()
+    got = parse_order_cells(drop_header_lines(back)).drop("file_name")
+    want = parse_order_cells(drop_header_lines(uploads)).drop("file_name", "line_no")
+    assert rows(got.collect()) == rows(want.collect())
