@@ -23,6 +23,11 @@ def csv_scan_inferred(spark: SparkSession, sf_dir: str) -> DataFrame:
     return uploads.infer_text_types(read_table(spark, sf_dir, "trade_upload"), UPLOAD_CELL_COLUMNS)
 
 
+def upload_resend_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Re-uploaded order files compared line by line with their first copy."""
+    return uploads.resend_summary(read_table(spark, sf_dir, "trade_upload"))
+
+
 # Reference SQL (DuckDB dialect) for the queries above.
 
 RENAME_COLUMNS_SQL = """
@@ -62,3 +67,27 @@ FROM trade_upload"""
 
 
 CSV_SCAN_INFERRED_SQL = "\nUNION ALL".join(_inferred_type_sql(c) for c in UPLOAD_CELL_COLUMNS)
+
+UPLOAD_RESEND_SUMMARY_SQL = """
+WITH r AS (
+  SELECT left(file_name, length(file_name) - 11) || '.csv' AS file_name, line_no,
+         jumun_id, gogaek_id, jusik, georae_jongryu, jumunryang, jumun_ilsi
+  FROM trade_upload WHERE file_name LIKE '%\\_resend.csv' ESCAPE '\\'),
+o AS (
+  SELECT file_name, line_no, jumun_id, gogaek_id, jusik, georae_jongryu, jumunryang, jumun_ilsi
+  FROM trade_upload
+  WHERE NOT (file_name LIKE '%\\_resend.csv' ESCAPE '\\') AND file_name IN (SELECT file_name FROM r)),
+j AS (
+  SELECT COALESCE(r.file_name, o.file_name) AS file_name, r.line_no IS NOT NULL AS in_r,
+         o.line_no IS NOT NULL AS in_o,
+         r.jumun_id IS NOT DISTINCT FROM o.jumun_id AND r.gogaek_id IS NOT DISTINCT FROM o.gogaek_id
+         AND r.jusik IS NOT DISTINCT FROM o.jusik AND r.georae_jongryu IS NOT DISTINCT FROM o.georae_jongryu
+         AND r.jumunryang IS NOT DISTINCT FROM o.jumunryang AND r.jumun_ilsi IS NOT DISTINCT FROM o.jumun_ilsi
+         AS same
+  FROM r FULL JOIN o ON r.file_name = o.file_name AND r.line_no = o.line_no)
+SELECT file_name, COUNT(*) FILTER (WHERE in_r) AS resend_rows,
+       COUNT(*) FILTER (WHERE in_r AND in_o AND same) AS same_rows,
+       COUNT(*) FILTER (WHERE in_r AND in_o AND NOT same) AS changed_rows,
+       COUNT(*) FILTER (WHERE NOT in_r) AS missing_rows,
+       COUNT(*) FILTER (WHERE NOT in_o) AS extra_rows
+FROM j GROUP BY file_name ORDER BY file_name"""
