@@ -273,18 +273,21 @@ def _java_double_sql(m: str) -> str:
             f"ELSE CAST(round({m} / pow(10, {exp}), 15) AS VARCHAR) || 'E' || CAST({exp} AS VARCHAR) END")
 
 
-def _report_sql(rows_sql: str, by: str = "") -> str:
+def _report_sql(rows_sql: str, by: str = "", check: str = "Comprehensive Data Quality Check",
+                with_error: bool = False) -> str:
     part = f"PARTITION BY {by}" if by else ""
     by_col = f"{by}, " if by else ""
+    rows = rows_sql if with_error else f"SELECT *, CAST(NULL AS VARCHAR) AS error FROM ({rows_sql})"
     return f"""
-WITH r AS ({rows_sql}),
+WITH r AS ({rows}),
 m AS (SELECT *, CAST(num AS DOUBLE) / NULLIF(CAST(den AS DOUBLE), 0) AS metric,
              (den > 0 AND num = den) AS ok FROM r)
-SELECT {by_col}'Comprehensive Data Quality Check' AS "check", 'Warning' AS check_level,
-       CASE WHEN bool_and(ok) OVER ({part}) THEN 'Success' ELSE 'Warning' END AS check_status,
+SELECT {by_col}'{check}' AS "check", 'Warning' AS check_level,
+       CASE WHEN bool_and(COALESCE(ok, false)) OVER ({part}) THEN 'Success' ELSE 'Warning' END AS check_status,
        "constraint",
        CASE WHEN ok THEN 'Success' ELSE 'Failure' END AS constraint_status,
        CASE WHEN ok THEN ''
+            WHEN error IS NOT NULL THEN error
             WHEN COALESCE(den, 0) = 0 THEN 'No values to evaluate.'
             ELSE 'Value: ' || {_java_double_sql('metric')} || ' does not meet the constraint requirement!'
                  || COALESCE(' ' || hint, '') END AS constraint_message
@@ -407,3 +410,16 @@ FROM ({sql}) GROUP BY {group}"""
         ("'trade'", VERIFY_TRADE_SQL, '"check", check_level'),
         ("'stock_' || ticker", VERIFY_BARS_SQL, 'ticker, "check", check_level'),
     ))
+
+DQ_VERIFY_SQL = _report_sql("\nUNION ALL ".join([
+    "SELECT 'CompletenessConstraint(Completeness(order_id,None,None))' AS \"constraint\", NULL AS hint, "
+    "COUNT(order_id) AS num, COUNT(*) AS den, CAST(NULL AS VARCHAR) AS error FROM trades",
+    "SELECT 'CompletenessConstraint(Completeness(price,None,None))', NULL, NULL, NULL, "
+    "'Input data does not include column price!'",
+    "SELECT 'AnalysisBasedConstraint(DataType(stock_id,None),<function1>,Some(<function1>),None)', NULL, "
+    "COUNT(stock_id), COUNT(stock_id), NULL FROM trades",
+    "SELECT 'ComplianceConstraint(Compliance(positive known order,quantity > 0 AND trade_type IN "
+    "(''매수'',''매도''),None,List(),None))', NULL, "
+    "COUNT(*) FILTER (WHERE COALESCE(quantity > 0 AND trade_type IN ('매수', '매도'), false)), COUNT(*), NULL "
+    "FROM trades",
+]), check="Ad hoc order check", with_error=True)

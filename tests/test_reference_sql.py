@@ -55,6 +55,7 @@ CASES = {
     "verify_bars": (quality.verify_bars, quality.VERIFY_BARS_SQL, False),
     "dq_report": (quality.dq_report, quality.DQ_REPORT_SQL, False),
     "dq_check_status": (quality.dq_check_status, quality.DQ_CHECK_STATUS_SQL, False),
+    "dq_verify": (quality.dq_verify, quality.DQ_VERIFY_SQL, False),
     "profile_data_type": (profiles.profile_data_type, profiles.PROFILE_DATA_TYPE_SQL, False),
     "profile_completeness": (profiles.profile_completeness, profiles.PROFILE_COMPLETENESS_SQL, False),
     "profile_mean": (profiles.profile_mean, profiles.PROFILE_MEAN_SQL, False),
