@@ -28,10 +28,15 @@ def date_parts(date: Column | str) -> tuple[Column, Column]:
     return F.dayofmonth(d), F.year(d)
 
 
+def interval_start(ts: Column | str, seconds: int) -> Column:
+    """Start of the ``seconds``-long UTC interval holding an instant (intervals start at the epoch)."""
+    epoch = F.unix_seconds(_col(ts).cast("timestamp"))
+    return F.timestamp_seconds(epoch - F.pmod(epoch, F.lit(seconds)))
+
+
 def hour_start(ts: Column | str) -> Column:
     """Start of the UTC hour holding an instant."""
-    seconds = F.unix_seconds(_col(ts).cast("timestamp"))
-    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+    return interval_start(ts, 3600)
 
 
 # Snapshot names carry the run minute in this form, e.g. 2024-12-26_09:30.

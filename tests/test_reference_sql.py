@@ -96,3 +96,41 @@ def test_distinct_estimates_within_bound(spark, request, folder):
         for r in profile(df).collect():
             want = exact[r["column"]]
             assert abs(r["approxDistinctCount"] - want) <= 0.15 * want, (table, r["column"])
+
+
+@pytest.mark.parametrize("folder", ["sf_medium", "odd_dir"])
+def test_trade_profile_exact_fields(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    con = duck(path)
+
+    def by_column(sql):
+        cur = con.execute(f"SELECT * FROM ({sql}) WHERE table_name = 'trades'")
+        names = [d[0] for d in cur.description]
+        return {r[1]: dict(zip(names, r)) for r in cur.fetchall()}
+
+    kinds = by_column(profiles.PROFILE_DATA_TYPE_SQL)
+    complete = by_column(profiles.PROFILE_COMPLETENESS_SQL)
+    means = by_column(profiles.PROFILE_MEAN_SQL)
+    spread = by_column(profiles.PROFILE_STDDEV_SQL)
+    bounds = by_column(profiles.PROFILE_MIN_MAX_SQL)
+    got = {r["column"]: r for r in profiles.profile_table(spark, path).collect()}
+    assert set(got) == set(kinds)
+    for column, r in got.items():
+        assert r["dataType"] == kinds[column]["dataType"]
+        assert rows([(r["completeness"],)]) == rows([(complete[column]["completeness"],)])
+        if column in means:
+            assert rows([(r["mean"], r["stdDev"], r["min"], r["max"])]) == rows(
+                [(means[column]["mean"], spread[column]["stdDev"], bounds[column]["min"], bounds[column]["max"])])
+        else:
+            assert (r["mean"], r["stdDev"], r["min"], r["max"]) == (None, None, None, None)
+
+
+def test_snapshot_labels(spark, sf_small):
+    import datetime as dt
+
+    got = {r["table_name"]: r["snapshot"] for r in
+           mart.snapshot_labels(spark, sf_small, dt.datetime(2024, 12, 26, 9, 30)).collect()}
+    assert got["trade"] == "trade_2024-12-26_09:30"
+    tickers = {r[0] for r in spark.read.parquet(f"{sf_small}/price_bars.parquet").select("ticker").distinct().collect()}
+    assert {f"stock_{t}" for t in tickers} <= set(got)
+    assert len(got) == 4 + len(tickers)
