@@ -140,6 +140,17 @@ def verify_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
     return verify_bars_frame(read_table(spark, sf_dir, "price_bars"))
 
 
+def verify_listed_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The bar suite per ticker, reporting every listed ticker even without bars.
+
+    A listed stock whose bars never arrived gets its 17 rows, all failing,
+    instead of silently missing from the report.
+    """
+    bars = read_table(spark, sf_dir, "price_bars")
+    listed = read_table(spark, sf_dir, "stock_list").where(F.col("ticker").isNotNull()).select("ticker")
+    return verify(bars, suites.bars_check(), by=["ticker"], expected=listed)
+
+
 def dq_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The six-column report of the upload check."""
     return verify(read_table(spark, sf_dir, "trade_upload"), suites.upload_check())
@@ -423,3 +434,14 @@ DQ_VERIFY_SQL = _report_sql("\nUNION ALL ".join([
     "COUNT(*) FILTER (WHERE COALESCE(quantity > 0 AND trade_type IN ('매수', '매도'), false)), COUNT(*), NULL "
     "FROM trades",
 ]), check="Ad hoc order check", with_error=True)
+
+VERIFY_LISTED_BARS_SQL = f"""
+WITH checked AS ({VERIFY_BARS_SQL}),
+texts AS (SELECT DISTINCT "constraint" FROM checked),
+missing AS (SELECT DISTINCT ticker FROM stock_list
+            WHERE ticker IS NOT NULL AND ticker NOT IN (SELECT ticker FROM price_bars))
+SELECT * FROM checked
+UNION ALL
+SELECT m.ticker, 'Comprehensive Data Quality Check', 'Warning', 'Warning', t."constraint", 'Failure',
+       'No values to evaluate.'
+FROM missing m, texts t"""

@@ -53,6 +53,7 @@ CASES = {
     "verify_customer": (quality.verify_customer, quality.VERIFY_CUSTOMER_SQL, False),
     "verify_trade": (quality.verify_trade, quality.VERIFY_TRADE_SQL, False),
     "verify_bars": (quality.verify_bars, quality.VERIFY_BARS_SQL, False),
+    "verify_listed_bars": (quality.verify_listed_bars, quality.VERIFY_LISTED_BARS_SQL, False),
     "dq_report": (quality.dq_report, quality.DQ_REPORT_SQL, False),
     "dq_check_status": (quality.dq_check_status, quality.DQ_CHECK_STATUS_SQL, False),
     "dq_verify": (quality.dq_verify, quality.DQ_VERIFY_SQL, False),
