@@ -131,7 +131,7 @@ def load_if_missing(spark: SparkSession, sf_dir: str, store) -> DataFrame:
     return spark.createDataFrame(out, "table_name string, loaded boolean, rows bigint")
 
 
-def replicate_tables(spark: SparkSession, source, mart, tables=None) -> DataFrame:
+def replicate_tables(spark: SparkSession, source, mart, tables=None, parallel: int = 4) -> DataFrame:
     """Copy named tables (``None`` or ``"all"``: every table) from ``source`` to ``mart``.
 
     Each mart table is replaced whole, schema included; rows are counted
@@ -146,7 +146,13 @@ def replicate_tables(spark: SparkSession, source, mart, tables=None) -> DataFram
             if t.lower() not in available:
                 raise ValueError(f"unknown table {t!r}")
             names.append(available[t.lower()])
-    out = [(name, write_counted(mart, source.read(spark, name), name)) for name in names]
+
+    def copy(name: str) -> tuple[str, int]:
+        return name, write_counted(mart, source.read(spark, name), name)
+
+    # Copies are independent jobs; several run at once so small tables do not wait in line.
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        out = list(pool.map(copy, names))
     return spark.createDataFrame(out, "table_name string, rows_copied bigint")
 
 
@@ -247,7 +253,7 @@ def profile_tables(spark: SparkSession, sf_dir: str, run_time: datetime | None =
 
 
 def refresh_mart(spark: SparkSession, store, mart, out_dir: str, run_time: datetime | None = None,
-                 prefix: str = REPORT_PREFIX) -> DataFrame:
+                 prefix: str = REPORT_PREFIX, parallel: int = 4) -> DataFrame:
     """The scheduled refresh: replicate, verify and profile every table of ``store``.
 
     Each source table is read once, by its copy to the mart; the checks and
@@ -260,16 +266,16 @@ def refresh_mart(spark: SparkSession, store, mart, out_dir: str, run_time: datet
     names = sorted(store.tables(spark))
     bar_names = [n for n in names if n.lower().startswith(BAR_TABLE_PREFIX)]
     plain = [n for n in names if n not in bar_names]
-    result = []
-    for name in plain:
+    def refresh_plain(name: str) -> list[tuple[str, int, str | None]]:
         rows = write_counted(mart, store.read(spark, name), name)
         copy = mart.read(spark, name)
         status = None
         if name.lower() in SUITES:
             status = _publish(spark, {name.lower(): copy}, None, mart, prefix).first()["check_status"]
         _snapshots(spark, {name: copy}, None, out_dir, run_time).count()
-        result.append((name, rows, status))
-    if bar_names:
+        return [(name, rows, status)]
+
+    def refresh_bars() -> list[tuple[str, int, str | None]]:
         source = _union([store.read(spark, n).withColumn("table_name", F.lit(n)) for n in bar_names])
         mart.write_split(source, "table_name", {n: n for n in bar_names}, folder="_bar_tables",
                          keep_column=False)
@@ -278,7 +284,12 @@ def refresh_mart(spark: SparkSession, store, mart, out_dir: str, run_time: datet
         status = {r["report_table"][len(prefix):]: r["check_status"] for r in summary}
         _snapshots(spark, {}, copies, out_dir, run_time, by="table_name").count()
         counts = {r[0]: int(r[1]) for r in copies.groupBy("table_name").count().collect()}
-        result += [(n, counts.get(n, 0), status.get(n)) for n in bar_names]
+        return [(n, counts.get(n, 0), status.get(n)) for n in bar_names]
+
+    tasks = [lambda n=n: refresh_plain(n) for n in plain] + ([refresh_bars] if bar_names else [])
+    # Tables are independent; their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        result = [row for rows in pool.map(lambda task: task(), tasks) for row in rows]
     return spark.createDataFrame(result, "table_name string, row_count bigint, check_status string")
 
 
