@@ -10,23 +10,39 @@ at any point neither loses nor repeats rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from martkit.operators.uploads import drop_header_lines, parse_order_cells
-from martkit.tables import UPLOAD_SCHEMA
+from martkit.sources.files import CSV_READ_OPTIONS
+from martkit.tables import UPLOAD_CELL_COLUMNS, UPLOAD_SCHEMA
 
 
 def upload_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet",
                   schema: T.StructType = UPLOAD_SCHEMA, max_files_per_trigger: int | None = None,
                   options: dict[str, str] | None = None) -> DataFrame:
-    """Upload rows from files arriving in ``landing_dir`` (schema declared, not inferred)."""
-    reader = spark.readStream.format(fmt).schema(schema)
+    """Upload rows from files arriving in ``landing_dir`` (schema declared, not inferred).
+
+    With ``fmt="csv"`` the files are the uploaded order files themselves:
+    their header binds by position to the six text cells, ``file_name`` is
+    the file's path and ``line_no`` is unknown (NULL).
+    """
+    if fmt == "csv":
+        cells = T.StructType([T.StructField(c, T.StringType()) for c in UPLOAD_CELL_COLUMNS])
+        reader = spark.readStream.format("csv").schema(cells).options(**CSV_READ_OPTIONS)
+        reader = reader.option("enforceSchema", "true")
+    else:
+        reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return reader.load(landing_dir)
+    df = reader.load(landing_dir)
+    if fmt == "csv":
+        df = df.select(*UPLOAD_CELL_COLUMNS, F.col("_metadata.file_path").alias("file_name"),
+                       F.lit(None).cast("bigint").alias("line_no"))
+    return df
 
 
 def parsed_orders(uploads: DataFrame) -> DataFrame:

@@ -61,3 +61,18 @@ def test_daily_counts_survive_restart_and_count_late_rows(spark, sf_small):
     daily_counts.count_available(spark, landing, result, ckpt, max_files_per_trigger=2)
     got = daily_counts.read_daily_counts(spark, result).collect()
     assert rows(got) == rows(orders_by_day(trades).collect())
+
+
+def test_ingest_reads_uploaded_csv_files(spark, sf_small):
+    from martkit.sources.files import CSV_OPTIONS
+    from martkit.tables import UPLOAD_CELL_COLUMNS
+
+    uploads = spark.read.parquet(f"{sf_small}/trade_upload.parquet")
+    landing, table, ckpt = (shared_folder(spark, p) for p in ("inbox", "trade", "ckpt"))
+    uploads.select(*UPLOAD_CELL_COLUMNS).write.options(**CSV_OPTIONS).csv(landing)
+    stream = ingest.upload_stream(spark, landing, fmt="csv", max_files_per_trigger=1)
+    ingest.start_ingest(stream, table, ckpt).awaitTermination()
+    got = ingest.read_ingested(spark, table)
+    assert got.where(F.col("file_name").isNull()).count() == 0
+    want = ingest.parsed_orders(uploads).drop("file_name", "line_no")
+    assert rows(got.drop("file_name", "line_no").collect()) == rows(want.collect())
