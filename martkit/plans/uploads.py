@@ -28,6 +28,11 @@ def upload_resend_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return uploads.resend_summary(read_table(spark, sf_dir, "trade_upload"))
 
 
+def upload_file_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per uploaded file, repeated header lines and cells that fail to parse, per field."""
+    return uploads.file_quality(read_table(spark, sf_dir, "trade_upload"))
+
+
 # Reference SQL (DuckDB dialect) for the queries above.
 
 RENAME_COLUMNS_SQL = """
@@ -91,3 +96,24 @@ SELECT file_name, COUNT(*) FILTER (WHERE in_r) AS resend_rows,
        COUNT(*) FILTER (WHERE NOT in_r) AS missing_rows,
        COUNT(*) FILTER (WHERE NOT in_o) AS extra_rows
 FROM j GROUP BY file_name ORDER BY file_name"""
+
+UPLOAD_FILE_QUALITY_SQL = """
+WITH u AS (
+  SELECT *, COALESCE(jumun_id = 'jumun_id' AND gogaek_id = 'gogaek_id' AND jusik = 'jusik'
+                     AND georae_jongryu = 'georae_jongryu' AND jumunryang = 'jumunryang'
+                     AND jumun_ilsi = 'jumun_ilsi', false) AS header
+  FROM trade_upload)
+SELECT file_name, COUNT(*) AS rows, COUNT(*) FILTER (WHERE header) AS header_lines,
+  COUNT(*) FILTER (WHERE NOT header AND (NOT COALESCE(regexp_full_match(jumun_id, '[+-]?[0-9]+'), false)
+                   OR TRY_CAST(jumun_id AS BIGINT) IS NULL)) AS bad_order_id,
+  COUNT(*) FILTER (WHERE NOT header AND (NOT COALESCE(regexp_full_match(gogaek_id, '[+-]?[0-9]+'), false)
+                   OR TRY_CAST(gogaek_id AS BIGINT) IS NULL)) AS bad_customer_id,
+  COUNT(*) FILTER (WHERE NOT header AND (NOT COALESCE(regexp_full_match(jusik, '[+-]?[0-9]+'), false)
+                   OR TRY_CAST(jusik AS INTEGER) IS NULL)) AS bad_stock_id,
+  COUNT(*) FILTER (WHERE NOT header AND NOT COALESCE(georae_jongryu IN ('매수', '매도'), false)) AS bad_trade_type,
+  COUNT(*) FILTER (WHERE NOT header AND (NOT COALESCE(regexp_full_match(jumunryang, '[+-]?[0-9]+'), false)
+                   OR TRY_CAST(jumunryang AS INTEGER) IS NULL)) AS bad_quantity,
+  COUNT(*) FILTER (WHERE NOT header AND (NOT COALESCE(regexp_full_match(jumun_ilsi,
+                   '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}'), false)
+                   OR TRY_STRPTIME(jumun_ilsi, '%Y-%m-%d %H:%M') IS NULL)) AS bad_order_datetime
+FROM u GROUP BY file_name ORDER BY file_name"""

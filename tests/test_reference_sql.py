@@ -40,6 +40,7 @@ CASES = {
     "rename_columns": (uploads.rename_columns, uploads.RENAME_COLUMNS_SQL, False),
     "csv_scan_typed": (uploads.csv_scan_typed, uploads.CSV_SCAN_TYPED_SQL, False),
     "csv_scan_inferred": (uploads.csv_scan_inferred, uploads.CSV_SCAN_INFERRED_SQL, False),
+    "upload_file_quality": (uploads.upload_file_quality, uploads.UPLOAD_FILE_QUALITY_SQL, True),
     "upload_resend_summary": (uploads.upload_resend_summary, uploads.UPLOAD_RESEND_SUMMARY_SQL, True),
     "dq_type_integral": (quality.dq_type_integral, quality.DQ_TYPE_INTEGRAL_SQL, False),
     "dq_type_fractional": (quality.dq_type_fractional, quality.DQ_TYPE_FRACTIONAL_SQL, False),
