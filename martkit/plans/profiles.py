@@ -8,8 +8,10 @@ from martkit.operators.profile import is_numeric_class, profile, profile_tables
 from martkit.tables import SOURCE_TABLES, read_table
 
 
-def _all_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return profile_tables({t: read_table(spark, sf_dir, t) for t in SOURCE_TABLES})
+def _all_profiles(spark: SparkSession, sf_dir: str, *fields: str) -> DataFrame:
+    """Profiles of every source table, computing only ``fields`` (and the value class)."""
+    return profile_tables({t: read_table(spark, sf_dir, t) for t in SOURCE_TABLES},
+                          fields=("dataType", *fields))
 
 
 def profile_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -24,28 +26,30 @@ def profile_data_type(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def profile_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Share of non-NULL values of every column of every source table."""
-    return _all_profiles(spark, sf_dir).select("table_name", "column", "completeness")
+    return _all_profiles(spark, sf_dir, "completeness").select("table_name", "column", "completeness")
 
 
 def profile_approx_distinct(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated distinct values of every column of every source table."""
-    return _all_profiles(spark, sf_dir).select("table_name", "column", "approxDistinctCount")
+    return _all_profiles(spark, sf_dir, "approxDistinctCount").select(
+        "table_name", "column", "approxDistinctCount")
 
 
 def profile_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean of every numeric column."""
-    return _all_profiles(spark, sf_dir).where(is_numeric_class()).select("table_name", "column", "mean")
+    return _all_profiles(spark, sf_dir, "mean").where(is_numeric_class()).select(
+        "table_name", "column", "mean")
 
 
 def profile_stddev(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Population standard deviation of every numeric column."""
-    return _all_profiles(spark, sf_dir).where(is_numeric_class()).select(
+    return _all_profiles(spark, sf_dir, "stdDev").where(is_numeric_class()).select(
         "table_name", "column", "stdDev")
 
 
 def profile_min_max(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Smallest and largest value of every numeric column."""
-    return _all_profiles(spark, sf_dir).where(is_numeric_class()).select(
+    return _all_profiles(spark, sf_dir, "min", "max").where(is_numeric_class()).select(
         "table_name", "column", "min", "max")
 
 
