@@ -117,9 +117,13 @@ def test_refresh_copies_failing_tables(spark, sf_small):
     assert first["stocks"][1] is None
     assert first["trade"][1] == "Warning"
     assert mart.exists(spark, "trade") and mart.exists(spark, "verification_trade")
+    tables = sorted(mart.tables(spark))
+    before = {t: rows(mart.read(spark, t).collect()) for t in tables}
     second = {r["table_name"]: (r["row_count"], r["check_status"]) for r in
               jobs.refresh_mart(spark, store, mart, out, run).collect()}
     assert first == second
+    assert sorted(mart.tables(spark)) == tables
+    assert {t: rows(mart.read(spark, t).collect()) for t in tables} == before
     snapshots = os.listdir(local_path(out))
     assert "trade_2024-12-26_09:30_profile.json" in snapshots
 
