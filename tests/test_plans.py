@@ -78,3 +78,41 @@ def test_star_join_broadcasts_only_the_checked_stock_list(spark, sf_medium):
     # Past the bound the stock list is not broadcast by hint; buys are reduced per stock first.
     big = buy_counts(trades, traders, stocks, max_broadcast_rows=0)
     assert rows(big.collect()) == rows(buy_counts(trades, traders, stocks).collect())
+
+
+def test_hot_customer_is_split_by_the_skew_join(spark, sf_medium):
+    from pyspark.sql import functions as F
+
+    from martkit.operators.joins import join_trade_customer
+    from martkit.tables import read_table
+
+    trades = read_table(spark, sf_medium, "trades")
+    # Made-up skew for the test: one customer gets a third of all orders on top of its own.
+    hot = trades.limit(30000).withColumn("customer_id", F.lit(1).cast("bigint"))
+    skewed = trades.unionByName(hot)
+    traders = read_table(spark, sf_medium, "traders")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = join_trade_customer(skewed, traders)
+        expected = skewed.where(F.col("customer_id").isNotNull()).join(
+            traders.where(F.col("customer_id").isNotNull()).select("customer_id"), "customer_id").count()
+        assert len(joined.collect()) == expected
+        text = plan_text(joined)
+        assert "isFinalPlan=true" in text
+        assert "SortMergeJoin" in text and "skew=true" in text.replace(" ", "")
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
