@@ -57,3 +57,31 @@ def test_classes_and_parsing_match_python(spark, values):
         assert r["i"] == py_int(r["v"], 32), r
         assert r["l"] == py_int(r["v"], 64), r
         assert r["t"] == py_time(r["v"]), r
+
+
+values_int = st.lists(st.one_of(st.none(), st.integers(min_value=-3, max_value=3)), min_size=0, max_size=30)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=values_int)
+def test_rule_metrics_match_brute_force(spark, values):
+    from martkit.quality import Check, constraint_metrics
+
+    df = spark.createDataFrame([(v,) for v in values], "c int")
+    check = (Check("t").is_complete("c").is_unique("c").is_non_negative("c")
+             .is_contained_in("c", ("1", "2")).satisfies("c > 0", "positive"))
+    got = {r["idx"]: (r["numerator"], r["denominator"], r["constraint_status"])
+           for r in constraint_metrics(df, check).collect()}
+    present = [v for v in values if v is not None]
+    n = len(values)
+    seen = {v: present.count(v) for v in present}
+    expected = {
+        0: (len(present), n),
+        1: (sum(1 for v in present if seen[v] == 1), len(present)),
+        2: (sum(1 for v in values if v is None or v >= 0), n),
+        3: (sum(1 for v in values if v is None or v in (1, 2)), n),
+        4: (sum(1 for v in present if v > 0), n),
+    }
+    for idx, (num, den) in expected.items():
+        status = "Success" if den > 0 and num == den else "Failure"
+        assert got[idx] == (num, den, status), (idx, values)
