@@ -57,9 +57,9 @@ def write_counted(store, df: DataFrame, table: str, mode: str = "overwrite") ->
     return int(obs.get["rows"])
 
 
-def _bar_counts(bars: DataFrame) -> dict[str, int]:
-    """Rows per ticker (one row per ticker reaches the driver)."""
-    return {r[0]: int(r[1]) for r in bars.groupBy("ticker").count().collect() if r[0] is not None}
+def _tickers(bars: DataFrame) -> list[str]:
+    """Distinct tickers of the bars, one table each (one row per ticker reaches the driver)."""
+    return sorted(r[0] for r in bars.select("ticker").distinct().collect() if r[0] is not None)
 
 
 def load_frames(frames: dict[str, DataFrame], bars: DataFrame | None, store,
@@ -69,22 +69,18 @@ def load_frames(frames: dict[str, DataFrame], bars: DataFrame | None, store,
     ``tables`` limits the load to those names (bar tables included); every
     row lands unchanged. Returns (table, rows written, columns).
     """
-    written = []
-    for name, df in frames.items():
-        if tables is None or name in tables:
-            written.append((name, write_counted(store, df, name), len(df.columns)))
+    chosen = [(name, df) for name, df in frames.items() if tables is None or name in tables]
+    # The tables are independent writes; several run at once.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        written = list(pool.map(lambda item: (item[0], write_counted(store, item[1], item[0]),
+                                              len(item[1].columns)), chosen))
     if bars is None:
         return written
-    bars = bars.persist()
-    try:
-        counts = _bar_counts(bars)
-        wanted = {t: bar_table_name(t) for t in counts
-                  if tables is None or bar_table_name(t) in tables}
-        if wanted:
-            store.write_split(bars, "ticker", wanted, folder="_bar_tables")
+    tickers = _tickers(bars)
+    wanted = {t: bar_table_name(t) for t in tickers if tables is None or bar_table_name(t) in tables}
+    if wanted:
+        counts = store.write_split(bars, "ticker", wanted, folder="_bar_tables")
         written += [(wanted[t], counts[t], len(bars.columns)) for t in sorted(wanted)]
-    finally:
-        bars.unpersist()
     return written
 
 
@@ -119,7 +115,7 @@ def load_if_missing(spark: SparkSession, sf_dir: str, store) -> DataFrame:
     whether it was loaded, and its row count after the run.
     """
     frames_names = list(operational_frames(spark, sf_dir))
-    tickers = sorted(_bar_counts(bar_frame(spark, sf_dir).select("ticker")))
+    tickers = _tickers(bar_frame(spark, sf_dir))
     names = frames_names + [bar_table_name(t) for t in tickers]
     missing = [n for n in names if not store.exists(spark, n)]
     loaded = {name: rows for name, rows, _ in load_tables(spark, sf_dir, store, set(missing))} \
@@ -277,13 +273,12 @@ def refresh_mart(spark: SparkSession, store, mart, out_dir: str, run_time: datet
 
     def refresh_bars() -> list[tuple[str, int, str | None]]:
         source = _union([store.read(spark, n).withColumn("table_name", F.lit(n)) for n in bar_names])
-        mart.write_split(source, "table_name", {n: n for n in bar_names}, folder="_bar_tables",
-                         keep_column=False)
+        counts = mart.write_split(source, "table_name", {n: n for n in bar_names}, folder="_bar_tables",
+                                  keep_column=False)
         copies = _union([mart.read(spark, n).withColumn("table_name", F.lit(n)) for n in bar_names])
         summary = _publish(spark, {}, copies, mart, prefix, by="table_name").collect()
         status = {r["report_table"][len(prefix):]: r["check_status"] for r in summary}
         _snapshots(spark, {}, copies, out_dir, run_time, by="table_name").count()
-        counts = {r[0]: int(r[1]) for r in copies.groupBy("table_name").count().collect()}
         return [(n, counts.get(n, 0), status.get(n)) for n in bar_names]
 
     tasks = [lambda n=n: refresh_plain(n) for n in plain] + ([refresh_bars] if bar_names else [])
@@ -297,16 +292,17 @@ def load_trade_upload_into(spark: SparkSession, uploads: DataFrame, store, mart,
                            prefix: str = REPORT_PREFIX) -> DataFrame:
     """Parse an upload batch, append it to the trade table and publish its report.
 
-    Repeated header lines are dropped; nothing else is. The batch is read
-    once (cached) for the append and the check.
+    Repeated header lines are dropped; nothing else is. The parsed batch is
+    first written to a staging folder in the shared folder; the append and
+    the check both read that written copy, so the raw files are parsed once
+    and a lost executor never forces a re-parse of the whole batch.
     """
-    batch = parse_order_cells(drop_header_lines(uploads)).persist()
-    try:
-        store.write(batch.select(*ORDER_SCHEMA.fieldNames()), "trade", mode="append")
-        mart.write(verify(batch, suites.trade_check()), f"{prefix}trade_upload")
-    finally:
-        batch.unpersist()
-    return parse_order_cells(drop_header_lines(uploads))
+    staging = shared_folder(spark, "upload-batch")
+    parse_order_cells(drop_header_lines(uploads)).write.parquet(staging)
+    batch = spark.read.parquet(staging)
+    store.write(batch.select(*ORDER_SCHEMA.fieldNames()), "trade", mode="append")
+    mart.write(verify(batch, suites.trade_check()), f"{prefix}trade_upload")
+    return batch
 
 
 def load_trade_upload(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -90,7 +90,7 @@ class CatalogStore:
         return spark.catalog.getDatabase(self.database).locationUri.rstrip("/")
 
     def write_split(self, df: DataFrame, column: str, tables: dict[str, str], folder: str,
-                    keep_column: bool = True, spread: int = 8) -> None:
+                    keep_column: bool = True, spread: int = 8) -> dict[str, int]:
         """Write ``df`` as one table per value of ``column`` in a single job.
 
         Rows go to one partition folder per value under ``folder`` (only the
@@ -98,6 +98,8 @@ class CatalogStore:
         table named in ``tables``. With ``keep_column`` the column stays in the tables' rows.
         Each value's rows are spread over up to ``spread`` writer tasks, so a
         value holding a large share of the rows is not written by one task.
+        Returns the rows written per value, counted from the written files'
+        footers.
         """
         spark = df.sparkSession
         self.ensure(spark)
@@ -109,6 +111,9 @@ class CatalogStore:
          .option("partitionOverwriteMode", "dynamic").partitionBy(part).save(base))
         for value, table in tables.items():
             self.register_folder(spark, table, f"{base}/{part}={escape_path_name(value)}")
+        written = spark.read.format(self.format).load(base).where(F.col(part).isin(list(tables)))
+        counts = {str(r[0]): int(r[1]) for r in written.groupBy(part).count().collect()}
+        return {value: counts.get(value, 0) for value in tables}
 
     def register_folder(self, spark: SparkSession, table: str, path: str) -> None:
         """Register Parquet files already written at ``path`` as ``table``, replacing it."""
