@@ -161,8 +161,12 @@ REPORT_SUMMARY = ["report_table", "check_status", "constraints", "failed"]
 
 
 def _publish(spark, frames: dict[str, DataFrame], bars: DataFrame | None, mart, prefix: str,
-             by: str = "ticker") -> DataFrame:
-    """Verify, store each report in the mart, and summarise the reports."""
+             by: str = "ticker", table_of=bar_table_name) -> DataFrame:
+    """Verify, store each report in the mart, and summarise the reports.
+
+    ``bars`` is checked per value of ``by`` in one grouped pass; ``table_of``
+    names the table a value stands for (``stock_<ticker>`` by default).
+    """
     summaries = []
     for name, df in frames.items():
         report = verify(df, SUITES[name]()).persist()
@@ -172,14 +176,13 @@ def _publish(spark, frames: dict[str, DataFrame], bars: DataFrame | None, mart,
         report.unpersist()
     if bars is not None:
         report = verify(bars, suites.bars_check(), by=[by]).persist()
-        tables = {r[0]: f"{prefix}{r[0] if by == 'table_name' else bar_table_name(r[0])}"
-                  for r in report.select(by).distinct().collect()}
-        mart.write_split(report, by, tables, folder=f"_{prefix}bar_tables", keep_column=False)
-        summary = check_status_summary(report, by=[by]).select(
-            F.concat(F.lit(prefix), F.col(by) if by == "table_name"
-                     else F.concat(F.lit(BAR_TABLE_PREFIX), F.col(by))).alias("report_table"),
-            "check_status", "constraints", "failed")
-        summaries.append(_materialize(summary))
+        values = [r[0] for r in report.select(by).distinct().collect()]
+        names = {v: f"{prefix}{table_of(v)}" for v in values}
+        mart.write_split(report, by, names, folder=f"_{prefix}bar_tables", keep_column=False)
+        summary = check_status_summary(report, by=[by]).collect()
+        summaries.append(spark.createDataFrame(
+            [(names[r[by]], r["check_status"], r["constraints"], r["failed"]) for r in summary],
+            "report_table string, check_status string, constraints bigint, failed bigint"))
         report.unpersist()
     return _union(summaries).select(*REPORT_SUMMARY)
 
@@ -200,8 +203,12 @@ def snapshot_path(out_dir: str, table: str, run_time: datetime) -> str:
 
 
 def _snapshots(spark, frames: dict[str, DataFrame], bars: DataFrame | None, out_dir: str,
-               run_time: datetime, by: str = "ticker") -> DataFrame:
-    """Profile each table, write its snapshot, and read all snapshots back."""
+               run_time: datetime, by: str = "ticker", table_of=bar_table_name) -> DataFrame:
+    """Profile each table, write its snapshot, and read all snapshots back.
+
+    ``bars`` is profiled per value of ``by`` in one grouped pass; ``table_of``
+    names the table a value stands for.
+    """
     written = []
     for name, df in frames.items():
         path = snapshot_path(out_dir, name, run_time)
@@ -212,17 +219,15 @@ def _snapshots(spark, frames: dict[str, DataFrame], bars: DataFrame | None, out_
         grouped = profile(bars.withColumn("_table", F.col(by)), columns=columns, by=["_table"]).persist()
         try:
             values = [r[0] for r in grouped.select("_table").distinct().collect()]
-            targets = [(v, v if by == "table_name" else bar_table_name(v)) for v in values]
-            paths = {name: snapshot_path(out_dir, name, run_time) for _, name in targets}
+            paths = {v: snapshot_path(out_dir, table_of(v), run_time) for v in values}
 
-            def write_one(target):
-                value, name = target
-                write_json_snapshot(grouped.where(F.col("_table") == value).drop("_table"), paths[name])
+            def write_one(value):
+                write_json_snapshot(grouped.where(F.col("_table") == value).drop("_table"), paths[value])
 
             # One small write per table; they are independent, so several run at once.
             with ThreadPoolExecutor(max_workers=SNAPSHOT_WRITERS) as pool:
-                list(pool.map(write_one, targets))
-            written += [(name, paths[name]) for _, name in targets]
+                list(pool.map(write_one, values))
+            written += [(table_of(v), paths[v]) for v in values]
         finally:
             grouped.unpersist()
     return _union([read_json_snapshot(spark, path, PROFILE_SCHEMA)
@@ -262,6 +267,7 @@ def refresh_mart(spark: SparkSession, store, mart, out_dir: str, run_time: datet
     names = sorted(store.tables(spark))
     bar_names = [n for n in names if n.lower().startswith(BAR_TABLE_PREFIX)]
     plain = [n for n in names if n not in bar_names]
+
     def refresh_plain(name: str) -> list[tuple[str, int, str | None]]:
         rows = write_counted(mart, store.read(spark, name), name)
         copy = mart.read(spark, name)
@@ -276,9 +282,9 @@ def refresh_mart(spark: SparkSession, store, mart, out_dir: str, run_time: datet
         counts = mart.write_split(source, "table_name", {n: n for n in bar_names}, folder="_bar_tables",
                                   keep_column=False)
         copies = _union([mart.read(spark, n).withColumn("table_name", F.lit(n)) for n in bar_names])
-        summary = _publish(spark, {}, copies, mart, prefix, by="table_name").collect()
+        summary = _publish(spark, {}, copies, mart, prefix, by="table_name", table_of=str).collect()
         status = {r["report_table"][len(prefix):]: r["check_status"] for r in summary}
-        _snapshots(spark, {}, copies, out_dir, run_time, by="table_name").count()
+        _snapshots(spark, {}, copies, out_dir, run_time, by="table_name", table_of=str).count()
         return [(n, counts.get(n, 0), status.get(n)) for n in bar_names]
 
     tasks = [lambda n=n: refresh_plain(n) for n in plain] + ([refresh_bars] if bar_names else [])
