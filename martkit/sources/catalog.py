@@ -7,6 +7,7 @@ rows and its schema.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,15 +110,17 @@ class CatalogStore:
         data = data.where(F.col(part).isin(list(tables)))
         (salted(data, part, spread).write.format(self.format).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(part).save(base))
-        for value, table in tables.items():
-            self.register_folder(spark, table, f"{base}/{part}={escape_path_name(value)}")
+        # Registering a table is catalog work only; several run at once.
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(lambda item: self.register_folder(
+                spark, item[1], f"{base}/{part}={escape_path_name(item[0])}"), tables.items()))
         written = spark.read.format(self.format).load(base).where(F.col(part).isin(list(tables)))
         counts = {str(r[0]): int(r[1]) for r in written.groupBy(part).count().collect()}
         return {value: counts.get(value, 0) for value in tables}
 
     def register_folder(self, spark: SparkSession, table: str, path: str) -> None:
-        """Register Parquet files already written at ``path`` as ``table``, replacing it."""
-        self.ensure(spark)
+        """Register files already written at ``path`` as ``table``, replacing it."""
         spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-        spark.sql(f"CREATE TABLE {self.qualified(table)} USING {self.format} LOCATION '{path}'")
-        self._remember_name(spark, table)
+        spelled = table.replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {self.qualified(table)} USING {self.format} LOCATION '{path}' "
+                  f"TBLPROPERTIES ('{NAME_PROPERTY}' = '{spelled}')")
