@@ -5,18 +5,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-
-
 from pyspark.sql import types as T
 
 from martkit.operators.bars import drop_index_column
 from martkit.operators.uploads import typed_cell
 from martkit.session import shared_folder
-from martkit.sources.files import CSV_READ_OPTIONS
 from martkit.sources.catalog import CatalogStore
-from martkit.tables import (
-    BUDGET_SCHEMA, CUSTOMER_SCHEMA, ORDER_SCHEMA, bar_table_name, conform, read_table,
-)
+from martkit.sources.files import CSV_READ_OPTIONS
+from martkit.tables import BUDGET_SCHEMA, CUSTOMER_SCHEMA, ORDER_SCHEMA, conform, read_table
 
 # Source table -> (operational table, declared schema). The stock list keeps
 # the schema it is read with; bars split into one table per ticker.
