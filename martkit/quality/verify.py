@@ -42,10 +42,13 @@ def _result(idx: int, c: Constraint, numerator: Column, denominator: Column,
 
 
 def _predicate_error(df: DataFrame, predicate: str) -> str | None:
+    """Why ``predicate`` cannot be evaluated on ``df``, or None when it can."""
     try:
-        df.select(F.expr(predicate).alias("p")).schema
+        dtype = df.select(F.expr(predicate).alias("p")).schema[0].dataType
     except (PySparkException, ValueError) as exc:
         return f"Invalid predicate {predicate}: {str(exc).splitlines()[0]}"
+    if not isinstance(dtype, (T.BooleanType, T.NullType)):
+        return f"Invalid predicate {predicate}: not a boolean expression"
     return None
 
 

@@ -166,3 +166,12 @@ def test_expected_group_without_rows_fails_every_rule(spark):
     assert len(msft) == 17 and {r["constraint_status"] for r in msft} == {"Failure"}
     assert {r["check_status"] for r in msft} == {"Warning"}
     assert {r["check_status"] for r in report if r["ticker"] == "AAPL"} == {"Success"}
+
+
+def test_non_boolean_predicate_fails_alone(spark):
+    df = spark.createDataFrame([(1,), (2,)], "quantity int")
+    check = Check("t").satisfies("quantity + 1", "not a test").is_complete("quantity")
+    report = {r["constraint"]: r for r in verify(df, check).collect()}
+    bad = report["ComplianceConstraint(Compliance(not a test,quantity + 1,None,List(),None))"]
+    assert bad["constraint_status"] == "Failure" and "boolean" in bad["constraint_message"]
+    assert report["CompletenessConstraint(Completeness(quantity,None,None))"]["constraint_status"] == "Success"
