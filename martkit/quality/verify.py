@@ -103,6 +103,10 @@ def constraint_counts(df: DataFrame, check: Check, by: Sequence[str] = (),
             if error is not None:
                 ratio_structs.append(_result(idx, c, F.lit(None), F.lit(None), error))
                 continue
+        if c.kind == NON_NEGATIVE and not isinstance(df.schema[column].dataType, (T.NumericType, T.StringType)):
+            ratio_structs.append(_result(idx, c, F.lit(None), F.lit(None),
+                                         f"Column {c.column} is not numeric"))
+            continue
         if c.kind == UNIQUENESS:
             unique_specs.append((idx, c, column))
             continue

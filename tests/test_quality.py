@@ -175,3 +175,10 @@ def test_non_boolean_predicate_fails_alone(spark):
     bad = report["ComplianceConstraint(Compliance(not a test,quantity + 1,None,List(),None))"]
     assert bad["constraint_status"] == "Failure" and "boolean" in bad["constraint_message"]
     assert report["CompletenessConstraint(Completeness(quantity,None,None))"]["constraint_status"] == "Success"
+
+
+def test_non_negative_on_a_time_column_fails_alone(spark):
+    df = spark.createDataFrame([(datetime.datetime(2024, 12, 26, 9, 30), 1)], "t timestamp_ntz, n int")
+    check = Check("t").is_non_negative("t").is_non_negative("n")
+    got = [r["constraint_status"] for r in constraint_metrics(df, check).orderBy("idx").collect()]
+    assert got == ["Failure", "Success"]
