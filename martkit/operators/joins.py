@@ -21,10 +21,12 @@ DEFAULT_BROADCAST_ROWS = 200_000
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """Whether ``df`` holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows per partition, so it stays
-    cheap even when the table turns out to be large.
+    ``take`` scans partitions incrementally and stops once it has
+    ``max_rows + 1`` rows, each a single constant, so the check stays cheap
+    (a few partitions, about a megabyte at the driver) even when the table
+    turns out to be large.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return len(df.select(F.lit(1)).take(max_rows + 1)) <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
