@@ -4,7 +4,7 @@ All of them share one plan shape. Buys are reduced to one row per
 (customer_id, ticker) holding the order count and the smallest order id
 before they meet the customers, so the hot customer is a handful of rows in
 that shuffle join. When the stock list is small enough to broadcast (checked
-by a bounded count) buys meet it first, on the map side, and the reduction is
+by a bounded take) buys meet it first, on the map side, and the reduction is
 keyed by ticker; otherwise buys are reduced per stock_id first and then
 shuffle-joined to the stock list. Repeated customer or stock rows multiply the
 counts exactly as a row-level join would.

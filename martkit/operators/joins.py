@@ -1,7 +1,7 @@
 """Star joins between orders and their dimensions.
 
 Orders are the fact table; customers grow with it, listed stocks stay small.
-The stock list is broadcast only after a bounded count proves it small; past
+The stock list is broadcast only after a bounded take proves it small; past
 the bound the join falls back to a shuffle join, which adaptive execution may
 still turn into a broadcast at run time. Hot customer keys (one account holds
 a tenth of all orders) are handled by aggregating orders before the join, or,
