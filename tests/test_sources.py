@@ -190,3 +190,16 @@ def test_order_files_bind_headers_by_position(spark, sf_small):
     got = parse_order_cells(drop_header_lines(back)).drop("file_name")
     want = parse_order_cells(drop_header_lines(uploads)).drop("file_name", "line_no")
     assert rows(got.collect()) == rows(want.collect())
+
+
+def test_initial_load_rerun_leaves_the_same_tables(spark, sf_small):
+    store = new_catalog_store(spark, "ops")
+    first = rows(jobs.initial_load_into(spark, sf_small, store).collect())
+    names = sorted(store.tables(spark))
+    before = {t: rows(store.read(spark, t).collect()) for t in names}
+    second = rows(jobs.initial_load_into(spark, sf_small, store).collect())
+    assert first == second
+    assert sorted(store.tables(spark)) == names
+    assert {t: rows(store.read(spark, t).collect()) for t in names} == before
+    bars = spark.read.parquet(f"{sf_small}/price_bars.parquet")
+    assert sum(len(before[t]) for t in names if t.startswith("stock_")) == bars.count()
