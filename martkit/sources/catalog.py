@@ -40,6 +40,9 @@ class CatalogStore:
     location: str | None = None
     format: str = "parquet"
     write_options: dict[str, str] = field(default_factory=dict)
+    # Table -> (buckets, columns). Tables bucketed alike on their join key
+    # join later without a shuffle on either side.
+    buckets: dict[str, tuple[int, tuple[str, ...]]] = field(default_factory=dict)
 
     def ensure(self, spark: SparkSession) -> CatalogStore:
         where = f" LOCATION '{self.location}'" if self.location else ""
@@ -62,6 +65,10 @@ class CatalogStore:
         writer = df.write.format(self.format).mode(mode)
         for k, v in self.write_options.items():
             writer = writer.option(k, v)
+        spec = self.buckets.get(table) or self.buckets.get(table.lower())
+        if spec is not None:
+            count, columns = spec
+            writer = writer.bucketBy(count, *columns).sortBy(*columns)
         writer.saveAsTable(self.qualified(table))
         self._remember_name(df.sparkSession, table)
 

@@ -116,3 +116,27 @@ def test_hot_customer_is_split_by_the_skew_join(spark, sf_medium):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_tables_bucketed_alike_join_without_a_shuffle(spark, sf_medium):
+    from martkit.operators.joins import join_trade_customer
+    from martkit.plans.operational import new_catalog_store
+    from martkit.sources.catalog import CatalogStore
+    from martkit.tables import read_table
+
+    plain = new_catalog_store(spark, "mart")
+    mart = CatalogStore(plain.database, location=plain.location,
+                        buckets={"trade": (8, ("customer_id",)), "customer": (8, ("customer_id",))})
+    trades = read_table(spark, sf_medium, "trades")
+    traders = read_table(spark, sf_medium, "traders")
+    mart.write(trades, "trade")
+    mart.write(traders, "customer")
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = join_trade_customer(mart.read(spark, "trade"), mart.read(spark, "customer"))
+        text = plan_text(joined)
+        assert "SortMergeJoin" in text and "Exchange" not in text
+        assert rows(joined.collect()) == rows(join_trade_customer(trades, traders).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
