@@ -88,6 +88,8 @@ def constraint_counts(df: DataFrame, check: Check, by: Sequence[str] = (),
     even when they have no rows: they get zero counts, so every rule fails.
     """
     by = list(by)
+    if not check.constraints:
+        raise ValueError(f"check {check.name!r} declares no constraints")
     ratio_structs: list[Column] = []
     unique_specs: list[tuple[int, Constraint, str]] = []
     for idx, c in enumerate(check.constraints):
