@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.dates import order_date
 from martkit.operators.filters import BUY, SELL, TRADE_SIDES
-from martkit.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from martkit.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 
 
 def orders_by_day(trades: DataFrame) -> DataFrame:
@@ -48,27 +48,38 @@ def buy_sell_by_ticker_day(trades: DataFrame, stocks: DataFrame,
                            max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Buy and sell orders and shares per ticker and date.
 
-    Orders are first reduced to one row per (stock_id, date); only those rows
-    meet the stock list, so the join never sees the raw fact table.
+    When the stock list passes the broadcast size check, orders meet it on
+    the map side and are counted once per (ticker, date). Otherwise they are
+    first reduced per (stock_id, date), so the shuffle join with the stock
+    list never sees the raw fact table, and summed per (ticker, date) after.
     """
     side = F.col("trade_type")
     qty = F.col("quantity").cast("bigint")
-    per_stock = (trades
-                 .where(side.isin(list(TRADE_SIDES)) & F.col("stock_id").isNotNull()
-                        & F.col("order_datetime").isNotNull())
-                 .groupBy("stock_id", order_date("order_datetime").alias("trade_date"))
-                 .agg(F.count_if(side == BUY).alias("buy_orders"),
-                      F.count_if(side == SELL).alias("sell_orders"),
-                      F.sum(F.when(side == BUY, qty)).alias("buy_shares"),
-                      F.sum(F.when(side == SELL, qty)).alias("sell_shares")))
-    listed = bounded_broadcast(
-        stocks.where(F.col("stock_id").isNotNull()).select("stock_id", "ticker"), max_broadcast_rows)
-    joined = per_stock.join(listed, "stock_id", "inner")
-    out = (joined.groupBy("ticker", "trade_date")
-           .agg(F.sum("buy_orders").cast("bigint").alias("buy_orders"),
-                F.sum("sell_orders").cast("bigint").alias("sell_orders"),
-                F.coalesce(F.sum("buy_shares"), F.lit(0)).cast("bigint").alias("buy_shares"),
-                F.coalesce(F.sum("sell_shares"), F.lit(0)).cast("bigint").alias("sell_shares")))
+    orders = (trades.where(side.isin(list(TRADE_SIDES)) & F.col("stock_id").isNotNull()
+                           & F.col("order_datetime").isNotNull())
+              .select("stock_id", side.alias("side"), qty.alias("qty"),
+                      order_date("order_datetime").alias("trade_date")))
+    listed = stocks.where(F.col("stock_id").isNotNull()).select("stock_id", "ticker")
+
+    def counts(df: DataFrame, *keys: str) -> DataFrame:
+        return df.groupBy(*keys).agg(
+            F.count_if(F.col("side") == BUY).alias("buy_orders"),
+            F.count_if(F.col("side") == SELL).alias("sell_orders"),
+            F.sum(F.when(F.col("side") == BUY, F.col("qty"))).alias("buy_shares"),
+            F.sum(F.when(F.col("side") == SELL, F.col("qty"))).alias("sell_shares"))
+
+    if fits_broadcast(listed, max_broadcast_rows):
+        per_day = counts(orders.join(F.broadcast(listed), "stock_id", "inner"), "ticker", "trade_date")
+    else:
+        per_stock = counts(orders, "stock_id", "trade_date").join(listed, "stock_id", "inner")
+        per_day = per_stock.groupBy("ticker", "trade_date").agg(
+            *[F.sum(c).alias(c) for c in ("buy_orders", "sell_orders", "buy_shares", "sell_shares")])
+    out = per_day.select(
+        "ticker", "trade_date",
+        F.col("buy_orders").cast("bigint").alias("buy_orders"),
+        F.col("sell_orders").cast("bigint").alias("sell_orders"),
+        F.coalesce(F.col("buy_shares"), F.lit(0)).cast("bigint").alias("buy_shares"),
+        F.coalesce(F.col("sell_shares"), F.lit(0)).cast("bigint").alias("sell_shares"))
     return out.orderBy(F.asc_nulls_last("ticker"), F.asc_nulls_last("trade_date"))
 
 
