@@ -1,5 +1,5 @@
 """DataFrame-in, DataFrame-out operators of the mart.
 
 Operators are lazy: they build plans and trigger no job, except the bounded
-row count that guards a broadcast (see :func:`martkit.operators.joins.bounded_broadcast`).
+``take`` that guards a broadcast (see :func:`martkit.operators.joins.fits_broadcast`).
 """
