@@ -21,6 +21,7 @@ QUERY_MODULES = (mart, quality, profiles, uploads, exports, jobs)
 
 
 def find_query(name: str):
+    """The plan function called ``name``."""
     for module in QUERY_MODULES:
         func = getattr(module, name, None)
         if callable(func) and not name.startswith("_"):
@@ -29,6 +30,7 @@ def find_query(name: str):
 
 
 def main(argv=None) -> int:
+    """Parse ``argv`` and run the chosen command."""
     parser = argparse.ArgumentParser(prog="martkit")
     parser.add_argument("--master", default=None)
     sub = parser.add_subparsers(dest="command", required=True)

@@ -38,14 +38,17 @@ def dtype_class(dtype: T.DataType) -> str | None:
 
 
 def is_integral_text(c: Column) -> Column:
+    """An optional sign and ASCII digits."""
     return c.rlike(INTEGRAL_PATTERN)
 
 
 def is_fractional_text(c: Column) -> Column:
+    """An optional sign, digits and a decimal point, digits on at least one side."""
     return c.rlike(FRACTIONAL_PATTERN)
 
 
 def is_boolean_text(c: Column) -> Column:
+    """``true`` or ``false``."""
     return c.rlike(BOOLEAN_PATTERN)
 
 

@@ -199,6 +199,7 @@ def publish_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def snapshot_path(out_dir: str, table: str, run_time: datetime) -> str:
+    """``<out_dir>/<table>_<yyyy-MM-dd_HH:mm>_profile.json``."""
     return f"{out_dir.rstrip('/')}/{run_stamp(table, run_time)}_profile.json"
 
 

@@ -62,19 +62,25 @@ class Check:
         return replace(self, constraints=self.constraints + (constraint,))
 
     def is_complete(self, column: str, *, hint: str | None = None) -> Check:
+        """No NULL in ``column``: non-NULL values over all rows."""
         return self._add(Constraint(COMPLETENESS, column, hint))
 
     def is_unique(self, column: str, *, hint: str | None = None) -> Check:
+        """No value twice: non-NULL rows whose value occurs once, over non-NULL rows."""
         return self._add(Constraint(UNIQUENESS, column, hint))
 
     def has_data_type(self, column: str, value_class: str, *, hint: str | None = None) -> Check:
+        """Every non-NULL value is of ``value_class`` (Integral, Fractional, Boolean or String)."""
         return self._add(Constraint(DATA_TYPE, column, hint, value_class=value_class))
 
     def is_non_negative(self, column: str, *, hint: str | None = None) -> Check:
+        """No value below zero; NULL passes."""
         return self._add(Constraint(NON_NEGATIVE, column, hint))
 
     def is_contained_in(self, column: str, values, *, hint: str | None = None) -> Check:
+        """Every value is one of ``values``, compared exactly; NULL passes."""
         return self._add(Constraint(CONTAINED_IN, column, hint, values=tuple(values)))
 
     def satisfies(self, predicate: str, name: str, *, hint: str | None = None) -> Check:
+        """The SQL ``predicate`` is true on every row; a NULL result fails."""
         return self._add(Constraint(SATISFIES, None, hint, predicate=predicate, name=name))

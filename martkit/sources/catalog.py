@@ -45,15 +45,18 @@ class CatalogStore:
     buckets: dict[str, tuple[int, tuple[str, ...]]] = field(default_factory=dict)
 
     def ensure(self, spark: SparkSession) -> CatalogStore:
+        """Create the database if it does not exist yet."""
         where = f" LOCATION '{self.location}'" if self.location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{where}")
         return self
 
     def qualified(self, table: str) -> str:
+        """``database.table``, quoted."""
         return f"`{self.database}`.`{table}`"
 
     def read(self, spark: SparkSession, table: str, schema: T.StructType | None = None,
              alias: str | None = None) -> DataFrame:
+        """Read ``table`` by its qualified name, optionally cast to ``schema`` and aliased."""
         df = spark.table(self.qualified(table))
         if schema is not None:
             df = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -84,6 +87,7 @@ class CatalogStore:
         return found[0] if found else table
 
     def exists(self, spark: SparkSession, table: str) -> bool:
+        """Whether ``table`` exists (names compare case-insensitively)."""
         return spark.catalog.tableExists(table, self.database)
 
     def tables(self, spark: SparkSession) -> list[str]:

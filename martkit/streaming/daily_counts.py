@@ -27,6 +27,7 @@ RESULT_SCHEMA = T.StructType([
 
 def order_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet",
                  schema: T.StructType = ORDER_SCHEMA, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Orders from files arriving in ``landing_dir``, with a declared schema."""
     reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -57,6 +57,7 @@ UPLOAD_SCHEMA = T.StructType(
 )
 
 def table_path(source_dir: str, name: str) -> str:
+    """Where source table ``name`` lives in ``source_dir``."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -71,4 +72,5 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def bar_table_name(ticker: str) -> str:
+    """The operational table holding one ticker's bars."""
     return f"{BAR_TABLE_PREFIX}{ticker}"
