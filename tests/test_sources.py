@@ -203,3 +203,17 @@ def test_initial_load_rerun_leaves_the_same_tables(spark, sf_small):
     assert {t: rows(store.read(spark, t).collect()) for t in names} == before
     bars = spark.read.parquet(f"{sf_small}/price_bars.parquet")
     assert sum(len(before[t]) for t in names if t.startswith("stock_")) == bars.count()
+
+
+def test_upload_batch_is_appended_and_checked(spark, sf_small):
+    store = new_catalog_store(spark, "ops")
+    jobs.initial_load_into(spark, sf_small, store)
+    before = store.read(spark, "trade").count()
+    mart = new_catalog_store(spark, "mart")
+    uploads = spark.read.parquet(f"{sf_small}/trade_upload.parquet")
+    loaded = jobs.load_trade_upload_into(spark, uploads, store, mart)
+    n = loaded.count()
+    assert store.read(spark, "trade").count() == before + n
+    report = mart.read(spark, "verification_trade_upload").collect()
+    assert len(report) == 14
+    assert loaded.select("file_name", "line_no").distinct().count() == n
