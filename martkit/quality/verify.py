@@ -124,19 +124,8 @@ def constraint_counts(df: DataFrame, check: Check, by: Sequence[str] = (),
     parts = []
     if ratio_structs:
         parts.append(main.select(*by, F.inline("r")))
-    for idx, c, column in unique_specs:
-        value_counts = (df.where(F.col(column).isNotNull())
-                        .groupBy(*by, column).agg(F.count(F.lit(1)).alias("n")))
-        per_group = value_counts.groupBy(*by).agg(
-            F.count_if(F.col("n") == 1).alias("num"), F.sum("n").alias("den"))
-        if by:
-            keys = main.select(*by)
-            cond = [keys[k].eqNullSafe(per_group[k]) for k in by]
-            per_group = keys.join(per_group, cond, "left").select(
-                *[keys[k] for k in by], "num", "den")
-        parts.append(per_group.select(
-            *by, F.inline(F.array(_result(idx, c, F.coalesce(F.col("num"), F.lit(0)),
-                                          F.coalesce(F.col("den"), F.lit(0)))))))
+    if unique_specs:
+        parts.append(_uniqueness_counts(df, unique_specs, by, main))
     if by and expected is not None:
         present = main.select(*by)
         missing = expected.select(*by).distinct().join(present, by, "left_anti")
@@ -148,6 +137,40 @@ def constraint_counts(df: DataFrame, check: Check, by: Sequence[str] = (),
     return out
 
 
+def _uniqueness_counts(df: DataFrame, specs, by: list[str], main: DataFrame) -> DataFrame:
+    """Counts of every uniqueness rule of a check from one scan and one shuffle.
+
+    Each row is unfolded into one row per rule, holding only that rule's
+    column (the others NULL, types kept), and the value counts of all rules
+    are taken in a single grouped aggregate, combined on the map side.
+    """
+    columns = [column for _, _, column in specs]
+    fields = [f"v{k}" for k in range(len(columns))]
+    unfolded = [
+        F.struct(F.lit(j).alias("rule"),
+                 *[(F.col(c) if k == j else F.lit(None).cast(df.schema[c].dataType)).alias(fields[k])
+                   for k, c in enumerate(columns)])
+        for j in range(len(columns))
+    ]
+    rows = df.select(*by, F.inline(F.array(*unfolded)))
+    present = None
+    for j, name in enumerate(fields):
+        cond = (F.col("rule") == j) & F.col(name).isNotNull()
+        present = cond if present is None else present | cond
+    value_counts = rows.where(present).groupBy(*by, "rule", *fields).agg(F.count(F.lit(1)).alias("n"))
+    per_rule = value_counts.groupBy(*by, "rule").agg(
+        F.count_if(F.col("n") == 1).alias("num"), F.sum("n").alias("den"))
+    # Every group of the check gets a row per rule, with zero counts when the rule saw no value.
+    rules = F.explode(F.array(*[F.lit(j) for j in range(len(columns))])).alias("rule")
+    spine = main.select(*by, rules) if by else df.sparkSession.range(1).select(rules)
+    keys = by + ["rule"]
+    joined = spine.join(per_rule, [spine[k].eqNullSafe(per_rule[k]) for k in keys], "left").select(
+        *[spine[k] for k in keys], "num", "den")
+    results = F.array(*[_result(idx, c, F.coalesce(F.col("num"), F.lit(0)), F.coalesce(F.col("den"), F.lit(0)))
+                        for idx, c, _ in specs])
+    return joined.select(*by, F.element_at(results, F.col("rule") + 1).alias("r")).select(*by, "r.*")
+
+
 def _metric(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 

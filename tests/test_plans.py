@@ -140,3 +140,9 @@ def test_tables_bucketed_alike_join_without_a_shuffle(spark, sf_medium):
         assert rows(joined.collect()) == rows(join_trade_customer(trades, traders).collect())
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+
+
+def test_customer_suite_counts_both_unique_ids_in_one_pass(spark, sf_medium):
+    # One pass for the ratio rules and one for both uniqueness rules (customer_id, budget_id).
+    text = plan_text(quality.verify_customer(spark, sf_medium))
+    assert scans(text, "traders") == 2

@@ -182,3 +182,18 @@ def test_non_negative_on_a_time_column_fails_alone(spark):
     check = Check("t").is_non_negative("t").is_non_negative("n")
     got = [r["constraint_status"] for r in constraint_metrics(df, check).orderBy("idx").collect()]
     assert got == ["Failure", "Success"]
+
+
+def test_grouped_uniqueness(spark):
+    rows = [("A", 1, "x"), ("A", 1, "y"), ("A", 2, "y"), ("B", None, "z"), ("B", None, None), (None, 5, "x")]
+    df = spark.createDataFrame(rows, "g string, a int, b string")
+    check = Check("t").is_unique("a").is_unique("b").is_complete("a")
+    got = {(r["g"], r["idx"]): (r["numerator"], r["denominator"], r["constraint_status"])
+           for r in constraint_metrics(df, check, by=["g"]).collect()}
+    assert got[("A", 0)] == (1, 3, "Failure")
+    assert got[("A", 1)] == (1, 3, "Failure")
+    assert got[("B", 0)] == (0, 0, "Failure")
+    assert got[("B", 1)] == (1, 1, "Success")
+    assert got[(None, 0)] == (1, 1, "Success")
+    assert got[("B", 2)] == (0, 2, "Failure")
+    assert len(got) == 9
