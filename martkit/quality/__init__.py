@@ -4,8 +4,8 @@ A :class:`Check` is an immutable list of constraints. :func:`verify` turns a
 check and a table into the six-column text report the mart stores. Each
 constraint is a ratio of two counts and passes when they are equal and not
 zero. All ratio metrics of a check share one aggregate pass over the table;
-each uniqueness constraint adds one grouped count (map-side combined, so hot
-values collapse before the shuffle).
+all its uniqueness constraints share one grouped count (map-side combined, so
+hot values collapse before the shuffle).
 """
 
 from martkit.quality.checks import Check, Constraint
