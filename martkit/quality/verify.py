@@ -124,7 +124,9 @@ def constraint_counts(df: DataFrame, check: Check, by: Sequence[str] = (),
     parts = []
     if ratio_structs:
         parts.append(main.select(*by, F.inline("r")))
-    if unique_specs:
+    if len(unique_specs) == 1:
+        parts.append(_single_uniqueness_counts(df, unique_specs[0], by, main))
+    elif unique_specs:
         parts.append(_uniqueness_counts(df, unique_specs, by, main))
     if by and expected is not None:
         present = main.select(*by)
@@ -137,6 +139,21 @@ def constraint_counts(df: DataFrame, check: Check, by: Sequence[str] = (),
     return out
 
 
+def _single_uniqueness_counts(df: DataFrame, spec, by: list[str], main: DataFrame) -> DataFrame:
+    """Counts of a check's only uniqueness rule: one grouped count of its column."""
+    idx, c, column = spec
+    value_counts = (df.where(F.col(column).isNotNull())
+                    .groupBy(*by, column).agg(F.count(F.lit(1)).alias("n")))
+    per_group = value_counts.groupBy(*by).agg(
+        F.count_if(F.col("n") == 1).alias("num"), F.sum("n").alias("den"))
+    if by:
+        keys = main.select(*by)
+        per_group = keys.join(per_group, [keys[k].eqNullSafe(per_group[k]) for k in by], "left").select(
+            *[keys[k] for k in by], "num", "den")
+    return per_group.select(*by, F.inline(F.array(_result(
+        idx, c, F.coalesce(F.col("num"), F.lit(0)), F.coalesce(F.col("den"), F.lit(0))))))
+
+
 def _uniqueness_counts(df: DataFrame, specs, by: list[str], main: DataFrame) -> DataFrame:
     """Counts of every uniqueness rule of a check from one scan and one shuffle.
 
