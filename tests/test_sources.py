@@ -217,3 +217,17 @@ def test_upload_batch_is_appended_and_checked(spark, sf_small):
     report = mart.read(spark, "verification_trade_upload").collect()
     assert len(report) == 14
     assert loaded.select("file_name", "line_no").distinct().count() == n
+
+
+def test_split_tables_for_awkward_tickers(spark):
+    # Made-up tickers with characters that folder names must escape.
+    tickers = ["BRK/B", "A:B", "C=D", "PLAIN"]
+    df = spark.createDataFrame([(t, i) for i, t in enumerate(tickers) for _ in range(i + 1)],
+                               "ticker string, n int")
+    store = new_catalog_store(spark, "ops")
+    counts = store.write_split(df, "ticker", {t: f"stock_{i}" for i, t in enumerate(tickers)},
+                               folder="_awkward")
+    assert counts == {t: i + 1 for i, t in enumerate(tickers)}
+    for i, t in enumerate(tickers):
+        back = store.read(spark, f"stock_{i}").collect()
+        assert {r["ticker"] for r in back} == {t} and len(back) == i + 1
