@@ -240,7 +240,8 @@ def _verified_links(texts: DataFrame, hoods: DataFrame, settings: NearDuplicateS
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("doc_id", "hood", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
                       F.when(F.col("own") > F.col("other"), 1).otherwise(0).alias("side")))
-    members = placed.join(texts, "doc_id")
+    # The same shuffle join at every corpus size: the members are a share of the corpus, too many to broadcast.
+    members = placed.join(texts.hint("merge"), "doc_id")
     return members.groupBy("hood", "low", "high").applyInPandas(_verify_block(settings), "a long, b long")
 
 
