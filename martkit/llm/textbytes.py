@@ -78,6 +78,11 @@ class Texts:
         np.cumsum((_FOLDED if fold_case else _TABLE)[self.data] * up, out=sums[1:])
         return sums
 
+    def range_hashes(self, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hash of each byte range ``data[starts[k]:ends[k]]``."""
+        _, down = _Powers.to(len(self.data) + 1)
+        return mix((sums[ends] - sums[starts]) * down[starts])
+
     def window_hashes(self, sums: np.ndarray, width: int) -> np.ndarray:
         """Hash of ``data[i:i + width]`` for each i (windows may cross texts; callers mask those)."""
         n = len(self.data) - width + 1
@@ -139,25 +144,34 @@ def words(texts: Texts, fold_case: bool = True) -> Words:
     closes[last] = inside[last]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     rows = np.searchsorted(texts.ends, starts, side="right")
-    sums = texts.prefix_hashes(fold_case)
-    _, down = _Powers.to(len(data))
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
+    hashes = texts.range_hashes(texts.prefix_hashes(fold_case), starts, ends)
     return Words(starts, ends, rows, hashes, np.bincount(rows, minlength=len(texts)))
 
 
-def shingles(found: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of ``width``-word shingles and their rows; a shorter text is one shingle of all its words."""
+def _window_sums(found: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Unmixed hash of the ``width`` words from each word on, and whether they lie in one text."""
     n = len(found.hashes)
-    if not n:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     up, _ = _Powers.to(width + 1)
     total = np.zeros(n, dtype=np.uint64)
-    for k in range(width):
+    for k in range(min(width, n)):
         total[:n - k] += found.hashes[k:] * up[k + 1]
+    return total, np.arange(n) + width <= found.offsets[found.rows + 1]
+
+
+def full_windows(found: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, row and first word of every run of exactly ``width`` words."""
+    total, fits = _window_sums(found, width)
+    return mix(total[fits]), found.rows[fits], np.flatnonzero(fits)
+
+
+def shingles(found: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of ``width``-word shingles and their rows; a shorter text is one shingle of all its words."""
+    if not len(found.hashes):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    total, fits = _window_sums(found, width)
+    up, _ = _Powers.to(width + 1)
     offsets = found.offsets
-    fits = np.arange(n) + width <= offsets[found.rows + 1]
-    short = np.flatnonzero((found.counts > 0) & (found.counts < width))
-    for row in short:  # fewer than `width` words each, so this touches few bytes
+    for row in np.flatnonzero((found.counts > 0) & (found.counts < width)):  # fewer than `width` words each
         own = found.hashes[offsets[row]:offsets[row + 1]]
         total[offsets[row]] = (own * up[1:len(own) + 1]).sum() + _U(len(own))
         fits[offsets[row]] = True
