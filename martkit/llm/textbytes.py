@@ -32,6 +32,10 @@ _BASE_INVERSE = pow(_BASE, -1, 2**64)
 SEPARATOR = np.zeros(256, dtype=bool)
 SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 
+#: Everything in ASCII that is no letter, for terms without punctuation.
+NON_LETTER = np.ones(256, dtype=bool)
+NON_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
+
 
 class _Powers:
     """Powers of the base and of its inverse modulo 2**64, grown on demand."""
@@ -127,13 +131,13 @@ def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[Texts]:
         at = to
 
 
-def words(texts: Texts, fold_case: bool = True) -> Words:
-    """Split on ``SEPARATOR`` bytes; a word never spans two texts."""
+def words(texts: Texts, fold_case: bool = True, separator: np.ndarray = SEPARATOR) -> Words:
+    """Split on ``separator`` bytes; a word never spans two texts."""
     data = texts.data
     if not len(data):
         none = np.zeros(0, dtype=np.int64)
         return Words(none, none, none, np.zeros(0, np.uint64), np.zeros(len(texts), np.int64))
-    inside = ~SEPARATOR[data]
+    inside = ~separator[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     edges = texts.starts[texts.starts < len(data)]
