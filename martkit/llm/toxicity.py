@@ -23,12 +23,18 @@ from martkit.llm import textbytes
 
 @dataclass(frozen=True)
 class NeighbourSettings:
-    """``per_class`` bounds the indexed documents of each label, ``terms`` the vocabulary."""
+    """``per_class`` bounds the indexed documents of each label, ``terms`` the vocabulary.
+
+    A term is telling if it is significantly more frequent under one label (``min_chi_square``) and that
+    label has at least ``min_lean`` of its rate. All other words count as one common term, so a long
+    text with one telling word stays near the texts without any.
+    """
 
     per_class: int = 3000
     terms: int = 4096
     min_documents: int = 3
     min_chi_square: float = 15.0
+    min_lean: float = 0.8
     stem_bytes: int = 5
     neighbours: int = 16
     block: int = 64
@@ -121,16 +127,18 @@ class NeighbourModel:
     """The index, its labels and the calibration; small enough to send to every task."""
 
     def __init__(self, sample: pd.DataFrame, vocabulary: pd.DataFrame, share: float, settings: NeighbourSettings):
-        """``sample`` has doc_id, toxic and the vocabulary ``terms`` (with repeats) of each document."""
+        """``sample`` has doc_id, toxic, the telling ``terms`` of each document and its number of ``others``."""
         self.settings = settings
         vocabulary = vocabulary.sort_values("term")
         self.terms = vocabulary["term"].to_numpy(dtype=np.int64)
         self.idf = np.log((1 + len(sample)) / (1 + vocabulary["documents"].to_numpy(dtype=float))) + 1
+        self.idf = np.append(self.idf, 1.0)  # the common term, which every text has
         self.ids, self.toxic = sample["doc_id"].to_numpy(), sample["toxic"].to_numpy(dtype=float)
         lists = [np.asarray(t, dtype=np.int64) for t in sample["terms"]]
         flat = np.concatenate([*lists, np.zeros(0, np.int64)])
-        vectors = self._vectors(flat, np.repeat(np.arange(len(sample)), [len(t) for t in lists]))
-        self.index = BlockMaxIndex(*vectors, len(sample), len(self.terms), settings.block)
+        rows = np.repeat(np.arange(len(sample)), np.array([len(t) for t in lists], dtype=np.int64))
+        vectors = self._vectors(flat, rows, sample["others"].to_numpy(dtype=np.int64))
+        self.index = BlockMaxIndex(*vectors, len(sample), len(self.idf), settings.block)
         # The sample is balanced; a neighbour stands for as many labelled documents as its class has each.
         bad = max(self.toxic.mean(), 1e-9) if len(sample) else 0.5
         self.stands_for = np.where(self.toxic == 1, share / bad, (1 - share) / max(1 - bad, 1e-9))
@@ -138,16 +146,23 @@ class NeighbourModel:
         votes, _ = self._votes(*vectors, len(sample), np.arange(len(sample)))
         self.knots = isotonic(votes, self.toxic, self.stands_for + 1e-9) if len(sample) else (np.zeros(1), np.full(1, share))
 
-    def _vectors(self, hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Unit TF-IDF vectors as sorted rows, term numbers and weights; other terms are left out."""
-        if not len(self.terms) or not len(hashes):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-        at = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
-        known = self.terms[at] == hashes
-        cells, times = np.unique(rows[known] * len(self.terms) + at[known], return_counts=True)
-        row, term = cells // len(self.terms), cells % len(self.terms)
-        weight = (1 + np.log(times)) * self.idf[term]
-        norm = np.sqrt(np.bincount(row, weight**2)) if len(row) else np.ones(1)
+    def _vectors(self, hashes: np.ndarray, rows: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Unit TF-IDF vectors as sorted rows, term numbers and weights.
+
+        ``others`` counts words outside ``hashes`` per row; unknown hashes are added to them.
+        """
+        width = len(self.idf)
+        at = np.searchsorted(self.terms, hashes)
+        known = np.append(self.terms, 0)[at] == hashes
+        known &= at < len(self.terms)
+        others = others + np.bincount(rows[~known], minlength=len(others))
+        cells, times = np.unique(rows[known] * width + at[known], return_counts=True)
+        filled = np.flatnonzero(others)
+        cells, times = np.concatenate((cells, filled * width + width - 1)), np.concatenate((times, others[filled]))
+        order = np.argsort(cells)
+        row, term = cells[order] // width, cells[order] % width
+        weight = (1 + np.log(times[order])) * self.idf[term]
+        norm = np.sqrt(np.bincount(row, weight**2, minlength=1))
         return row, term, weight / norm[row]
 
     def _votes(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n: int,
@@ -156,13 +171,14 @@ class NeighbourModel:
         if not len(self.ids):
             return np.full(n, self.share), found
         say = similar * self.stands_for[found] * (found >= 0)
-        # A text without any known term has no neighbours and falls to the lowest vote.
+        # A text without words has no neighbours and falls to the lowest vote.
         return (say * self.toxic[found]).sum(1) / np.maximum(say.sum(1), 1e-9), found
 
     def score(self, texts: textbytes.Texts) -> tuple[np.ndarray, np.ndarray]:
         """Calibrated score of each text, and the indexed documents that voted (-1 for none)."""
         hashes, rows = text_terms(texts, self.settings.stem_bytes)
-        votes, found = self._votes(*self._vectors(hashes.view(np.int64), rows), len(texts))
+        vectors = self._vectors(hashes.view(np.int64), rows, np.zeros(len(texts), np.int64))
+        votes, found = self._votes(*vectors, len(texts))
         return np.clip(np.interp(votes, *self.knots), 0, 1), found
 
 
@@ -204,14 +220,19 @@ def train(docs: DataFrame, labels: DataFrame, settings: NeighbourSettings = Neig
     n, with_term = float(bad + good), F.col("documents")
     gap = n * F.col("bad") - with_term * float(bad)
     spread = F.greatest(with_term * (n - with_term) * float(bad) * float(good), F.lit(1.0))
+    # Share of the toxic rate in both rates, whatever the sizes of the two classes.
+    bad_rate, good_rate = F.col("bad") / max(bad, 1), (with_term - F.col("bad")) / max(good, 1)
+    lean = bad_rate / (bad_rate + good_rate)
     vocabulary = (counted.withColumn("chi", n * gap * gap / spread)
-                  .where(F.col("chi") >= settings.min_chi_square).orderBy(F.desc("chi"), "term")
+                  .where((F.col("chi") >= settings.min_chi_square)
+                         & (F.greatest(lean, 1 - lean) >= settings.min_lean)).orderBy(F.desc("chi"), "term")
                   .limit(settings.terms).select("term", "documents").toPandas())
     telling = F.broadcast(docs.sparkSession.createDataFrame(vocabulary[["term"]], "term long"))
     told = terms.select("doc_id", F.explode("terms").alias("term")).join(telling, "term").groupBy("doc_id").agg(
         F.collect_list("term").alias("terms"))
-    sample = (terms.select("doc_id", "toxic").join(told, "doc_id", "left").select(
-        "doc_id", "toxic", F.coalesce("terms", F.array().cast("array<long>")).alias("terms")).toPandas())
+    sizes = terms.select("doc_id", "toxic", F.size("terms").alias("size"))
+    sample = (sizes.join(told, "doc_id", "left").withColumn("terms", F.coalesce("terms", F.array().cast("array<long>")))
+              .select("doc_id", "toxic", "terms", (F.col("size") - F.size("terms")).alias("others")).toPandas())
     # Documents with the same leading term lie in the same blocks, which keeps the bounds tight.
     sample = sample.assign(first=[min(t) if len(t) else 0 for t in sample["terms"]]).sort_values(["first", "doc_id"])
     return NeighbourModel(sample, vocabulary, float(share or 0.0), settings)
@@ -220,8 +241,7 @@ def train(docs: DataFrame, labels: DataFrame, settings: NeighbourSettings = Neig
 def score_texts(docs: DataFrame, model: NeighbourModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, score, predicted, evidence)`` per row; ``evidence`` lists the labelled documents that voted.
 
-    Only the text enters the score. NULL and empty texts get the score of texts without any telling
-    term. Repeated rows score alike; other columns are ignored.
+    Only the text enters the score. NULL and empty texts get the score of the least toxic texts. Repeated rows score alike; other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
