@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,14 +139,14 @@ def _sample_features(buckets: int):
 
 
 def _scores(weights: np.ndarray, bias: float):
-    def run(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for column in texts:
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
             parts = [np.zeros(0)]
-            for cut in textbytes.slices(pa.array(column, pa.large_string(), from_pandas=True)):
+            for cut in textbytes.slices(column):
                 odds = shape_features(cut, len(weights)) @ weights + bias
                 odds[cut.ends == cut.starts] = 0.0  # nothing to judge
                 parts.append(1 / (1 + np.exp(np.clip(odds, -50, 50))))
-            yield pd.Series(np.concatenate(parts))
+            yield pa.array(np.concatenate(parts))
     return run
 
 
@@ -161,7 +160,7 @@ class QualityModel:
 
     def score(self, text: Column) -> Column:
         """P(good) of a text column; 0.5 for NULL and empty texts."""
-        return F.pandas_udf(_scores(self.weights, self.bias), "double")(text)
+        return F.arrow_udf(_scores(self.weights, self.bias), "double")(text)
 
 
 def train(docs: DataFrame, settings: ClassifierSettings = ClassifierSettings(), text_col: str = "text") -> QualityModel:
