@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +46,7 @@ def _predicate_error(df: DataFrame, predicate: str) -> str | None:
     """Why ``predicate`` cannot be evaluated on ``df``, or None when it can."""
     try:
         dtype = df.select(F.expr(predicate).alias("p")).schema[0].dataType
+        df.agg(F.count_if(F.expr(predicate).cast("boolean")))  # an aggregate resolves alone but not inside the count
     except (PySparkException, ValueError) as exc:
         return f"Invalid predicate {predicate}: {str(exc).splitlines()[0]}"
     if not isinstance(dtype, (T.BooleanType, T.NullType)):
@@ -76,8 +78,31 @@ def _ratio_counts(df: DataFrame, c: Constraint, column: str | None):
     raise ValueError(c.kind)
 
 
+@contextmanager
+def _errors_as_null(spark: SparkSession) -> Iterator[None]:
+    """Resolve expressions so that a value they cannot handle gives NULL instead of ending the job."""
+    key = "spark.sql.ansi.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def constraint_counts(df: DataFrame, check: Check, by: Sequence[str] = (),
                       expected: DataFrame | None = None) -> DataFrame:
+    """Numerator and denominator of every constraint; see ``_constraint_counts``.
+
+    A row on which a predicate fails to evaluate (text compared with a number, a division by zero)
+    counts as not meeting that rule, and the other rules keep their results.
+    """
+    with _errors_as_null(df.sparkSession):
+        return _constraint_counts(df, check, by, expected)
+
+
+def _constraint_counts(df: DataFrame, check: Check, by: Sequence[str] = (),
+                      expected: DataFrame | None = None) -> DataFrame:
     """Numerator and denominator of every constraint, per group of ``by``.
 
     Columns: ``by...``, idx, target (column or rule name), constraint, hint,

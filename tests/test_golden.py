@@ -1,4 +1,4 @@
-"""Known answers on a small fictional seed set: 20 orders, 20 customers, 20 accounts, 5 stocks."""
+"""Answers worked out by hand on eleven orders of five customers."""
 
 from __future__ import annotations
 
@@ -7,60 +7,46 @@ import datetime
 import pytest
 
 from martkit.operators import buys, orders
-from martkit.quality import verify
-from martkit.quality import suites
+from martkit.quality import suites, verify
 
-# Fictional seed data made up for these tests. Buys: (order_id, day in December 2024,
-# customer_id, ticker). Sells fill the days to 5, 6 and 9 orders.
-BUYS = [(101, 26, 1, "AMZN"), (103, 26, 5, "AAPL"), (105, 26, 2, "GOOGL"), (107, 27, 20, "AAPL"),
-        (108, 27, 17, "MSFT"), (109, 27, 10, "AMZN"), (112, 28, 8, "GOOGL"), (113, 28, 1, "MSFT"),
-        (115, 28, 4, "AAPL"), (117, 28, 18, "META"), (118, 28, 7, "MSFT"), (120, 28, 11, "AAPL")]
-SELLS = [(102, 26), (104, 26), (106, 27), (110, 27), (111, 27), (114, 28), (116, 28), (119, 28)]
-STOCKS = [(1, "apple", "AAPL"), (2, "amazon", "AMZN"), (3, "google", "GOOGL"), (4, "meta", "META"),
-          (5, "microsoft", "MSFT")]
-# (sex, age) of each customer; customers without buys get made-up values in range.
-PEOPLE = {1: ("남", 32), 2: ("여", 27), 4: ("여", 36), 5: ("남", 28), 7: ("남", 45), 8: ("여", 30),
-          10: ("여", 34), 11: ("남", 29), 17: ("남", 44), 18: ("여", 31), 20: ("여", 40)}
+# All rows here are made up for these tests. Buys: (order_id, day in November 2024, customer_id, stock_id).
+BUYS = [(1, 3, 1, 1), (2, 3, 1, 2), (3, 4, 1, 2), (4, 4, 2, 3), (5, 4, 2, 1), (6, 4, 3, 1),
+        (7, 5, 4, 2), (8, 5, 4, 2), (9, 5, 5, 3)]
+SELLS = [(20, 4, 3, 2), (21, 5, 1, 1)]
+STOCKS = [(1, "ferrous works", "FRW"), (2, "lantern foods", "LTF"), (3, "quarry air", "QRA")]
+TRADERS = [(1, "가온", "여", 24, 71), (2, "나래", "남", 29, 72), (3, "다솜", "여", 67, 73),
+           (4, "라온", "남", 71, 74), (5, "마루", "여", 9, 75)]
 
 
 @pytest.fixture(scope="module")
 def seed(spark):
-    ticker_id = {t: i for i, _, t in STOCKS}
-    rows = [(oid, cid, ticker_id[t], "매수", 10 + oid % 7, datetime.datetime(2024, 12, day, 10, oid % 60))
-            for oid, day, cid, t in BUYS]
-    rows += [(oid, 3, 1 + oid % 5, "매도", 5 + oid % 9, datetime.datetime(2024, 12, day, 11, oid % 60))
-             for oid, day in SELLS]
+    rows = [(order, customer, stock, side, 3 * order, datetime.datetime(2024, 11, day, 9, order))
+            for side, group in (("매수", BUYS), ("매도", SELLS)) for order, day, customer, stock in group]
     trades = spark.createDataFrame(rows, "order_id bigint, customer_id bigint, stock_id int, trade_type string, "
                                          "quantity int, order_datetime timestamp_ntz")
-    customers = []
-    for cid in range(1, 21):
-        sex, age = PEOPLE.get(cid, ("남" if cid % 2 else "여", 21 + cid))
-        customers.append((cid, f"고객{cid}", sex, age, 100000 + cid * 10))
-    traders = spark.createDataFrame(customers, "customer_id bigint, name string, sex string, age int, "
-                                               "budget_id bigint")
-    budgets = spark.createDataFrame([(100000 + c * 10, 2_000_000 * c) for c in range(1, 21)],
-                                    "budget_id bigint, budget bigint")
+    traders = spark.createDataFrame(TRADERS, "customer_id bigint, name string, sex string, age int, budget_id bigint")
+    budgets = spark.createDataFrame([(71 + k, 1_500_000 * (k + 1)) for k in range(5)], "budget_id bigint, budget bigint")
     stocks = spark.createDataFrame(STOCKS, "stock_id int, company string, ticker string")
     return trades, traders, stocks, budgets
 
 
 def test_orders_per_day(seed):
-    trades = seed[0]
-    got = [(r["trade_date"].day, r["total_orders"]) for r in orders.orders_by_day(trades).collect()]
-    assert got == [(28, 9), (27, 6), (26, 5)]
+    got = [(r["trade_date"].day, r["total_orders"]) for r in orders.orders_by_day(seed[0]).collect()]
+    assert got == [(4, 5), (5, 4), (3, 2)]
 
 
 def test_most_bought_ticker_per_band_and_sex(seed):
     trades, traders, stocks, _ = seed
     got = [tuple(r) for r in buys.top_ticker_by_age_sex(trades, traders, stocks).collect()]
-    assert got == [("20대", "남", "AAPL", 2), ("20대", "여", "GOOGL", 1), ("30대", "남", "AMZN", 1),
-                   ("30대", "여", "AMZN", 1), ("40대", "남", "MSFT", 2), ("40대", "여", "AAPL", 1)]
+    # Customer 2 bought QRA and FRW once each: the tie goes to the earlier order, number 4.
+    assert got == [("20대", "남", "QRA", 1), ("20대", "여", "LTF", 2), ("60대", "여", "FRW", 1),
+                   ("70대 이상", "남", "LTF", 2), ("미확인", "여", "QRA", 1)]
 
 
 @pytest.mark.parametrize("ticker, expected", [
-    ("AAPL", [("20대", 2), ("30대", 1), ("40대", 1)]),
-    ("GOOGL", [("20대", 1), ("30대", 1)]),
-    ("MSFT", [("30대", 1), ("40대", 2)]),
+    ("FRW", [("20대", 2), ("60대", 1)]),
+    ("LTF", [("20대", 2), ("70대 이상", 2)]),
+    ("QRA", [("20대", 1), ("미확인", 1)]),
 ])
 def test_buys_of_one_ticker_per_band(seed, ticker, expected):
     trades, traders, stocks, _ = seed
@@ -76,7 +62,10 @@ def test_suite_outcomes(seed):
     assert len(trade) == 14 and {r["constraint_status"] for r in trade} == {"Success"}
     customer = verify(traders, suites.customer_check()).collect()
     failed = [r for r in customer if r["constraint_status"] == "Failure"]
-    assert len(customer) == 10 and len(failed) == 1
+    assert len(customer) == 10 and len(failed) == 2
+    # Customer 5 is nine years old, one in five customers below the least age.
+    assert sorted(r["constraint_message"][:10] for r in failed) == ["Value: 0.0", "Value: 0.8"]
+    failed = [r for r in failed if "sex" in r["constraint"]]
     assert failed[0]["constraint"] == ("ComplianceConstraint(Compliance(sex contained in 남자,여자,`sex` IS NULL OR "
                                        "`sex` IN ('남자','여자'),None,List(sex),None))")
     assert failed[0]["constraint_message"] == "Value: 0.0 does not meet the constraint requirement!"

@@ -85,6 +85,16 @@ def test_missing_column_fails_alone(spark):
     assert ok["check_status"] == "Warning"
 
 
+@pytest.mark.parametrize("by", [[], ["ticker"]])
+def test_predicates_that_fail_to_evaluate_fail_alone(spark, by):
+    rows = spark.createDataFrame([(1, "buy", 0, "A"), (2, "sell", 5, "A")], "id int, side string, q int, ticker string")
+    check = Check("Odd rules", "Warning").is_complete("id")
+    for predicate in ("side > 5", "10 / q > 1", "count(id) > 0"):
+        check = check.satisfies(predicate, predicate)
+    report = verify(rows, check, by=by).collect()
+    assert [r["constraint_status"] for r in report] == ["Success", "Failure", "Failure", "Failure"]
+
+
 def test_message_format_and_hint(spark):
     df = spark.createDataFrame([(1,), (None,)] + [(2,)] * 1998, "c int")
     report = verify(df, Check("t").is_complete("c", hint="No nulls in c")).first()

@@ -16,6 +16,7 @@ CASES = {
     "customer_trade_summary": (mart.customer_trade_summary, mart.CUSTOMER_TRADE_SUMMARY_SQL, True),
     "top1_per_group": (mart.top1_per_group, mart.BUSIEST_STOCK_PER_DAY_SQL, True),
     "top_ticker_by_age_sex": (mart.top_ticker_by_age_sex, mart.TOP_TICKER_BY_AGE_SEX_SQL, True),
+    "buyers_by_age_band": (mart.buyers_by_age_band, mart.BUYERS_BY_AGE_BAND_SQL, True),
     "count_by_ordinals": (mart.count_by_ordinals, mart.COUNT_BY_ORDINALS_SQL, False),
     "row_number_rank": (mart.row_number_rank, mart.RANKED_TICKERS_SQL, False),
     "ticker_buys_by_age": (mart.ticker_buys_by_age, mart.TICKER_BUYS_BY_AGE_SQL, True),
