@@ -138,7 +138,7 @@ def replicate_tables(spark: SparkSession, source, mart, tables=None, parallel: i
         names = sorted(available.values())
     else:
         names = []
-        for t in tables:
+        for t in [tables] if isinstance(tables, str) else tables:
             if t.lower() not in available:
                 raise ValueError(f"unknown table {t!r}")
             names.append(available[t.lower()])
@@ -240,6 +240,9 @@ def profile_tables_into(spark: SparkSession, sf_dir: str, out_dir: str, run_time
                         tables=None) -> DataFrame:
     """Profile the named operational tables (default: all) into JSON snapshots."""
     frames = operational_frames(spark, sf_dir)
+    unknown = [t for t in tables or () if t not in frames and not t.startswith(BAR_TABLE_PREFIX)]
+    if unknown:
+        raise ValueError(f"unknown tables: {', '.join(unknown)}")
     chosen = {n: df for n, df in frames.items() if tables is None or n in tables}
     bars = bar_frame(spark, sf_dir)
     if tables is not None:
@@ -266,7 +269,8 @@ def refresh_mart(spark: SparkSession, store, mart, out_dir: str, run_time: datet
     """
     run_time = run_time or datetime.now(timezone.utc)
     names = sorted(store.tables(spark))
-    bar_names = [n for n in names if n.lower().startswith(BAR_TABLE_PREFIX)]
+    bar_names = [n for n in names if n.lower().startswith(BAR_TABLE_PREFIX)
+                 and {"datetime", "close", "volume"} <= {c.lower() for c in store.read(spark, n).columns}]
     plain = [n for n in names if n not in bar_names]
 
     def refresh_plain(name: str) -> list[tuple[str, int, str | None]]:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime
 import os
 
+import pytest
+
 from martkit.plans import exports, jobs
 from martkit.plans.operational import new_catalog_store
 from martkit.session import local_path, shared_folder
@@ -231,3 +233,8 @@ def test_split_tables_for_awkward_tickers(spark):
     for i, t in enumerate(tickers):
         back = store.read(spark, f"stock_{i}").collect()
         assert {r["ticker"] for r in back} == {t} and len(back) == i + 1
+
+
+def test_profiling_an_unknown_table_is_an_error(spark, sf_small, tmp_path):
+    with pytest.raises(ValueError, match="no_such"):
+        jobs.profile_tables_into(spark, sf_small, str(tmp_path), datetime.datetime(2024, 1, 1), tables=["trade", "no_such"])
