@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.operators.joins import TRADE_COLUMNS
@@ -12,13 +12,15 @@ def dedup_trades(trades: DataFrame) -> DataFrame:
     """Distinct orders, each with the number of distinct versions of its order_id.
 
     Exact repeats collapse (NULLs equal). ``versions`` counts the distinct
-    rows sharing the order_id, NULL being one id. The version count is an
-    aggregate joined back null-safely rather than a window, so a very common
-    id (NULL, say) is split by the adaptive skew join instead of landing in
-    one task.
+    rows sharing the order_id, NULL being one id. Orders are shuffled once, by
+    order_id, for both steps. Those without an id may be many, so they are
+    spread over all tasks and their one count is joined back.
     """
-    distinct = trades.select(*TRADE_COLUMNS).distinct()
-    versions = (distinct.groupBy("order_id").agg(F.count(F.lit(1)).alias("versions"))
-                .withColumnRenamed("order_id", "v_order_id"))
-    joined = distinct.join(versions, distinct["order_id"].eqNullSafe(versions["v_order_id"]), "inner")
-    return joined.select(*TRADE_COLUMNS, "versions")
+    orders = trades.select(*TRADE_COLUMNS)
+    same_id = Window.partitionBy("order_id")
+    known = (orders.where(F.col("order_id").isNotNull()).repartition("order_id").distinct()
+             .withColumn("versions", F.count(F.lit(1)).over(same_id)))
+    unknown = orders.where(F.col("order_id").isNull()).distinct()
+    total = (unknown.groupBy(F.col("order_id").alias("no_id")).agg(F.count(F.lit(1)).alias("versions")))
+    counted = unknown.join(F.broadcast(total), F.col("order_id").eqNullSafe(F.col("no_id")))  # a single row
+    return known.unionByName(counted.select(*TRADE_COLUMNS, "versions"))

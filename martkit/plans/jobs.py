@@ -27,7 +27,7 @@ from martkit.plans.operational import (
 from martkit.quality import check_status_summary, verify
 from martkit.quality import suites
 from martkit.session import shared_folder
-from martkit.sources.files import read_json_snapshot, write_json_snapshot
+from martkit.sources.files import read_json_snapshots, write_json_snapshot
 from martkit.tables import BAR_TABLE_PREFIX, ORDER_SCHEMA, bar_table_name, read_table
 
 REPORT_PREFIX = "verification_"
@@ -44,6 +44,8 @@ PROFILE_SCHEMA = T.StructType([
 # Snapshot writes submitted at once; each is a tiny single-task job.
 SNAPSHOT_WRITERS = 8
 SUITES = {"budget": suites.budget_check, "customer": suites.customer_check, "trade": suites.trade_check}
+# A database's stock list is checked as well.
+DATABASE_SUITES = {**SUITES, "stocks": suites.stock_check}
 
 
 def _union(frames):
@@ -59,7 +61,10 @@ def write_counted(store, df: DataFrame, table: str, mode: str = "overwrite") ->
 
 def _tickers(bars: DataFrame) -> list[str]:
     """Distinct tickers of the bars, one table each (one row per ticker reaches the driver)."""
-    return sorted(r[0] for r in bars.select("ticker").distinct().collect() if r[0] is not None)
+    tickers = [r[0] for r in bars.select("ticker").distinct().collect()]
+    if None in tickers:
+        raise ValueError("price bars without a ticker belong to no table")
+    return sorted(tickers)
 
 
 def load_frames(frames: dict[str, DataFrame], bars: DataFrame | None, store,
@@ -120,28 +125,35 @@ def load_if_missing(spark: SparkSession, sf_dir: str, store) -> DataFrame:
     missing = [n for n in names if not store.exists(spark, n)]
     loaded = {name: rows for name, rows, _ in load_tables(spark, sf_dir, store, set(missing))} \
         if missing else {}
-    out = []
-    for name in names:
-        rows = loaded[name] if name in loaded else store.read(spark, name).count()
-        out.append((name, name in loaded, rows))
+
+    def rows_of(name: str) -> int:
+        return loaded[name] if name in loaded else store.read(spark, name).count()
+
+    # Counts of existing tables are independent jobs.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        out = [(name, name in loaded, rows) for name, rows in zip(names, pool.map(rows_of, names))]
     return spark.createDataFrame(out, "table_name string, loaded boolean, rows bigint")
 
 
+def chosen_tables(available: list[str], tables=None) -> list[str]:
+    """The ``available`` tables that ``tables`` names (``None`` or ``"all"``: every one); others raise."""
+    if tables is None or tables == "all" or list(tables) in ([], ["all"]):
+        return sorted(available)
+    by_name = {t.lower(): t for t in available}
+    wanted = [tables] if isinstance(tables, str) else list(tables)
+    unknown = [t for t in wanted if t.lower() not in by_name]
+    if unknown:
+        raise ValueError(f"unknown tables: {', '.join(unknown)}")
+    return sorted({by_name[t.lower()] for t in wanted})
+
+
 def replicate_tables(spark: SparkSession, source, mart, tables=None, parallel: int = 4) -> DataFrame:
     """Copy named tables (``None`` or ``"all"``: every table) from ``source`` to ``mart``.
 
     Each mart table is replaced whole, schema included; rows are counted
     during the copy. An unknown name raises before anything is copied.
     """
-    available = {t.lower(): t for t in source.tables(spark)}
-    if tables is None or tables == "all" or list(tables) == ["all"]:
-        names = sorted(available.values())
-    else:
-        names = []
-        for t in [tables] if isinstance(tables, str) else tables:
-            if t.lower() not in available:
-                raise ValueError(f"unknown table {t!r}")
-            names.append(available[t.lower()])
+    names = chosen_tables(source.tables(spark), tables)
 
     def copy(name: str) -> tuple[str, int]:
         return name, write_counted(mart, source.read(spark, name), name)
@@ -161,7 +173,7 @@ REPORT_SUMMARY = ["report_table", "check_status", "constraints", "failed"]
 
 
 def _publish(spark, frames: dict[str, DataFrame], bars: DataFrame | None, mart, prefix: str,
-             by: str = "ticker", table_of=bar_table_name) -> DataFrame:
+             by: str = "ticker", table_of=bar_table_name, checks=SUITES) -> DataFrame:
     """Verify, store each report in the mart, and summarise the reports.
 
     ``bars`` is checked per value of ``by`` in one grouped pass; ``table_of``
@@ -169,7 +181,7 @@ def _publish(spark, frames: dict[str, DataFrame], bars: DataFrame | None, mart,
     """
     summaries = []
     for name, df in frames.items():
-        report = verify(df, SUITES[name]()).persist()
+        report = verify(df, checks[name]()).persist()
         mart.write(report, f"{prefix}{name}")
         summaries.append(_materialize(check_status_summary(report).select(
             F.lit(f"{prefix}{name}").alias("report_table"), "check_status", "constraints", "failed")))
@@ -214,7 +226,7 @@ def _snapshots(spark, frames: dict[str, DataFrame], bars: DataFrame | None, out_
     for name, df in frames.items():
         path = snapshot_path(out_dir, name, run_time)
         write_json_snapshot(profile(df), path)
-        written.append((name, path))
+        written.append(path)
     if bars is not None:
         columns = [c for c in bars.columns if c != by] if by == "table_name" else bars.columns
         grouped = profile(bars.withColumn("_table", F.col(by)), columns=columns, by=["_table"]).persist()
@@ -228,12 +240,14 @@ def _snapshots(spark, frames: dict[str, DataFrame], bars: DataFrame | None, out_
             # One small write per table; they are independent, so several run at once.
             with ThreadPoolExecutor(max_workers=SNAPSHOT_WRITERS) as pool:
                 list(pool.map(write_one, values))
-            written += [(table_of(v), paths[v]) for v in values]
+            written += list(paths.values())
         finally:
             grouped.unpersist()
-    return _union([read_json_snapshot(spark, path, PROFILE_SCHEMA)
-                   .select(F.lit(name).alias("table_name"), *PROFILE_SCHEMA.fieldNames())
-                   for name, path in written])
+    # A snapshot's folder is named after its table and the run, whose part has a fixed length.
+    ending = len(snapshot_path("", "", run_time).lstrip("/"))
+    name = F.substring("snapshot", F.lit(1), F.length("snapshot") - ending)
+    return (read_json_snapshots(spark, written, PROFILE_SCHEMA)
+            .select(name.alias("table_name"), *PROFILE_SCHEMA.fieldNames()))
 
 
 def profile_tables_into(spark: SparkSession, sf_dir: str, out_dir: str, run_time: datetime,
@@ -257,9 +271,12 @@ def profile_tables(spark: SparkSession, sf_dir: str, run_time: datetime | None =
     return profile_tables_into(spark, sf_dir, shared_folder(spark, "profiles"), run_time)
 
 
-def refresh_mart(spark: SparkSession, store, mart, out_dir: str, run_time: datetime | None = None,
-                 prefix: str = REPORT_PREFIX, parallel: int = 4) -> DataFrame:
-    """The scheduled refresh: replicate, verify and profile every table of ``store``.
+def refresh_mart(spark: SparkSession, store, mart, out_dir: str | None, run_time: datetime | None = None,
+                 prefix: str = REPORT_PREFIX, parallel: int = 4, tables=None, checks=SUITES) -> DataFrame:
+    """The scheduled refresh: replicate, verify and profile the tables of ``store``.
+
+    ``tables`` names those to refresh (``None`` or ``"all"``: every one; an unknown name raises),
+    ``checks`` the suite of each checked table; without ``out_dir`` no profiles are written.
 
     Each source table is read once, by its copy to the mart; the checks and
     profiles then read that copy, so the rows checked are exactly the rows
@@ -268,7 +285,7 @@ def refresh_mart(spark: SparkSession, store, mart, out_dir: str, run_time: datet
     profiled in grouped passes over their copies, tagged with their table name.
     """
     run_time = run_time or datetime.now(timezone.utc)
-    names = sorted(store.tables(spark))
+    names = chosen_tables(store.tables(spark), tables)
     bar_names = [n for n in names if n.lower().startswith(BAR_TABLE_PREFIX)
                  and {"datetime", "close", "volume"} <= {c.lower() for c in store.read(spark, n).columns}]
     plain = [n for n in names if n not in bar_names]
@@ -277,19 +294,21 @@ def refresh_mart(spark: SparkSession, store, mart, out_dir: str, run_time: datet
         rows = write_counted(mart, store.read(spark, name), name)
         copy = mart.read(spark, name)
         status = None
-        if name.lower() in SUITES:
-            status = _publish(spark, {name.lower(): copy}, None, mart, prefix).first()["check_status"]
-        _snapshots(spark, {name: copy}, None, out_dir, run_time).count()
+        if name.lower() in checks:
+            status = _publish(spark, {name.lower(): copy}, None, mart, prefix, checks=checks).first()["check_status"]
+        if out_dir is not None:
+            _snapshots(spark, {name: copy}, None, out_dir, run_time)
         return [(name, rows, status)]
 
     def refresh_bars() -> list[tuple[str, int, str | None]]:
-        source = _union([store.read(spark, n).withColumn("table_name", F.lit(n)) for n in bar_names])
+        source = store.read_tagged(spark, bar_names, "table_name")
         counts = mart.write_split(source, "table_name", {n: n for n in bar_names}, folder="_bar_tables",
                                   keep_column=False)
-        copies = _union([mart.read(spark, n).withColumn("table_name", F.lit(n)) for n in bar_names])
+        copies = mart.read_tagged(spark, bar_names, "table_name")
         summary = _publish(spark, {}, copies, mart, prefix, by="table_name", table_of=str).collect()
         status = {r["report_table"][len(prefix):]: r["check_status"] for r in summary}
-        _snapshots(spark, {}, copies, out_dir, run_time, by="table_name", table_of=str).count()
+        if out_dir is not None:
+            _snapshots(spark, {}, copies, out_dir, run_time, by="table_name", table_of=str)
         return [(n, counts.get(n, 0), status.get(n)) for n in bar_names]
 
     tasks = [lambda n=n: refresh_plain(n) for n in plain] + ([refresh_bars] if bar_names else [])
@@ -299,6 +318,27 @@ def refresh_mart(spark: SparkSession, store, mart, out_dir: str, run_time: datet
     return spark.createDataFrame(result, "table_name string, row_count bigint, check_status string")
 
 
+def refresh_from_database(spark: SparkSession, database, mart, tables=None, out_dir: str | None = None) -> DataFrame:
+    """Copy the named tables of an operational database to the mart, and publish their checks.
+
+    Large tables are read in the ranges the database store declares. One row per table, with the
+    rows copied and the status of its check (NULL where it has none).
+    """
+    done = refresh_mart(spark, database, mart, out_dir, tables=tables, checks=DATABASE_SUITES)
+    return done.withColumnRenamed("row_count", "rows_copied")
+
+
+def stock_list_quality_into(stocks: DataFrame, mart, prefix: str = REPORT_PREFIX) -> DataFrame:
+    """Check the stock list and publish the report, which is returned as published."""
+    mart.write(verify(stocks, suites.stock_check()), f"{prefix}stocks")
+    return read_report(stocks.sparkSession, mart, "stocks", prefix)
+
+
+def stock_list_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stock list's report, published to a new mart in the shared folder."""
+    return stock_list_quality_into(read_table(spark, sf_dir, "stock_list"), new_catalog_store(spark, "mart"))
+
+
 def load_trade_upload_into(spark: SparkSession, uploads: DataFrame, store, mart,
                            prefix: str = REPORT_PREFIX) -> DataFrame:
     """Parse an upload batch, append it to the trade table and publish its report.

@@ -11,7 +11,7 @@ from martkit.operators.bars import drop_index_column
 from martkit.operators.uploads import typed_cell
 from martkit.session import shared_folder
 from martkit.sources.catalog import CatalogStore
-from martkit.sources.files import CSV_READ_OPTIONS
+from martkit.sources.files import csv_read_options
 from martkit.tables import BUDGET_SCHEMA, CUSTOMER_SCHEMA, ORDER_SCHEMA, conform, read_table
 
 # Source table -> (operational table, declared schema). The stock list keeps
@@ -35,7 +35,8 @@ def operational_frames(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]
     return out
 
 
-def csv_frames(spark: SparkSession, files: dict[str, str]) -> tuple[dict[str, DataFrame], DataFrame | None]:
+def csv_frames(spark: SparkSession, files: dict[str, str],
+               multi_line: bool = False) -> tuple[dict[str, DataFrame], DataFrame | None]:
     """Operational frames read from CSV files with a header line.
 
     ``files`` maps budget, customer, trade, stocks and bars to a file or
@@ -43,22 +44,24 @@ def csv_frames(spark: SparkSession, files: dict[str, str]) -> tuple[dict[str, Da
     header by position to the declared schema, reading every cell as text and
     parsing it strictly, so a malformed cell is NULL (an unquoted empty cell
     is NULL, a quoted one the empty string); stocks and bars infer
-    their types, and the bars lose the unnamed index column.
+    their types, and the bars lose the unnamed index column. Large files are read by
+    many tasks, unless ``multi_line`` asks for cells that hold line breaks.
     """
+    options = csv_read_options(multi_line)
     frames = {}
     for name, (_, schema) in OPERATIONAL_SOURCES.items():
         if name not in files:
             continue
         if schema is None:
-            frames[name] = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(files[name])
+            frames[name] = spark.read.options(**options).option("inferSchema", "true").csv(files[name])
             continue
         text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-        cells = (spark.read.schema(text).options(**CSV_READ_OPTIONS).option("enforceSchema", "true")
+        cells = (spark.read.schema(text).options(**options).option("enforceSchema", "true")
                  .csv(files[name]))
         frames[name] = cells.select([typed_cell(f.name, f, blank_is_null=False) for f in schema.fields])
     bars = None
     if "bars" in files:
-        raw = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(files["bars"])
+        raw = spark.read.options(**options).option("inferSchema", "true").csv(files["bars"])
         bars = drop_index_column(raw)
     return frames, bars
 

@@ -360,6 +360,18 @@ VERIFY_BUDGET_SQL = _report_sql("\nUNION ALL ".join([
     _satisfies("budgets", "Valid budget range", "budget < 100000000"),
 ]))
 
+_TICKER_RULE = "length(ticker) BETWEEN 3 AND 4 AND ticker NOT RLIKE '[^A-Z]'"
+STOCK_LIST_QUALITY_SQL = _report_sql("\nUNION ALL ".join([
+    _completeness("stock_list", "stock_id", "No nulls in stock_id"),
+    _uniqueness("stock_list", "stock_id", "Unique stock_id"),
+    _typed("stock_list", "stock_id", "stock_id is an integer"),
+    _completeness("stock_list", "company", "No nulls in company"),
+    _completeness("stock_list", "ticker", "No nulls in ticker"),
+    # The rule is reported as declared, but RLIKE is spelled regexp_matches here.
+    _satisfies("stock_list", "ticker is 3-4 upper-case letters", _TICKER_RULE).replace(
+        f"COALESCE({_TICKER_RULE}", "COALESCE(regexp_full_match(ticker, '[A-Z]{3,4}')"),
+]))
+
 VERIFY_CUSTOMER_SQL = _report_sql("\nUNION ALL ".join([
     _completeness("traders", "customer_id", "No nulls in id"),
     _uniqueness("traders", "customer_id", "Unique id"),

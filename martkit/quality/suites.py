@@ -69,6 +69,18 @@ def trade_check() -> Check:
             .has_data_type("order_datetime", STRING, hint="order_datetime is a string"))
 
 
+def stock_check() -> Check:
+    """Six rules on the stock list."""
+    return (Check(CHECK_NAME, CHECK_LEVEL)
+            .is_complete("stock_id", hint="No nulls in stock_id")
+            .is_unique("stock_id", hint="Unique stock_id")
+            .has_data_type("stock_id", INTEGRAL, hint="stock_id is an integer")
+            .is_complete("company", hint="No nulls in company")
+            .is_complete("ticker", hint="No nulls in ticker")
+            .satisfies("length(ticker) BETWEEN 3 AND 4 AND ticker NOT RLIKE '[^A-Z]'",
+                       "ticker is 3-4 upper-case letters"))
+
+
 def bars_check() -> Check:
     """Seventeen rules on one ticker's 1-minute bars."""
     check = Check(CHECK_NAME, CHECK_LEVEL)

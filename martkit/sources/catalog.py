@@ -7,24 +7,28 @@ rows and its schema.
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NAME_PROPERTY = "martkit.table_name"
+# Tables written together by write_split: their common folder, and each one's part of it.
+FOLDER_PROPERTY = "martkit.split_folder"
+PART_PROPERTY = "martkit.split_part"
+PART_COLUMN = "_part"
 
 # Characters Spark escapes as %XX in partition folder names.
 _PATH_ESCAPES = set('"#%\'*/:=?\\{[]^\x7f') | {chr(c) for c in range(1, 32)}
 
 
-def salted(df: DataFrame, key: str, spread: int) -> DataFrame:
-    """Repartition by ``key`` plus a hash salt of the other columns, ``spread`` ways per key."""
-    others = [c for c in df.columns if c != key] or [key]
-    salt = F.pmod(F.xxhash64(*others), F.lit(spread))
-    return df.repartition(F.col(key), salt)
+def rebalanced(df: DataFrame, key: str) -> DataFrame:
+    """Gather the rows of each ``key`` for writing; adaptive execution splits large keys and merges small ones."""
+    return df.hint("rebalance", F.col(key))
 
 
 def escape_path_name(value: str) -> str:
@@ -80,11 +84,13 @@ class CatalogStore:
         spelled = table.replace("'", "\\'")
         spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ('{NAME_PROPERTY}' = '{spelled}')")
 
+    def properties(self, spark: SparkSession, table: str) -> dict[str, str]:
+        """The table's properties."""
+        return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect()}
+
     def spelled_name(self, spark: SparkSession, table: str) -> str:
         """The name ``table`` was written under, with its original case."""
-        rows = spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect()
-        found = [r["value"] for r in rows if r["key"] == NAME_PROPERTY]
-        return found[0] if found else table
+        return self.properties(spark, table).get(NAME_PROPERTY, table)
 
     def exists(self, spark: SparkSession, table: str) -> bool:
         """Whether ``table`` exists (names compare case-insensitively)."""
@@ -102,36 +108,67 @@ class CatalogStore:
         return spark.catalog.getDatabase(self.database).locationUri.rstrip("/")
 
     def write_split(self, df: DataFrame, column: str, tables: dict[str, str], folder: str,
-                    keep_column: bool = True, spread: int = 8) -> dict[str, int]:
+                    keep_column: bool = True) -> dict[str, int]:
         """Write ``df`` as one table per value of ``column`` in a single job.
 
         Rows go to one partition folder per value under ``folder`` (only the
         values written are replaced), and each folder is registered as the
         table named in ``tables``. With ``keep_column`` the column stays in the tables' rows.
-        Each value's rows are spread over up to ``spread`` writer tasks, so a
-        value holding a large share of the rows is not written by one task.
+        A value holding a large share of the rows is written by several tasks.
         Returns the rows written per value, counted from the written files'
         footers.
         """
         spark = df.sparkSession
         self.ensure(spark)
         base = f"{self.root(spark)}/{folder}"
-        part = "_part"
+        part = PART_COLUMN
         data = df.withColumn(part, F.col(column)) if keep_column else df.withColumnRenamed(column, part)
         data = data.where(F.col(part).isin(list(tables)))
-        (salted(data, part, spread).write.format(self.format).mode("overwrite")
+        (rebalanced(data, part).write.format(self.format).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(part).save(base))
         # Registering a table is catalog work only; several run at once.
         with ThreadPoolExecutor(max_workers=8) as pool:
             list(pool.map(lambda item: self.register_folder(
-                spark, item[1], f"{base}/{part}={escape_path_name(item[0])}"), tables.items()))
-        written = spark.read.format(self.format).load(base).where(F.col(part).isin(list(tables)))
+                spark, item[1], f"{base}/{part}={escape_path_name(item[0])}",
+                {FOLDER_PROPERTY: base, PART_PROPERTY: item[0]}), tables.items()))
+        # The part is declared as text: folder names made of digits would be read as numbers.
+        written = (spark.read.format(self.format).schema(T.StructType([T.StructField(part, T.StringType())]))
+                   .load(base).where(F.col(part).isin(list(tables))))
         counts = {str(r[0]): int(r[1]) for r in written.groupBy(part).count().collect()}
         return {value: counts.get(value, 0) for value in tables}
 
-    def register_folder(self, spark: SparkSession, table: str, path: str) -> None:
+    def read_tagged(self, spark: SparkSession, tables: list[str], column: str) -> DataFrame:
+        """The rows of all ``tables`` with the table's name in ``column``.
+
+        Tables written together by ``write_split`` (and alike in their columns) are read in one
+        scan of their folder, however many there are; each other table is a scan of its own.
+        """
+        groups: dict[tuple, dict[str, str]] = {}
+        frames = []
+        for table in tables:
+            own = self.properties(spark, table)
+            df = self.read(spark, table)
+            if FOLDER_PROPERTY in own:
+                groups.setdefault((own[FOLDER_PROPERTY], df.schema.json()), {})[own[PART_PROPERTY]] = table
+            else:
+                frames.append(df.withColumn(column, F.lit(table)))
+        for (folder, schema), names in groups.items():
+            fields = T.StructType.fromJson(json.loads(schema)).fields
+            parts = (spark.read.format(self.format)
+                     .schema(T.StructType([*fields, T.StructField(PART_COLUMN, T.StringType())]))
+                     .load(folder).where(F.col(PART_COLUMN).isin(list(names))))
+            if all(part == table for part, table in names.items()):
+                frames.append(parts.withColumnRenamed(PART_COLUMN, column))
+            else:
+                listed = spark.createDataFrame(list(names.items()), f"{PART_COLUMN} string, `{column}` string")
+                frames.append(parts.join(listed, PART_COLUMN).drop(PART_COLUMN))
+        return reduce(lambda a, b: a.unionByName(b), frames)
+
+    def register_folder(self, spark: SparkSession, table: str, path: str,
+                        properties: dict[str, str] | None = None) -> None:
         """Register files already written at ``path`` as ``table``, replacing it."""
         spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-        spelled = table.replace("'", "\\'")
+        listed = ", ".join("'{}' = '{}'".format(k, v.replace("\\", "\\\\").replace("'", "\\'"))
+                           for k, v in {NAME_PROPERTY: table, **(properties or {})}.items())
         spark.sql(f"CREATE TABLE {self.qualified(table)} USING {self.format} LOCATION '{path}' "
-                  f"TBLPROPERTIES ('{NAME_PROPERTY}' = '{spelled}')")
+                  f"TBLPROPERTIES ({listed})")

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from martkit.operators.uploads import drop_header_lines, parse_order_cells
-from martkit.sources.files import CSV_READ_OPTIONS
+from martkit.sources.files import csv_read_options
 from martkit.tables import UPLOAD_CELL_COLUMNS, UPLOAD_SCHEMA
 
 
@@ -26,11 +26,12 @@ def upload_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet",
 
     With ``fmt="csv"`` the files are the uploaded order files themselves:
     their header binds by position to the six text cells, ``file_name`` is
-    the file's path and ``line_no`` is unknown (NULL).
+    the file's path and ``line_no`` is unknown (NULL). A large file is read
+    by many tasks; pass ``options={"multiLine": "true"}`` for cells with line breaks.
     """
     if fmt == "csv":
         cells = T.StructType([T.StructField(c, T.StringType()) for c in UPLOAD_CELL_COLUMNS])
-        reader = spark.readStream.format("csv").schema(cells).options(**CSV_READ_OPTIONS)
+        reader = spark.readStream.format("csv").schema(cells).options(**csv_read_options())
         reader = reader.option("enforceSchema", "true")
     else:
         reader = spark.readStream.format(fmt).schema(schema)

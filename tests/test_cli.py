@@ -27,3 +27,18 @@ def test_load_and_refresh(spark, sf_small):
     assert spark.catalog.tableExists("verification_trade", f"{ops}_mart")
     snapshots = os.listdir(local_path(profiles))
     assert any(name.startswith("trade_") and name.endswith("_profile.json") for name in snapshots)
+
+
+def test_database_refresh_arguments(spark, monkeypatch):
+    seen = {}
+
+    def fake(session, store, target, tables, profiles):
+        seen.update(store=store, target=target, tables=tables)
+        return session.range(1)
+
+    monkeypatch.setattr("martkit.plans.jobs.refresh_from_database", fake)
+    assert main(["refresh-database", "trade", "customer", "--url", "jdbc:x:db", "--option", "user=a=b",
+                 "--range", "trade=order_id:32", "--mart", "m", "--connector", "some.source"]) == 0
+    assert seen["tables"] == ["trade", "customer"]
+    assert seen["store"].options == {"user": "a=b"} and seen["store"].ranges == {"trade": ("order_id", 32)}
+    assert seen["target"].format == "some.source" and seen["target"].qualified("trade") == "m.trade"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from martkit.plans import mart, profiles, quality, uploads
+from martkit.plans import jobs, mart, profiles, quality, uploads
 from tests.conftest import duck
 from tests.helpers import ordered, rows
 
@@ -56,6 +56,7 @@ CASES = {
     "verify_trade": (quality.verify_trade, quality.VERIFY_TRADE_SQL, False),
     "verify_bars": (quality.verify_bars, quality.VERIFY_BARS_SQL, False),
     "verify_listed_bars": (quality.verify_listed_bars, quality.VERIFY_LISTED_BARS_SQL, False),
+    "stock_list_quality": (jobs.stock_list_quality, quality.STOCK_LIST_QUALITY_SQL, False),
     "dq_report": (quality.dq_report, quality.DQ_REPORT_SQL, False),
     "dq_check_status": (quality.dq_check_status, quality.DQ_CHECK_STATUS_SQL, False),
     "dq_verify": (quality.dq_verify, quality.DQ_VERIFY_SQL, False),

@@ -6,10 +6,12 @@ import datetime
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from martkit.plans import exports, jobs
 from martkit.plans.operational import new_catalog_store
 from martkit.session import local_path, shared_folder
+from martkit.sources.connector import ConnectorStore
 from martkit.sources.files import read_csv_export, write_csv_export
 from martkit.sources.jdbc import derby_store
 from martkit.tables import ORDER_SCHEMA
@@ -238,3 +240,98 @@ def test_split_tables_for_awkward_tickers(spark):
 def test_profiling_an_unknown_table_is_an_error(spark, sf_small, tmp_path):
     with pytest.raises(ValueError, match="no_such"):
         jobs.profile_tables_into(spark, sf_small, str(tmp_path), datetime.datetime(2024, 1, 1), tables=["trade", "no_such"])
+
+
+def _prices(spark, tickers):
+    # Made-up bars: the n-th ticker has n + 1 of them.
+    return spark.createDataFrame(
+        [(datetime.datetime(2024, 1, 2, 15, k), 1.0 + k, 10, t) for n, t in enumerate(tickers) for k in range(n + 1)],
+        "Datetime timestamp, Close double, Volume int, ticker string")
+
+
+def _scans(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("FileScan")
+
+
+def test_tickers_of_digits_and_one_scan_for_all_bar_tables(spark):
+    tickers = ["005930", "035720", "ABC", "A_B"]
+    store = new_catalog_store(spark, "ops")
+    written = jobs.load_frames({}, _prices(spark, tickers), store)
+    assert {t: n for t, n, _ in written} == {"stock_005930": 1, "stock_035720": 2, "stock_ABC": 3, "stock_A_B": 4}
+    names = [t for t, _, _ in written]
+    tagged = store.read_tagged(spark, names, "table_name")
+    assert _scans(tagged) == 1
+    assert {r[0]: r[1] for r in tagged.groupBy("table_name").count().collect()} == {t: n for t, n, _ in written}
+    assert {r["ticker"] for r in tagged.collect()} == set(tickers)
+
+
+def test_bars_without_a_ticker_are_an_error(spark):
+    with pytest.raises(ValueError, match="ticker"):
+        jobs.load_frames({}, _prices(spark, ["ABC", None]), new_catalog_store(spark, "ops"))
+
+
+def test_snapshots_of_many_tables_are_read_in_one_scan(spark, tmp_path):
+    bars = _prices(spark, ["005930", "A+B", "ABC"])
+    back = jobs._snapshots(spark, {"stocks": bars}, bars, str(tmp_path), datetime.datetime(2024, 1, 2, 9, 30))
+    assert _scans(back) + back._jdf.queryExecution().executedPlan().toString().count("Scan json") <= 2
+    assert len(back.inputFiles()) == 4
+    assert {r[0] for r in back.select("table_name").distinct().collect()} == {
+        "stocks", "stock_005930", "stock_A+B", "stock_ABC"}
+
+
+def test_database_refresh_reads_ranges_and_replaces_tables(spark):
+    store = derby_store(local_path(shared_folder(spark, "derby")) + "/db", quote_names=True,
+                        ranges={"trade": ("order_id", 3)})
+    # Made-up orders, one without an id, which falls outside every range.
+    orders = _orders(spark).unionByName(_orders(spark).limit(1).selectExpr(
+        "CAST(NULL AS BIGINT) AS order_id", "customer_id", "stock_id", "trade_type", "quantity", "order_datetime"))
+    store.write(orders, "trade")
+    stocks = spark.createDataFrame([(1, "abc", "ABC"), (2, "", "ab1"), (2, None, None)],
+                                   "stock_id int, company string, ticker string")
+    store.write(stocks, "stocks")
+    store.write(stocks, "stock_splits")
+    jobs.load_frames({}, _prices(spark, ["005930", "ABC"]), store)
+    assert store.read(spark, "trade").rdd.getNumPartitions() == 3
+    mart = new_catalog_store(spark, "mart")
+    mart.write(stocks, "trade")
+    for _ in range(2):
+        got = {r[0]: (r[1], r[2]) for r in jobs.refresh_from_database(spark, store, mart).collect()}
+        assert got == {"trade": (6, "Warning"), "stocks": (3, "Warning"), "stock_splits": (3, None),
+                       "stock_005930": (1, "Warning"), "stock_ABC": (2, "Warning")}
+        assert rows(mart.read(spark, "trade").collect()) == rows(orders.collect())
+    one = jobs.refresh_from_database(spark, store, mart, ["stock_splits"]).collect()
+    assert [tuple(r) for r in one] == [("stock_splits", 3, None)]
+    with pytest.raises(ValueError, match="no_such"):
+        jobs.refresh_from_database(spark, store, mart, ["trade", "no_such"])
+
+
+def test_mart_behind_a_connector(spark):
+    url = f"jdbc:derby:{local_path(shared_folder(spark, 'derby'))}/mart;create=true"
+    mart = ConnectorStore("jdbc", {"url": url, "driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+    store = new_catalog_store(spark, "ops")
+    store.write(_orders(spark), "trade")
+    jobs.load_frames({}, _prices(spark, ["ABC", "XYZ"]), store)
+    got = {r[0]: r[1] for r in jobs.replicate_tables(spark, store, mart).collect()}
+    assert got == {"trade": 5, "stock_ABC": 1, "stock_XYZ": 2}
+    assert mart.read(spark, "trade").count() == 5
+    bars = store.read_tagged(spark, ["stock_ABC", "stock_XYZ"], "table_name")
+    assert mart.write_split(bars, "table_name", {"stock_ABC": "one", "stock_XYZ": "two"}, keep_column=False) == {
+        "stock_ABC": 1, "stock_XYZ": 2}
+    assert mart.read(spark, "two").count() == 2
+
+
+def test_a_large_csv_file_is_read_by_several_tasks(spark):
+    from martkit.sources.files import CSV_OPTIONS, read_order_files
+
+    folder = shared_folder(spark, "large")
+    cells = [F.col("id").cast("string").alias(f"c{i}") for i in range(6)]
+    spark.range(20000).coalesce(1).select(*cells).write.options(**CSV_OPTIONS).csv(folder)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "128k")
+    try:
+        back = read_order_files(spark, folder)
+        assert back.rdd.getNumPartitions() > 2
+        assert back.count() == 20000
+        assert read_order_files(spark, folder, multi_line=True).rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
