@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martkit.functions.dates import run_stamp
+from martkit.operators.gate import with_broken_rules
 from martkit.operators.profile import profile
 from martkit.operators.uploads import drop_header_lines, parse_order_cells
 from martkit.plans.quality import DQ_CHECK_STATUS_SQL
@@ -339,6 +340,27 @@ def stock_list_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stock_list_quality_into(read_table(spark, sf_dir, "stock_list"), new_catalog_store(spark, "mart"))
 
 
+def gate_trades_into(trades: DataFrame, mart, quarantine: str = "trade_quarantine") -> DataFrame:
+    """Let orders that keep every rule into the mart's trade table, the others into ``quarantine``.
+
+    Quarantined orders keep the list of rules they break. The rules are evaluated once, into a
+    staging folder in the shared folder that both tables are written from; its rows are returned.
+    """
+    spark = trades.sparkSession
+    staging = shared_folder(spark, "gate")
+    with_broken_rules(trades).write.parquet(staging)
+    judged = spark.read.parquet(staging)
+    clean = F.size("broken_rules") == 0
+    mart.write(judged.where(clean).drop("broken_rules"), "trade")
+    mart.write(judged.where(~clean), quarantine)
+    return judged
+
+
+def trade_quality_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The source folder's orders split between a new mart and its quarantine table."""
+    return gate_trades_into(read_table(spark, sf_dir, "trades"), new_catalog_store(spark, "mart"))
+
+
 def load_trade_upload_into(spark: SparkSession, uploads: DataFrame, store, mart,
                            prefix: str = REPORT_PREFIX) -> DataFrame:
     """Parse an upload batch, append it to the trade table and publish its report.

@@ -146,3 +146,17 @@ def test_customer_suite_counts_both_unique_ids_in_one_pass(spark, sf_medium):
     # One pass for the ratio rules and one for both uniqueness rules (customer_id, budget_id).
     text = plan_text(quality.verify_customer(spark, sf_medium))
     assert scans(text, "traders") == 2
+
+
+def test_dedup_shuffles_identified_orders_once(spark, sf_small):
+    plan = mart.trade_dedup(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    known = plan[:plan.index("isnotnull(order_id")]
+    assert known.count("Exchange") == 1
+
+
+def test_value_classes_read_only_text_columns(spark, sf_small):
+    from martkit.operators.profile import profile
+
+    trades = spark.read.parquet(f"{sf_small}/trades.parquet")
+    plan = profile(trades, fields=("dataType",))._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<trade_type:string>" in plan

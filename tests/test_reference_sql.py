@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from martkit.operators import gate
 from martkit.plans import jobs, mart, profiles, quality, uploads
 from tests.conftest import duck
 from tests.helpers import ordered, rows
@@ -57,6 +58,7 @@ CASES = {
     "verify_bars": (quality.verify_bars, quality.VERIFY_BARS_SQL, False),
     "verify_listed_bars": (quality.verify_listed_bars, quality.VERIFY_LISTED_BARS_SQL, False),
     "stock_list_quality": (jobs.stock_list_quality, quality.STOCK_LIST_QUALITY_SQL, False),
+    "trade_quality_gate": (jobs.trade_quality_gate, gate.TRADE_QUALITY_GATE_SQL, False),
     "dq_report": (quality.dq_report, quality.DQ_REPORT_SQL, False),
     "dq_check_status": (quality.dq_check_status, quality.DQ_CHECK_STATUS_SQL, False),
     "dq_verify": (quality.dq_verify, quality.DQ_VERIFY_SQL, False),
