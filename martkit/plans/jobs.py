@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martkit.functions.dates import run_stamp
+from martkit.operators import prices
 from martkit.operators.gate import with_broken_rules
+from martkit.operators.merge import accepted, judged_uploads, merged_trades
 from martkit.operators.profile import profile
 from martkit.operators.uploads import drop_header_lines, parse_order_cells
 from martkit.plans.quality import DQ_CHECK_STATUS_SQL
@@ -29,7 +31,7 @@ from martkit.quality import check_status_summary, verify
 from martkit.quality import suites
 from martkit.session import shared_folder
 from martkit.sources.files import read_json_snapshots, write_json_snapshot
-from martkit.tables import BAR_TABLE_PREFIX, ORDER_SCHEMA, bar_table_name, read_table
+from martkit.tables import BAR_TABLE_PREFIX, ORDER_SCHEMA, UPLOAD_SCHEMA, bar_table_name, read_table
 
 REPORT_PREFIX = "verification_"
 PROFILE_SCHEMA = T.StructType([
@@ -384,6 +386,43 @@ def load_trade_upload(spark: SparkSession, sf_dir: str) -> DataFrame:
                                   new_catalog_store(spark, "ops"), new_catalog_store(spark, "mart"))
 
 
+def merge_upload_into(uploads: DataFrame, store, quarantine: str = "upload_quarantine") -> DataFrame:
+    """Merge an upload batch into the store's trade table, which is returned as updated.
+
+    Rows without an order id or with unreadable cells go to ``quarantine`` with their raw cells. The
+    new trade table is written to the shared folder first, since the old one is read until then.
+    """
+    spark = uploads.sparkSession
+    batch, merged = shared_folder(spark, "upload-batch"), shared_folder(spark, "merged-trades")
+    judged_uploads(uploads).write.parquet(batch)
+    judged = spark.read.parquet(batch)
+    merged_trades(store.read(spark, "trade"), judged).write.parquet(merged)
+    store.write(spark.read.parquet(merged), "trade")
+    store.write(judged.where(~accepted()).select(*UPLOAD_SCHEMA.fieldNames(), "unreadable"), quarantine)
+    return store.read(spark, "trade")
+
+
+def merge_trade_upload(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The source folder's orders in a new store, with its uploaded files merged in."""
+    store = new_catalog_store(spark, "ops")
+    store.write(read_table(spark, sf_dir, "trades"), "trade")
+    return merge_upload_into(read_table(spark, sf_dir, "trade_upload"), store)
+
+
+def publish_priced_trades(trades: DataFrame, stocks: DataFrame, bars: DataFrame, mart) -> DataFrame:
+    """Price every order into the mart's ``trade_prices``, and sum the value per day into ``traded_value``."""
+    mart.write(prices.trades_with_prices(trades, stocks, bars), "trade_prices")
+    priced = mart.read(trades.sparkSession, "trade_prices")
+    mart.write(prices.traded_value_by_day(priced), "traded_value")
+    return priced
+
+
+def trades_with_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The source folder's orders priced into a new mart."""
+    return publish_priced_trades(*(read_table(spark, sf_dir, name) for name in ("trades", "stock_list", "price_history")),
+                                 new_catalog_store(spark, "mart"))
+
+
 def read_report(spark: SparkSession, mart, table: str = "trade", prefix: str = REPORT_PREFIX) -> DataFrame:
     """The stored report of ``table``; a table never published is an error."""
     return mart.read(spark, f"{prefix}{table}")
@@ -416,6 +455,25 @@ WHERE NOT COALESCE(jumun_id = 'jumun_id' AND gogaek_id = 'gogaek_id' AND jusik =
                    AND georae_jongryu = 'georae_jongryu' AND jumunryang = 'jumunryang'
                    AND jumun_ilsi = 'jumun_ilsi', false)"""
 
+# A batch row's place is its file's own name, its path and its line.
+MERGE_TRADE_UPLOAD_SQL = f"""
+WITH parsed AS ({LOAD_TRADE_UPLOAD_SQL}),
+accepted AS (
+  SELECT p.*, string_split(p.file_name, '/')[-1] AS own_name
+  FROM parsed p JOIN trade_upload u ON p.file_name = u.file_name AND p.line_no = u.line_no
+  WHERE p.order_id IS NOT NULL
+    AND (p.customer_id IS NOT NULL OR COALESCE(u.gogaek_id, '') = '')
+    AND (p.stock_id IS NOT NULL OR COALESCE(u.jusik, '') = '')
+    AND (p.quantity IS NOT NULL OR COALESCE(u.jumunryang, '') = '')
+    AND (p.order_datetime IS NOT NULL OR COALESCE(u.jumun_ilsi, '') = '')),
+latest AS (
+  SELECT * FROM accepted
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY own_name DESC, file_name DESC, line_no DESC) = 1)
+SELECT order_id, customer_id, stock_id, trade_type, quantity, order_datetime FROM trades t
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.order_id = t.order_id)
+UNION ALL
+SELECT order_id, customer_id, stock_id, trade_type, quantity, order_datetime FROM latest"""
+
 PUBLISH_REPORTS_SQL = f"""
 SELECT 'verification_' || table_name AS report_table, check_status, constraints, failed
 FROM ({DQ_CHECK_STATUS_SQL})"""

@@ -10,7 +10,7 @@ from martkit.functions.dates import date_parts as _date_parts
 from martkit.functions.dates import order_date
 from martkit.functions.decimals import coalesce_cast_decimal as _coalesce_cast_decimal
 from martkit.operators import bars as bar_ops
-from martkit.operators import buys, dedup, filters, integrity, joins, orders
+from martkit.operators import buys, dedup, filters, integrity, joins, orders, prices
 from martkit.plans.operational import OPERATIONAL_SOURCES
 from martkit.tables import read_table
 
@@ -221,6 +221,11 @@ def trade_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dedup.dedup_trades(_t(spark, sf_dir, "trades"))
 
 
+def customer_holdings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each customer holds of each stock, at the stock's last price."""
+    return prices.customer_holdings(*(_t(spark, sf_dir, name) for name in ("trades", "stock_list", "price_history")))
+
+
 def orphan_trades(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Orders the star joins drop, per reason."""
     return integrity.orphan_trades(*_star(spark, sf_dir))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martkit.functions.dates import order_date
 from martkit.functions.value_class import FRACTIONAL, INTEGRAL, STRING
 from martkit.operators.filters import TRADE_SIDES
 from martkit.quality import Check, check_status_summary, constraint_metrics, verify
@@ -130,6 +131,19 @@ def verify_trade(spark: SparkSession, sf_dir: str) -> DataFrame:
     return verify(read_table(spark, sf_dir, "trades"), suites.trade_check())
 
 
+def trade_quality_by_date(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every trade rule's metric per order date, beside its metric on the previous date with orders.
+
+    Each date is judged as if it were the whole table. Orders without a time form a group of their
+    own that precedes and follows nothing.
+    """
+    trades = read_table(spark, sf_dir, "trades").withColumn("trade_date", order_date("order_datetime"))
+    metrics = constraint_metrics(trades, suites.trade_check(), by=["trade_date"])
+    dates = Window.partitionBy("constraint", F.col("trade_date").isNull()).orderBy("trade_date")
+    return metrics.select("trade_date", "constraint", "constraint_status", "metric",
+                          F.lag("metric").over(dates).alias("previous_metric"))
+
+
 def verify_bars_frame(bars: DataFrame) -> DataFrame:
     """The bar suite's report per ticker, from one grouped pass over all bars."""
     return verify(bars, suites.bars_check(), by=["ticker"])
@@ -311,10 +325,11 @@ def _completeness(table, c, hint, by=""):
             f"{' GROUP BY ' + by if by else ''}")
 
 
-def _uniqueness(table, c, hint):
-    return (f"SELECT 'UniquenessConstraint(Uniqueness(List({c}),None,None))' AS \"constraint\", {_q(hint)} AS hint, "
-            f"COALESCE(SUM(CASE WHEN n = 1 THEN 1 ELSE 0 END), 0) AS num, COALESCE(SUM(n), 0) AS den "
-            f"FROM (SELECT {c}, COUNT(*) AS n FROM {table} WHERE {c} IS NOT NULL GROUP BY {c})")
+def _uniqueness(table, c, hint, by=""):
+    return (f"SELECT {by + ', ' if by else ''}'UniquenessConstraint(Uniqueness(List({c}),None,None))' AS \"constraint\", "
+            f"{_q(hint)} AS hint, COUNT({c}) FILTER (WHERE n = 1) AS num, COUNT({c}) AS den "
+            f"FROM (SELECT *, COUNT(*) OVER (PARTITION BY {by + ', ' if by else ''}{c}) AS n FROM {table})"
+            f"{' GROUP BY ' + by if by else ''}")
 
 
 def _typed(table, c, hint, num=None, by=""):
@@ -332,11 +347,12 @@ def _non_negative(table, c, hint, by=""):
             f"{' GROUP BY ' + by if by else ''}")
 
 
-def _contained(table, c, a, b):
+def _contained(table, c, a, b, by=""):
     text = (f"ComplianceConstraint(Compliance({c} contained in {a},{b},`{c}` IS NULL OR `{c}` IN (''{a}'',''{b}''),"
             f"None,List({c}),None))")
-    return (f"SELECT '{text}' AS \"constraint\", NULL AS hint, "
-            f"COUNT(*) FILTER (WHERE {c} IS NULL OR {c} IN ('{a}', '{b}')) AS num, COUNT(*) AS den FROM {table}")
+    return (f"SELECT {by + ', ' if by else ''}'{text}' AS \"constraint\", NULL AS hint, "
+            f"COUNT(*) FILTER (WHERE {c} IS NULL OR {c} IN ('{a}', '{b}')) AS num, COUNT(*) AS den FROM {table}"
+            f"{' GROUP BY ' + by if by else ''}")
 
 
 def _satisfies(table, name, predicate, by=""):
@@ -385,22 +401,34 @@ VERIFY_CUSTOMER_SQL = _report_sql("\nUNION ALL ".join([
     _typed("traders", "budget_id", "budget_id is an integer"),
 ]))
 
-VERIFY_TRADE_SQL = _report_sql("\nUNION ALL ".join([
-    _completeness("trades", "order_id", "No nulls in order_id"),
-    _uniqueness("trades", "order_id", "Unique order_id"),
-    _typed("trades", "order_id", "order_id is an integer"),
-    _completeness("trades", "customer_id", "No nulls in customer_id"),
-    _typed("trades", "customer_id", "customer_id is an integer"),
-    _completeness("trades", "stock_id", "No nulls in stock_id"),
-    _typed("trades", "stock_id", "stock_id is an integer"),
-    _completeness("trades", "trade_type", "No nulls in transaction_type"),
-    _contained("trades", "trade_type", "매수", "매도"),
-    _completeness("trades", "quantity", "No nulls in quantity"),
-    _non_negative("trades", "quantity", "quantity is non-negative"),
-    _typed("trades", "quantity", "quantity is an integer"),
-    _satisfies("trades", "quantity is greater than 0", "quantity > 0"),
-    _typed("trades", "order_datetime", "order_datetime is a string"),
-]))
+def _trade_rules(table, by=""):
+    return "\nUNION ALL ".join([
+        _completeness(table, "order_id", "No nulls in order_id", by=by),
+        _uniqueness(table, "order_id", "Unique order_id", by=by),
+        _typed(table, "order_id", "order_id is an integer", by=by),
+        _completeness(table, "customer_id", "No nulls in customer_id", by=by),
+        _typed(table, "customer_id", "customer_id is an integer", by=by),
+        _completeness(table, "stock_id", "No nulls in stock_id", by=by),
+        _typed(table, "stock_id", "stock_id is an integer", by=by),
+        _completeness(table, "trade_type", "No nulls in transaction_type", by=by),
+        _contained(table, "trade_type", "매수", "매도", by=by),
+        _completeness(table, "quantity", "No nulls in quantity", by=by),
+        _non_negative(table, "quantity", "quantity is non-negative", by=by),
+        _typed(table, "quantity", "quantity is an integer", by=by),
+        _satisfies(table, "quantity is greater than 0", "quantity > 0", by=by),
+        _typed(table, "order_datetime", "order_datetime is a string", by=by),
+    ])
+
+
+VERIFY_TRADE_SQL = _report_sql(_trade_rules("trades"))
+
+TRADE_QUALITY_BY_DATE_SQL = f"""
+WITH dated AS (SELECT *, CAST(order_datetime AS DATE) AS trade_date FROM trades),
+counts AS ({_trade_rules("dated", by="trade_date")}),
+metrics AS (SELECT *, CAST(num AS DOUBLE) / NULLIF(CAST(den AS DOUBLE), 0) AS metric FROM counts)
+SELECT trade_date, "constraint", CASE WHEN den > 0 AND num = den THEN 'Success' ELSE 'Failure' END AS constraint_status,
+       metric, LAG(metric) OVER (PARTITION BY "constraint", trade_date IS NULL ORDER BY trade_date) AS previous_metric
+FROM metrics"""
 
 VERIFY_BARS_SQL = _report_sql("\nUNION ALL ".join(
     [_completeness("price_bars", c, f"{c} is complete", by="ticker")

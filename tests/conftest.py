@@ -9,7 +9,7 @@ import pytest
 
 from martkit.session import build_session
 
-TABLES = ("stock_list", "budgets", "traders", "trades", "price_bars", "trade_upload")
+TABLES = ("stock_list", "budgets", "traders", "trades", "price_bars", "trade_upload", "price_history")
 
 
 def data_root() -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from martkit.operators import gate
+from martkit.operators import gate, prices
 from martkit.plans import jobs, mart, profiles, quality, uploads
 from tests.conftest import duck
 from tests.helpers import ordered, rows
@@ -59,6 +59,10 @@ CASES = {
     "verify_listed_bars": (quality.verify_listed_bars, quality.VERIFY_LISTED_BARS_SQL, False),
     "stock_list_quality": (jobs.stock_list_quality, quality.STOCK_LIST_QUALITY_SQL, False),
     "trade_quality_gate": (jobs.trade_quality_gate, gate.TRADE_QUALITY_GATE_SQL, False),
+    "merge_trade_upload": (jobs.merge_trade_upload, jobs.MERGE_TRADE_UPLOAD_SQL, False),
+    "trades_with_prices": (jobs.trades_with_prices, prices.TRADES_WITH_PRICES_SQL, False),
+    "customer_holdings": (mart.customer_holdings, prices.CUSTOMER_HOLDINGS_SQL, False),
+    "trade_quality_by_date": (quality.trade_quality_by_date, quality.TRADE_QUALITY_BY_DATE_SQL, False),
     "dq_report": (quality.dq_report, quality.DQ_REPORT_SQL, False),
     "dq_check_status": (quality.dq_check_status, quality.DQ_CHECK_STATUS_SQL, False),
     "dq_verify": (quality.dq_verify, quality.DQ_VERIFY_SQL, False),
