@@ -66,7 +66,7 @@ class CatalogStore:
             df = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         return df.alias(alias) if alias else df
 
-    def write(self, df: DataFrame, table: str, mode: str = "overwrite") -> None:
+    def write(self, df: DataFrame, table: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()) -> None:
         """Replace (or append to) ``table``; an overwrite also replaces the schema."""
         self.ensure(df.sparkSession)
         writer = df.write.format(self.format).mode(mode)
@@ -76,6 +76,8 @@ class CatalogStore:
         if spec is not None:
             count, columns = spec
             writer = writer.bucketBy(count, *columns).sortBy(*columns)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.qualified(table))
         self._remember_name(df.sparkSession, table)
 

@@ -26,11 +26,11 @@ RESULT_SCHEMA = T.StructType([
 
 
 def order_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet",
-                 schema: T.StructType = ORDER_SCHEMA, max_files_per_trigger: int | None = None) -> DataFrame:
+                 schema: T.StructType = ORDER_SCHEMA, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Orders from files arriving in ``landing_dir``, with a declared schema."""
     reader = spark.readStream.format(fmt).schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.load(landing_dir)
 
 
@@ -62,9 +62,9 @@ def start_daily_counts(orders: DataFrame, result_path: str, checkpoint_path: str
 
 
 def count_available(spark: SparkSession, landing_dir: str, result_path: str, checkpoint_path: str,
-                    max_files_per_trigger: int | None = None) -> None:
+                    max_bytes_per_trigger: int | None = None) -> None:
     """Consume every order file present now, then stop."""
-    query = start_daily_counts(order_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger),
+    query = start_daily_counts(order_stream(spark, landing_dir, max_bytes_per_trigger=max_bytes_per_trigger),
                                result_path, checkpoint_path)
     query.awaitTermination()
     if query.exception() is not None:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import time
 
 from pyspark.sql import functions as F
 
 from martkit.operators.orders import orders_by_day
-from martkit.session import shared_folder
+from martkit.plans.operational import new_catalog_store
+from martkit.session import local_path, shared_folder
 from martkit.streaming import daily_counts, ingest
+from martkit.tables import ORDER_SCHEMA, UPLOAD_SCHEMA
 from tests.helpers import rows
 
 
@@ -28,22 +31,42 @@ def _run_some_batches(query, batches: int, timeout: float = 60.0):
 
 def test_ingest_survives_stop_and_restart(spark, sf_small):
     uploads = spark.read.parquet(f"{sf_small}/trade_upload.parquet")
-    landing, table, ckpt = (shared_folder(spark, p) for p in ("landing", "trade", "ckpt"))
+    landing, ckpt = (shared_folder(spark, p) for p in ("landing", "ckpt"))
+    store = new_catalog_store(spark, "ops")
+    earlier = spark.read.parquet(f"{sf_small}/trades.parquet")
+    store.write(earlier, "trade")
     names = sorted(r[0] for r in uploads.select("file_name").distinct().collect())
     middle = names[len(names) // 2]
     _land(uploads.where(F.col("file_name") < middle), landing, 50)
-    # A first run stopped after two micro-batches.
-    stream = ingest.upload_stream(spark, landing, max_files_per_trigger=1)
-    query = ingest.start_ingest(stream, table, ckpt, available_now=False, processing_time="0 seconds")
+    # A first run stopped after two micro-batches of one file each.
+    stream = ingest.upload_stream(spark, landing, max_bytes_per_trigger=1)
+    query = ingest.start_ingest(stream, store, ckpt, available_now=False, processing_time="0 seconds")
     _run_some_batches(query, 2)
     # More files arrive; the restarted job resumes from its checkpoint.
     _land(uploads.where(F.col("file_name") >= middle), landing, 50)
-    ingest.ingest_available(spark, landing, table, ckpt, max_files_per_trigger=3)
-    ingest.ingest_available(spark, landing, table, ckpt)
-    got = ingest.read_ingested(spark, table)
+    ingest.ingest_available(spark, landing, store, ckpt, max_bytes_per_trigger=20_000)
+    ingest.ingest_available(spark, landing, store, ckpt)
+    got = ingest.read_ingested(spark, store)
     expected = ingest.parsed_orders(uploads)
     assert got.count() == got.select("file_name", "line_no").distinct().count()
     assert rows(got.collect()) == rows(expected.collect())
+    # The streamed rows stand in the store's own trade table, beside the orders it held before.
+    orders = ORDER_SCHEMA.fieldNames()
+    assert rows(store.read(spark, "trade").select(*orders).collect()) == rows(
+        earlier.select(*orders).union(expected.select(*orders)).collect())
+
+
+def test_a_repeated_batch_replaces_itself(spark):
+    # One made-up upload row; the batch's commit is withheld, as when the job dies just before it.
+    cells = ("1", "2", "3", "매수", "4", "2024-12-02 09:00", "in/trade_1.csv", 2)
+    landing, ckpt = (shared_folder(spark, p) for p in ("landing", "ckpt"))
+    store = new_catalog_store(spark, "ops")
+    spark.createDataFrame([cells], UPLOAD_SCHEMA).write.parquet(landing)
+    ingest.ingest_available(spark, landing, store, ckpt)
+    for name in ("0", ".0.crc"):
+        os.rename(f"{local_path(ckpt)}/commits/{name}", f"{local_path(ckpt)}/withheld{name}")
+    ingest.ingest_available(spark, landing, store, ckpt)
+    assert [tuple(r)[:3] for r in ingest.read_ingested(spark, store).collect()] == [(1, 2, 3)]
 
 
 def test_daily_counts_survive_restart_and_count_late_rows(spark, sf_small):
@@ -54,11 +77,11 @@ def test_daily_counts_survive_restart_and_count_late_rows(spark, sf_small):
     second = trades.where((F.col("order_id") >= cut) | F.col("order_id").isNull())
     _land(first, landing, 500)
     query = daily_counts.start_daily_counts(
-        daily_counts.order_stream(spark, landing, max_files_per_trigger=1), result, ckpt,
+        daily_counts.order_stream(spark, landing, max_bytes_per_trigger=1), result, ckpt,
         available_now=False, processing_time="0 seconds")
     _run_some_batches(query, 2)
     _land(second, landing, 500)
-    daily_counts.count_available(spark, landing, result, ckpt, max_files_per_trigger=2)
+    daily_counts.count_available(spark, landing, result, ckpt, max_bytes_per_trigger=20_000)
     got = daily_counts.read_daily_counts(spark, result).collect()
     assert rows(got) == rows(orders_by_day(trades).collect())
 
@@ -68,11 +91,12 @@ def test_ingest_reads_uploaded_csv_files(spark, sf_small):
     from martkit.tables import UPLOAD_CELL_COLUMNS
 
     uploads = spark.read.parquet(f"{sf_small}/trade_upload.parquet")
-    landing, table, ckpt = (shared_folder(spark, p) for p in ("inbox", "trade", "ckpt"))
+    landing, ckpt = (shared_folder(spark, p) for p in ("inbox", "ckpt"))
+    store = new_catalog_store(spark, "ops")
     uploads.select(*UPLOAD_CELL_COLUMNS).write.options(**CSV_OPTIONS).csv(landing)
-    stream = ingest.upload_stream(spark, landing, fmt="csv", max_files_per_trigger=1)
-    ingest.start_ingest(stream, table, ckpt).awaitTermination()
-    got = ingest.read_ingested(spark, table)
+    stream = ingest.upload_stream(spark, landing, fmt="csv", max_bytes_per_trigger=1)
+    ingest.start_ingest(stream, store, ckpt).awaitTermination()
+    got = ingest.read_ingested(spark, store)
     assert got.where(F.col("file_name").isNull()).count() == 0
     want = ingest.parsed_orders(uploads).drop("file_name", "line_no")
     assert rows(got.drop("file_name", "line_no").collect()) == rows(want.collect())
