@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -254,6 +255,24 @@ def test_mixture_meets_its_targets(spark, docs, empty):
     assert mixing.sampling_plan(empty).count() == 0
 
 
+def contradictory_cells() -> pd.DataFrame:
+    """German comes almost only from one source; the other one also has many small languages."""
+    rows = [("news", "de", 30e6), ("web", "de", 0.3e6), ("web", "en", 60e6)] + [("web", f"l{i}", 0.3e6) for i in range(30)]
+    return pd.DataFrame([(s, l, t, n / 8) for s, l, n in rows for t in range(8)], columns=["source", "lang", "topic", "tokens"])
+
+
+def test_contradictory_targets_wipe_out_no_cell():
+    cells = contradictory_cells()
+    weights = mixing.rake(cells, mixing.MixtureSettings())
+    assert weights.min() > 0.1 and weights.max() < 10
+    # A stated target holds where an evened-out one contradicts it, and only a target of 0 empties a cell.
+    stated = mixing.MixtureSettings(targets={"source": {"news": 0.5, "web": 0.5}})
+    weighted = mixing.rake(cells, stated) * cells.tokens
+    assert abs(weighted[cells.source == "news"].sum() / weighted.sum() - 0.5) < 1e-3 and weighted.min() > 0
+    none = mixing.rake(cells, mixing.MixtureSettings(targets={"lang": {"en": 0.0}}))
+    assert ((none == 0) == (cells.lang == "en")).all()
+
+
 def test_shard_table_is_even_and_stable(docs, empty):
     names = [f"s{i}" for i in range(10)]
     table = sharding.fill_table(names, 1009)
