@@ -273,6 +273,21 @@ def test_contradictory_targets_wipe_out_no_cell():
     assert ((none == 0) == (cells.lang == "en")).all()
 
 
+def test_a_rare_cell_does_not_scale_down_the_others(spark):
+    sources = [("s0", 1e9)] + [(f"s{i}", 1e8) for i in range(1, 20)]
+    kept = []
+    for extra in ([], [("tiny", 300.0)]):
+        cells = pd.DataFrame([(s, "en", 0, n) for s, n in sources + extra], columns=["source", "lang", "topic", "tokens"])
+        weights, tokens = mixing.rake(cells, mixing.MixtureSettings()), cells.tokens.to_numpy()
+        chances = np.minimum(weights / mixing.scale(weights, tokens, 0.01), 1)
+        kept.append((chances * tokens).sum() / tokens.sum())
+    assert kept[0] > 0.7 and abs(kept[0] - kept[1]) < 1e-3 and chances[-1] == 1
+    rows = [(i, "some plain words", "en", "rare" if i == 0 else "ab"[i % 2], 0, "", "") for i in range(2001)]
+    plan = {r.source: r for r in mixing.cell_plan(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert plan["rare"].probability == 1 and plan["rare"].shortfall > 0.5
+    assert plan["a"].probability > 0.95 and plan["a"].tokens == 3000
+
+
 def test_shard_table_is_even_and_stable(docs, empty):
     names = [f"s{i}" for i in range(10)]
     table = sharding.fill_table(names, 1009)
