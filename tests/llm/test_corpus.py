@@ -288,6 +288,16 @@ def test_a_rare_cell_does_not_scale_down_the_others(spark):
     assert plan["a"].probability > 0.95 and plan["a"].tokens == 3000
 
 
+@pytest.mark.parametrize("targets", [{}, {"source": {"a": 0.5, None: 0.1}}])
+def test_many_cells_are_mixed_like_few(spark, targets):
+    rng = random.Random(8)
+    rows = [(i, prose(rng, 20), rng.choice(["en", "en", None]), rng.choice(["a", "a", "b", None]), 0, "", "") for i in range(300)]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    few, many = (mixing.sampling_plan(frame, mixing.MixtureSettings(targets=targets, max_cells=n, tolerance=1e-3)).toPandas()
+                 .sort_values("doc_id") for n in (1000, 5))
+    assert len(many) == 300 and np.allclose(few.probability, many.probability, atol=2e-3)
+
+
 def test_shard_table_is_even_and_stable(docs, empty):
     names = [f"s{i}" for i in range(10)]
     table = sharding.fill_table(names, 1009)
