@@ -24,6 +24,21 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(gone, docs["doc_id"] == gone["__gone"], "left_anti")
 
 
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
+    """One row of each id, the one with the smallest text, and one of each text among rows without an id.
+
+    Only rows whose key occurs again are shuffled, and each task first reduces its own to one per key.
+    """
+    text = F.col("text").cast("string")
+    key = F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.coalesce(F.sha2(text, 256), F.lit(""))).alias("copy"))
+    again = staged(docs.groupBy(key.alias("__again")).count().where("count > 1").select("__again"), "repeated-ids")
+    keyed = docs.withColumn("__key", key)
+    same = F.col("__key") == F.col("__again")
+    first = (keyed.join(again, same, "left_semi").groupBy("__key")
+             .agg(F.min_by(F.struct(*(F.col(f"`{c}`") for c in docs.columns)), F.struct(text)).alias("__row")))
+    return keyed.join(again, same, "left_anti").drop("__key").union(first.select("__row.*"))
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the classifier, trained on these same documents, does not reject."""
     model = quality_classifier.train(docs)
@@ -34,7 +49,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, and one row per id."""
     groups = near_duplicates.near_duplicates(docs)
-    return _without(docs, groups.where("NOT kept"))
+    return _without(_one_row_per_id(docs), groups.where("NOT kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -309,6 +309,19 @@ def test_shard_table_is_even_and_stable(docs, empty):
     assert sharding.with_shard(empty).count() == 0
 
 
+def test_near_duplicate_stage_keeps_one_row_per_id(spark):
+    rng = random.Random(9)
+    one, two, three, four = (prose(rng, 60) for _ in range(4))
+    rows = [(1, one)] * 3 + [(2, two), (3, two), (3, two), (4, None), (4, None), (5, four), (5, prose(rng, 60))]
+    rows += [(None, three)] * 40 + [(None, None)] * 2 + [(None, "")] * 2
+    frame = spark.createDataFrame([(i, t, "en", "a", 0, "x", "y") for i, t in rows], SCHEMA).repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, frame, "")
+    assert kept.columns == frame.columns
+    found = kept.collect()
+    assert sorted(r.doc_id for r in found if r.doc_id is not None) == [1, 2, 4, 5]
+    assert sorted(str(r.text) for r in found if r.doc_id is None) == sorted([three, "None", ""])
+
+
 def test_pipeline_stages_accept_odd_and_empty_tables(spark, docs, empty, tmp_path):
     spark.createDataFrame([(1, "a b c d e f g h")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
