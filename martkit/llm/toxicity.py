@@ -1,10 +1,10 @@
-"""Toxicity scores from the nearest labelled documents by TF-IDF cosine.
+"""Toxicity scores from the nearest labelled documents by cosine of weighted words.
 
-A bounded, balanced sample of labelled documents is indexed by term. Each posting list is cut into
-blocks of documents with the largest weight of each block, so a block is only opened for a text when
-its upper bound beats the text's current k-th neighbour. The result equals a comparison with every indexed
-document. Neighbours vote with their similarity; votes are calibrated on the indexed documents
-themselves, each with its own entry left out.
+A bounded, balanced sample of labelled documents is indexed with all its words. A word counts by how rare
+it is in the whole corpus and how far it leans to one label, so the subject of a text does not drown a
+few insults. Every text is compared with every indexed document: over common words by a
+matrix product, over rare ones by their posting lists. Neighbours vote with their similarity; votes are
+calibrated on the indexed documents themselves, each with its own entry left out.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,21 +23,17 @@ from martkit.llm import textbytes
 
 @dataclass(frozen=True)
 class NeighbourSettings:
-    """``per_class`` bounds the indexed documents of each label, ``terms`` the vocabulary.
+    """``per_class`` bounds the indexed documents of each label, ``common`` the terms kept as full rows of a matrix.
 
-    A term is telling if it is significantly more frequent under one label (``min_chi_square``) and that
-    label has at least ``min_lean`` of its rate. All other words count as one common term, so a long
-    text with one telling word stays near the texts without any.
+    ``neutral`` is the weight of a term that is as frequent under either label; one that is e times as
+    frequent under one of them has 1 more.
     """
 
     per_class: int = 3000
-    terms: int = 4096
-    min_documents: int = 3
-    min_chi_square: float = 15.0
-    min_lean: float = 0.8
+    common: int = 2048
+    neutral: float = 0.05
     stem_bytes: int = 5
     neighbours: int = 16
-    block: int = 64
     threshold: float = 0.7
 
 
@@ -58,18 +54,23 @@ def _expand(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - before, lengths)
 
 
-class BlockMaxIndex:
-    """Cosine search over sparse vectors of at most a few thousand documents."""
+class CosineIndex:
+    """Exact cosine search over sparse vectors of at most a few thousand documents."""
 
-    def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_rows: int, n_terms: int, block: int):
-        self.block, self.n_blocks, self.n_rows = block, max(1, -(-n_rows // block)), n_rows
+    #: Texts compared at once. Smaller batches are filled up, so that equal texts get equal sums.
+    BATCH = 256
+
+    def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_rows: int, n_terms: int, common: int):
+        self.n_rows = n_rows
         order = np.lexsort((rows, terms))
         self.rows, self.weights = rows[order], weights[order]
-        cell = terms[order] * self.n_blocks + self.rows // block
-        self.bounds = np.searchsorted(cell, np.arange(n_terms * self.n_blocks + 1))
-        self.highest = np.zeros(n_terms * self.n_blocks)
-        np.maximum.at(self.highest, cell, self.weights)
-        self.highest = self.highest.reshape(n_terms, self.n_blocks)
+        self.bounds = np.searchsorted(terms[order], np.arange(n_terms + 1))
+        often = np.argsort(-np.diff(self.bounds), kind="stable")[:common]
+        self.column = np.full(n_terms, -1)
+        self.column[often] = np.arange(len(often))
+        self.common = np.zeros((len(often), n_rows), np.float32)
+        dense = self.column[terms] >= 0
+        self.common[self.column[terms[dense]], rows[dense]] = weights[dense]
 
     def nearest(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n: int, k: int,
                 leave_out: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -78,33 +79,30 @@ class BlockMaxIndex:
         Missing neighbours have similarity 0. ``leave_out`` names one document per row to ignore.
         """
         similar, found = np.zeros((n, k)), np.full((n, k), -1)
-        if not len(rows):
+        if not len(rows) or not self.n_rows:
             return similar, found
-        firsts = np.searchsorted(rows, np.arange(n + 1))
-        limit = np.zeros((n, self.n_blocks))
-        some = np.flatnonzero(np.diff(firsts))
-        limit[some] = np.add.reduceat(self.highest[terms] * weights[:, None], firsts[some])
-        turn = np.argsort(-limit, axis=1, kind="stable")
-        for step in range(self.n_blocks):
-            block = turn[:, step]
-            live = np.flatnonzero(limit[np.arange(n), block] > similar[:, -1] + 1e-12)
-            if not len(live):
-                break
-            counts = firsts[live + 1] - firsts[live]
-            entry, pair = _expand(firsts[live], counts), np.repeat(np.arange(len(live)), counts)
-            cell = terms[entry] * self.n_blocks + block[live][pair]
-            lengths = self.bounds[cell + 1] - self.bounds[cell]
-            posting = _expand(self.bounds[cell], lengths)
-            at = np.repeat(pair, lengths) * self.block + self.rows[posting] % self.block
-            scores = np.bincount(at, np.repeat(weights[entry], lengths) * self.weights[posting],
-                                 len(live) * self.block).reshape(len(live), self.block)
-            ids = block[live][:, None] * self.block + np.arange(self.block)
+        top = min(k, self.n_rows)
+        for start in range(0, n, self.BATCH):
+            stop = min(n, start + self.BATCH)
+            own = slice(*np.searchsorted(rows, (start, stop)))
+            row, term, weight = rows[own] - start, terms[own], weights[own]
+            dense = self.column[term] >= 0
+            texts = np.zeros((self.BATCH, len(self.common)), np.float32)
+            texts[row[dense], self.column[term[dense]]] = weight[dense]
+            scores = (texts @ self.common)[:stop - start]
+            row, term, weight = row[~dense], term[~dense], weight[~dense]
+            lengths = self.bounds[term + 1] - self.bounds[term]
+            posting = _expand(self.bounds[term], lengths)
+            scores = scores + np.bincount(np.repeat(row * self.n_rows, lengths) + self.rows[posting],
+                                          np.repeat(weight, lengths) * self.weights[posting],
+                                          scores.size).reshape(scores.shape)
             if leave_out is not None:
-                scores[ids == leave_out[live][:, None]] = 0
-            both = np.concatenate((similar[live], scores), axis=1)
-            names = np.concatenate((found[live], np.where(scores > 0, ids, -1)), axis=1)
-            best = np.argsort(-both, axis=1, kind="stable")[:, :k]
-            similar[live], found[live] = np.take_along_axis(both, best, 1), np.take_along_axis(names, best, 1)
+                scores[np.arange(stop - start), leave_out[start:stop]] = 0
+            best = np.sort(np.argpartition(-scores, top - 1, axis=1)[:, :top], axis=1)
+            near = np.take_along_axis(scores, best, 1)
+            turn = np.argsort(-near, axis=1, kind="stable")
+            near, best = np.take_along_axis(near, turn, 1), np.take_along_axis(best, turn, 1)
+            similar[start:stop, :top], found[start:stop, :top] = near, np.where(near > 0, best, -1)
         return similar, found
 
 
@@ -126,44 +124,28 @@ def isotonic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarr
 class NeighbourModel:
     """The index, its labels and the calibration; small enough to send to every task."""
 
-    def __init__(self, sample: pd.DataFrame, vocabulary: pd.DataFrame, share: float, settings: NeighbourSettings):
-        """``sample`` has doc_id, toxic, the telling ``terms`` of each document and its number of ``others``."""
-        self.settings = settings
-        vocabulary = vocabulary.sort_values("term")
-        self.terms = vocabulary["term"].to_numpy(dtype=np.int64)
-        self.idf = np.log((1 + len(sample)) / (1 + vocabulary["documents"].to_numpy(dtype=float))) + 1
-        self.idf = np.append(self.idf, 1.0)  # the common term, which every text has
-        self.ids, self.toxic = sample["doc_id"].to_numpy(), sample["toxic"].to_numpy(dtype=float)
-        lists = [np.asarray(t, dtype=np.int64) for t in sample["terms"]]
-        flat = np.concatenate([*lists, np.zeros(0, np.int64)])
-        rows = np.repeat(np.arange(len(sample)), np.array([len(t) for t in lists], dtype=np.int64))
-        vectors = self._vectors(flat, rows, sample["others"].to_numpy(dtype=np.int64))
-        self.index = BlockMaxIndex(*vectors, len(sample), len(self.idf), settings.block)
+    def __init__(self, sample: Sample, documents: np.ndarray, n_documents: int, share: float, settings: NeighbourSettings):
+        """``documents`` counts the corpus documents with each term of the sample, ``n_documents`` all of them."""
+        self.settings, self.terms, self.ids, self.toxic = settings, sample.vocabulary, sample.ids, sample.toxic
+        kinds = self.toxic[sample.rows]
+        # Documents of each label with the term, as if half the sample had that label; one more of each tames rare terms.
+        bad, good = (1 + np.bincount(sample.terms, kind, len(self.terms)) / max(n.sum(), 1) * len(self.ids) / 2
+                     for kind, n in ((kinds, self.toxic), (1 - kinds, 1 - self.toxic)))
+        self.value = (np.log((1 + n_documents) / (1 + documents)) + 1) * (settings.neutral + np.abs(np.log(bad / good)))
+        vectors = self._weighted(sample.rows, sample.terms, sample.times)
+        self.index = CosineIndex(*vectors, len(self.ids), len(self.terms), settings.common)
         # The sample is balanced; a neighbour stands for as many labelled documents as its class has each.
-        bad = max(self.toxic.mean(), 1e-9) if len(sample) else 0.5
+        bad = max(self.toxic.mean(), 1e-9) if len(self.ids) else 0.5
         self.stands_for = np.where(self.toxic == 1, share / bad, (1 - share) / max(1 - bad, 1e-9))
         self.share = share
-        votes, _ = self._votes(*vectors, len(sample), np.arange(len(sample)))
-        self.knots = isotonic(votes, self.toxic, self.stands_for + 1e-9) if len(sample) else (np.zeros(1), np.full(1, share))
-
-    def _vectors(self, hashes: np.ndarray, rows: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Unit TF-IDF vectors as sorted rows, term numbers and weights.
+        votes, _ = self._votes(*vectors, len(self.ids), np.arange(len(self.ids)))
+        self.knots = isotonic(votes, self.toxic, self.stands_for + 1e-9) if len(self.ids) else (np.zeros(1), np.full(1, share))
 
-        ``others`` counts words outside ``hashes`` per row; unknown hashes are added to them.
-        """
-        width = len(self.idf)
-        at = np.searchsorted(self.terms, hashes)
-        known = np.append(self.terms, 0)[at] == hashes
-        known &= at < len(self.terms)
-        others = others + np.bincount(rows[~known], minlength=len(others))
-        cells, times = np.unique(rows[known] * width + at[known], return_counts=True)
-        filled = np.flatnonzero(others)
-        cells, times = np.concatenate((cells, filled * width + width - 1)), np.concatenate((times, others[filled]))
-        order = np.argsort(cells)
-        row, term = cells[order] // width, cells[order] % width
-        weight = (1 + np.log(times[order])) * self.idf[term]
-        norm = np.sqrt(np.bincount(row, weight**2, minlength=1))
-        return row, term, weight / norm[row]
+    def _weighted(self, rows: np.ndarray, terms: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Unit vectors of TF-IDF times lean, as sorted rows, term numbers and weights."""
+        weight = (1 + np.log(times)) * self.value[terms]
+        norm = np.sqrt(np.bincount(rows, weight**2, minlength=1))
+        return rows, terms, weight / norm[rows]
 
     def _votes(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n: int,
                leave_out: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -176,26 +158,74 @@ class NeighbourModel:
 
     def score(self, texts: textbytes.Texts) -> tuple[np.ndarray, np.ndarray]:
         """Calibrated score of each text, and the indexed documents that voted (-1 for none)."""
-        hashes, rows = text_terms(texts, self.settings.stem_bytes)
-        vectors = self._vectors(hashes.view(np.int64), rows, np.zeros(len(texts), np.int64))
+        # Words outside the index would shorten all similarities of a text alike, which no vote depends on.
+        vectors = self._weighted(*known_terms(texts, self.terms, self.settings.stem_bytes))
         votes, found = self._votes(*vectors, len(texts))
         return np.clip(np.interp(votes, *self.knots), 0, 1), found
 
 
+def known_terms(texts: textbytes.Texts, vocabulary: np.ndarray, stem_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, number in the sorted ``vocabulary`` and count of each distinct term of each text."""
+    hashes, rows = text_terms(texts, stem_bytes)
+    if not len(vocabulary):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
+    known = vocabulary[at] == hashes
+    cells, times = np.unique(rows[known] * len(vocabulary) + at[known], return_counts=True)
+    return cells // len(vocabulary), cells % len(vocabulary), times
+
+
+class Sample:
+    """The indexed documents with the counts of all their terms."""
+
+    def __init__(self, table: pa.Table):
+        """``table`` has doc_id, toxic, and the distinct ``terms`` of each document with their ``times``."""
+        table = table.sort_by("doc_id").combine_chunks()
+        self.ids, self.toxic = table["doc_id"].to_numpy(), table["toxic"].to_numpy().astype(float)
+        lengths = pc.list_value_length(table["terms"]).to_numpy()
+        self.rows = np.repeat(np.arange(len(self.ids)), lengths)
+        hashes = pc.list_flatten(table["terms"]).to_numpy().view(np.uint64)
+        self.times = pc.list_flatten(table["times"]).to_numpy()
+        self.vocabulary, self.terms = np.unique(hashes, return_inverse=True)
+
+
 def _sample_terms(stem_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in textbytes.slices(batch.column(2)):
-                hashes, rows = text_terms(texts, stem_bytes)
-                order = np.argsort(rows, kind="stable")
-                cuts = np.searchsorted(rows[order], np.arange(len(texts) + 1)).astype(np.int32)
+                vocabulary = np.unique(text_terms(texts, stem_bytes)[0])
+                rows, at, times = known_terms(texts, vocabulary, stem_bytes)
+                cuts = pa.array(np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32))
                 own = batch.slice(texts.first_row, len(texts))
                 yield pa.RecordBatch.from_arrays(
-                    [own.column(0), own.column(1), pa.ListArray.from_arrays(pa.array(cuts), pa.array(hashes[order].view(np.int64)))],
-                    names=["doc_id", "toxic", "terms"])
+                    [own.column(0), own.column(1), pa.ListArray.from_arrays(cuts, pa.array(vocabulary[at].view(np.int64))),
+                     pa.ListArray.from_arrays(cuts, pa.array(times.astype(np.int64)))],
+                    names=["doc_id", "toxic", "terms", "times"])
     return run
 
 
+def _document_counts(docs: DataFrame, vocabulary: np.ndarray, stem_bytes: int) -> tuple[np.ndarray, int]:
+    """Number of ``docs`` with each term of ``vocabulary``, and of all."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last count is that of all documents.
+        counts = np.zeros(len(shared.value) + 1, np.int64)
+        for batch in batches:
+            counts[-1] += batch.num_rows
+            for texts in textbytes.slices(batch.column(0)):
+                _, terms, _ = known_terms(texts, shared.value, stem_bytes)
+                counts += np.bincount(terms, minlength=len(counts))
+        some = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], names=["term", "documents"])
+
+    found = (docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "term long, documents long")
+             .groupBy("term").agg(F.sum("documents").alias("documents")).toArrow())
+    counts = np.zeros(len(vocabulary) + 1)
+    counts[found["term"].to_numpy()] = found["documents"].to_numpy()
+    return counts[:-1], int(counts[-1])
+
+
 def train(docs: DataFrame, labels: DataFrame, settings: NeighbourSettings = NeighbourSettings()) -> NeighbourModel:
     """Index a balanced sample of the labelled documents: at most ``per_class`` of each label, by a hash of the id.
 
@@ -209,33 +239,10 @@ def train(docs: DataFrame, labels: DataFrame, settings: NeighbourSettings = Neig
               for kind in (0, 1)]
     chosen = F.broadcast(picked[0].union(picked[1]))
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id")
-    terms = texts.select("doc_id", "toxic", "text").mapInArrow(
-        _sample_terms(settings.stem_bytes), "doc_id long, toxic int, terms array<long>")
-    sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
-    bad, good = sizes.get(1, 0), sizes.get(0, 0)
-    counted = (terms.select("toxic", F.explode(F.array_distinct("terms")).alias("term")).groupBy("term")
-               .agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("documents"))
-               .where(F.col("documents") >= settings.min_documents))
-    # Chi-square of the 2 x 2 table of term and label.
-    n, with_term = float(bad + good), F.col("documents")
-    gap = n * F.col("bad") - with_term * float(bad)
-    spread = F.greatest(with_term * (n - with_term) * float(bad) * float(good), F.lit(1.0))
-    # Share of the toxic rate in both rates, whatever the sizes of the two classes.
-    bad_rate, good_rate = F.col("bad") / max(bad, 1), (with_term - F.col("bad")) / max(good, 1)
-    lean = bad_rate / (bad_rate + good_rate)
-    vocabulary = (counted.withColumn("chi", n * gap * gap / spread)
-                  .where((F.col("chi") >= settings.min_chi_square)
-                         & (F.greatest(lean, 1 - lean) >= settings.min_lean)).orderBy(F.desc("chi"), "term")
-                  .limit(settings.terms).select("term", "documents").toPandas())
-    telling = F.broadcast(docs.sparkSession.createDataFrame(vocabulary[["term"]], "term long"))
-    told = terms.select("doc_id", F.explode("terms").alias("term")).join(telling, "term").groupBy("doc_id").agg(
-        F.collect_list("term").alias("terms"))
-    sizes = terms.select("doc_id", "toxic", F.size("terms").alias("size"))
-    sample = (sizes.join(told, "doc_id", "left").withColumn("terms", F.coalesce("terms", F.array().cast("array<long>")))
-              .select("doc_id", "toxic", "terms", (F.col("size") - F.size("terms")).alias("others")).toPandas())
-    # Documents with the same leading term lie in the same blocks, which keeps the bounds tight.
-    sample = sample.assign(first=[min(t) if len(t) else 0 for t in sample["terms"]]).sort_values(["first", "doc_id"])
-    return NeighbourModel(sample, vocabulary, float(share or 0.0), settings)
+    sample = Sample(texts.select("doc_id", "toxic", "text").mapInArrow(
+        _sample_terms(settings.stem_bytes), "doc_id long, toxic int, terms array<long>, times array<long>").toArrow())
+    counts = _document_counts(docs, sample.vocabulary, settings.stem_bytes)
+    return NeighbourModel(sample, *counts, float(share or 0.0), settings)
 
 
 def score_texts(docs: DataFrame, model: NeighbourModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

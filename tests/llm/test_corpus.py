@@ -216,12 +216,12 @@ def test_classifier_learns_without_labels(spark, empty):
     assert quality_classifier.classify(empty).count() == 0
 
 
-def test_block_max_search_equals_full_comparison():
+def test_cosine_search_equals_full_comparison():
     rng = np.random.default_rng(2)
     dense = rng.random((300, 40)) * (rng.random((300, 40)) < 0.1)
     dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-12)
     rows, terms = np.nonzero(dense)
-    index = toxicity.BlockMaxIndex(rows, terms, dense[rows, terms], 300, 40, block=16)
+    index = toxicity.CosineIndex(rows, terms, dense[rows, terms], 300, 40, common=16)
     similar, _ = index.nearest(rows, terms, dense[rows, terms], 300, 7)
     assert np.allclose(similar, -np.sort(-(dense @ dense.T), axis=1)[:, :7])
 
@@ -243,6 +243,22 @@ def test_toxicity_on_unseen_texts(spark, empty):
     assert toxicity.score_texts(empty, toxicity.train(empty, labels)).count() == 0
 
 
+def test_toxicity_of_rare_insults(spark):
+    """Each made-up insult is in about 8 of 400 labelled texts, too few to be significant on its own."""
+    rng = random.Random(10)
+    insults = ["".join(rng.choices("bcdfgrstz", k=3)) + "wit" + "".join(rng.choices("aeiou", k=3)) for _ in range(100)]
+    rows = []
+    for i in range(500):
+        words = prose(rng, 60).split()
+        if i % 2:
+            words[5:5] = rng.sample(insults, 4)
+        rows.append((i, " ".join(words), "en", "a", 0, "", ""))
+    frame = spark.createDataFrame(rows, SCHEMA)
+    model = toxicity.train(frame, spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int"))
+    found = {r.doc_id: r.predicted for r in toxicity.score_texts(frame, model).collect()}
+    assert np.mean([found[i] == i % 2 for i in range(400, 500)]) > 0.95
+
+
 def test_mixture_meets_its_targets(spark, docs, empty):
     rng = random.Random(6)
     rows = [(i, prose(rng, 30), rng.choice(["en", "en", "en", None]), rng.choice("aaab"), 0, "", "") for i in range(3000)]
