@@ -71,7 +71,11 @@ def _trees(placed: DataFrame, width: int, settings: SearchSettings) -> DataFrame
 
 
 def _searched(queries: DataFrame, candidates: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
-    """``(cell, query_id, id, score)`` of the best candidates, for the trees of the cells in ``pairs``."""
+    """``(cell, query_id, id, score)`` of the best candidates, for the trees of the cells in ``pairs``.
+
+    ``pairs`` has a row for each cell of queries and cell of candidates to visit, at most the square of the number of cells,
+    with the number of ``blocks`` of the latter and the ``least`` score that can still matter.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for cell, least, asking, asked in zip(*batch.columns, strict=True):
@@ -82,9 +86,8 @@ def _searched(queries: DataFrame, candidates: DataFrame, pairs: DataFrame, k: in
                     names=["cell", "query_id", "id", "score"])
 
     # Trees meet by block, not by cell, so a cell with many rows is searched by many tasks.
-    asked = candidates.select(F.col("cell").alias("to_cell"), "block")
     visits = (queries.select(F.col("cell").alias("from_cell"), F.col("tree").alias("asking"))
-              .join(F.broadcast(pairs.join(asked, "to_cell")), "from_cell"))
+              .join(F.broadcast(pairs), "from_cell").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     trees = candidates.select(F.col("cell").alias("to_cell"), "block", F.col("tree").alias("asked"))
     return (visits.join(trees, ["to_cell", "block"]).select("from_cell", "least", "asking", "asked")
             .mapInArrow(run, "cell long, query_id long, id long, score long"))
@@ -125,20 +128,23 @@ def top_k(vectors: DataFrame, settings: SearchSettings = SearchSettings()) -> Da
     candidates = staged(_trees(placed, width, settings), "candidate-trees")
     queries = staged(_trees(asking, width, settings), "query-trees")
 
-    schema = "from_cell long, to_cell long, least double"
-    own = spark.createDataFrame([(c, c, float("-inf")) for c in range(len(pivots))], schema)
-    near = staged(_ranked(_searched(queries, candidates, own, k), k), "own-cell-matches")
-    # The worst k-th score of each cell's queries; none while one of them lacks k candidates.
-    full = near.where(F.col("rank") == k).groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("kth")).collect()
     asked, query_radius = _extent(asking, len(pivots))
     held, radius = _extent(placed, len(pivots))
     least = np.full(len(pivots), -np.inf)
+
+    def pairs(visit: np.ndarray) -> DataFrame:
+        visit &= (asked > 0)[:, None] & (held > 0)
+        return spark.createDataFrame([(int(a), int(b), -(-int(held[b]) // settings.block), float(least[a])) for a, b in np.argwhere(visit)],
+                                     "from_cell long, to_cell long, blocks long, least double")
+
+    own = pairs(np.eye(len(pivots), dtype=bool))
+    near = staged(_ranked(_searched(queries, candidates, own, k), k), "own-cell-matches")
+    # The worst k-th score of each cell's queries; none while one of them lacks k candidates.
+    full = near.where(F.col("rank") == k).groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("kth")).collect()
     for r in full:
         if r.n == asked[r.cell]:
             least[r.cell] = r.kth
-    visit = (highest(pivots, query_radius, pivots, radius) >= least[:, None]) & (asked > 0)[:, None] & (held > 0)
-    np.fill_diagonal(visit, False)
-    far = spark.createDataFrame([(int(a), int(b), float(least[a])) for a, b in np.argwhere(visit)], schema)
+    far = pairs((highest(pivots, query_radius, pivots, radius) >= least[:, None]) & ~np.eye(len(pivots), dtype=bool))
     found = near.drop("rank").union(_searched(queries, candidates, far, k))
     return _ranked(found, k).select("query_id", "rank", "id", "score")
 
