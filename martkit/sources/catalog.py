@@ -1,13 +1,18 @@
 """Tables in a Spark catalog database: the mart, or an operational store kept as Parquet.
 
-Tables are addressed by qualified name ``database.table``; names compare
-case-insensitively, as the catalog does. Overwriting a table replaces its
-rows and its schema.
+Tables are addressed by qualified name ``database.table``; names compare case-insensitively, as the catalog does.
+
+A table's name is a view of one of its versions. Overwriting a table writes a new version beside the
+old one and then points the view to it in one catalog step. Readers see the old or the new table at any
+moment, a failed write leaves the old one, and a DataFrame opened before a write can still be read after it:
+the version before the current one is only dropped by the next write.
 """
 
 from __future__ import annotations
 
-import json
+import time
+import uuid
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
@@ -17,13 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NAME_PROPERTY = "martkit.table_name"
-# Tables written together by write_split: their common folder, and each one's part of it.
-FOLDER_PROPERTY = "martkit.split_folder"
-PART_PROPERTY = "martkit.split_part"
+# The version a table shows, the one before it, and for tables written together the table's part of it.
+VERSION_PROPERTY = "martkit.version"
+BEFORE_PROPERTY = "martkit.version_before"
+PART_PROPERTY = "martkit.part"
 PART_COLUMN = "_part"
-
-# Characters Spark escapes as %XX in partition folder names.
-_PATH_ESCAPES = set('"#%\'*/:=?\\{[]^\x7f') | {chr(c) for c in range(1, 32)}
+VERSION_MARK = "__version_"
+# Catalog steps taken at once.
+CATALOG_THREADS = 8
 
 
 def rebalanced(df: DataFrame, key: str) -> DataFrame:
@@ -31,9 +37,9 @@ def rebalanced(df: DataFrame, key: str) -> DataFrame:
     return df.hint("rebalance", F.col(key))
 
 
-def escape_path_name(value: str) -> str:
-    """A partition value as it appears in a folder name."""
-    return "".join(f"%{ord(ch):02X}" if ch in _PATH_ESCAPES else ch for ch in value)
+def _text(value: str) -> str:
+    """``value`` as an SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 @dataclass(frozen=True)
@@ -67,110 +73,126 @@ class CatalogStore:
         return df.alias(alias) if alias else df
 
     def write(self, df: DataFrame, table: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()) -> None:
-        """Replace (or append to) ``table``; an overwrite also replaces the schema."""
-        self.ensure(df.sparkSession)
-        writer = df.write.format(self.format).mode(mode)
-        for k, v in self.write_options.items():
-            writer = writer.option(k, v)
+        """Replace ``table``, its schema included, or append to it.
+
+        Appended rows are matched by column name; columns that only the table has become NULL.
+        """
+        spark = df.sparkSession
+        self.ensure(spark)
+        if mode == "append" and self.exists(spark, table):
+            spark.sql(f"INSERT INTO {self.stored_as(spark, table)} BY NAME SELECT * FROM {{rows}}", rows=df)
+            return
+        version = self._new_version(table)
+        writer = df.write.format(self.format).options(**self.write_options)
         spec = self.buckets.get(table) or self.buckets.get(table.lower())
         if spec is not None:
             count, columns = spec
             writer = writer.bucketBy(count, *columns).sortBy(*columns)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.qualified(table))
-        self._remember_name(df.sparkSession, table)
-
-    def _remember_name(self, spark: SparkSession, table: str) -> None:
-        # The catalog lower-cases names; keep the spelling the table was written with.
-        spelled = table.replace("'", "\\'")
-        spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ('{NAME_PROPERTY}' = '{spelled}')")
+        writer.saveAsTable(self.qualified(version))
+        self._release(spark, [self._show(spark, table, version, df.columns)])
+
+    @staticmethod
+    def _new_version(table: str) -> str:
+        return f"{table}{VERSION_MARK}{time.time_ns():x}_{uuid.uuid4().hex[:6]}"
+
+    def _show(self, spark: SparkSession, table: str, version: str, columns: list[str], part: str | None = None) -> str | None:
+        """Point ``table`` to ``version``, or to its rows of ``part``; returns the version that no reader needs any more."""
+        shown = ", ".join("`" + c.replace("`", "``") + "`" for c in columns)
+        query = f"SELECT {shown} FROM {self.qualified(version)}" + (f" WHERE {PART_COLUMN} = {_text(part)}" if part is not None else "")
+        own = {NAME_PROPERTY: table, VERSION_PROPERTY: version, PART_PROPERTY: part or ""}
+        unneeded = None
+        if self.exists(spark, table):
+            before = self.properties(spark, table)
+            if VERSION_PROPERTY in before:
+                spark.sql(f"ALTER VIEW {self.qualified(table)} AS {query}")
+                own[BEFORE_PROPERTY] = before[VERSION_PROPERTY]
+                unneeded = before.get(BEFORE_PROPERTY)
+            else:  # a plain table that something else made
+                spark.sql(f"DROP TABLE {self.qualified(table)}")
+        properties = ", ".join(f"{_text(k)} = {_text(v)}" for k, v in own.items())
+        if BEFORE_PROPERTY in own:
+            spark.sql(f"ALTER VIEW {self.qualified(table)} SET TBLPROPERTIES ({properties})")
+        else:
+            spark.sql(f"CREATE VIEW {self.qualified(table)} TBLPROPERTIES ({properties}) AS {query}")
+        return unneeded
+
+    def _release(self, spark: SparkSession, versions: Iterable[str | None]) -> None:
+        """Drop those of ``versions`` that no table shows or has shown last. Tables written together share a version."""
+        unneeded = {v for v in versions if v}
+        if unneeded:
+            for own in self._all_properties(spark, self._names(spark)):
+                unneeded -= {own.get(VERSION_PROPERTY), own.get(BEFORE_PROPERTY)}
+        for version in unneeded:
+            spark.sql(f"DROP TABLE IF EXISTS {self.qualified(version)}")
+
+    def stored_as(self, spark: SparkSession, table: str) -> str:
+        """Qualified name of the version that ``table`` shows, for statements that add to it in place."""
+        return self.qualified(self.properties(spark, table).get(VERSION_PROPERTY, table))
 
     def properties(self, spark: SparkSession, table: str) -> dict[str, str]:
         """The table's properties."""
         return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect()}
 
-    def spelled_name(self, spark: SparkSession, table: str) -> str:
-        """The name ``table`` was written under, with its original case."""
-        return self.properties(spark, table).get(NAME_PROPERTY, table)
+    def _all_properties(self, spark: SparkSession, tables: list[str]) -> list[dict[str, str]]:
+        with ThreadPoolExecutor(max_workers=CATALOG_THREADS) as pool:
+            return list(pool.map(lambda table: self.properties(spark, table), tables))
+
+    def _names(self, spark: SparkSession) -> list[str]:
+        return [t.name for t in spark.catalog.listTables(self.database) if not t.isTemporary and VERSION_MARK not in t.name]
 
     def exists(self, spark: SparkSession, table: str) -> bool:
         """Whether ``table`` exists (names compare case-insensitively)."""
-        return spark.catalog.tableExists(table, self.database)
+        return spark.catalog.tableExists(f"{self.qualified(table)}")
 
     def tables(self, spark: SparkSession) -> list[str]:
         """Names of the database's tables, spelled as they were written."""
-        return [self.spelled_name(spark, t.name) for t in spark.catalog.listTables(self.database)
-                if not t.isTemporary]
-
-    def root(self, spark: SparkSession) -> str:
-        """The folder holding the database's files."""
-        if self.location:
-            return self.location.rstrip("/")
-        return spark.catalog.getDatabase(self.database).locationUri.rstrip("/")
+        names = self._names(spark)
+        return [own.get(NAME_PROPERTY, name) for name, own in zip(names, self._all_properties(spark, names), strict=True)]
 
     def write_split(self, df: DataFrame, column: str, tables: dict[str, str], folder: str,
                     keep_column: bool = True) -> dict[str, int]:
         """Write ``df`` as one table per value of ``column`` in a single job.
 
-        Rows go to one partition folder per value under ``folder`` (only the
-        values written are replaced), and each folder is registered as the
-        table named in ``tables``. With ``keep_column`` the column stays in the tables' rows.
-        A value holding a large share of the rows is written by several tasks.
-        Returns the rows written per value, counted from the written files'
-        footers.
+        The rows form one version, named after ``folder`` and partitioned by the value, of which each table in ``tables``
+        shows its part; a value without rows gives an empty table. With ``keep_column`` the column stays in the
+        tables' rows. A value holding a large share of the rows is written by several tasks.
+        Returns the rows written per value, counted from the written files' footers.
         """
         spark = df.sparkSession
         self.ensure(spark)
-        base = f"{self.root(spark)}/{folder}"
-        part = PART_COLUMN
-        data = df.withColumn(part, F.col(column)) if keep_column else df.withColumnRenamed(column, part)
-        data = data.where(F.col(part).isin(list(tables)))
-        (rebalanced(data, part).write.format(self.format).mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(part).save(base))
-        # Registering a table is catalog work only; several run at once.
-        with ThreadPoolExecutor(max_workers=8) as pool:
-            list(pool.map(lambda item: self.register_folder(
-                spark, item[1], f"{base}/{part}={escape_path_name(item[0])}",
-                {FOLDER_PROPERTY: base, PART_PROPERTY: item[0]}), tables.items()))
-        # The part is declared as text: folder names made of digits would be read as numbers.
-        written = (spark.read.format(self.format).schema(T.StructType([T.StructField(part, T.StringType())]))
-                   .load(base).where(F.col(part).isin(list(tables))))
-        counts = {str(r[0]): int(r[1]) for r in written.groupBy(part).count().collect()}
+        data = df.withColumn(PART_COLUMN, F.col(column)) if keep_column else df.withColumnRenamed(column, PART_COLUMN)
+        data = data.where(F.col(PART_COLUMN).isin(list(tables)))
+        version = self._new_version(folder)
+        (rebalanced(data, PART_COLUMN).write.format(self.format).options(**self.write_options)
+         .partitionBy(PART_COLUMN).saveAsTable(self.qualified(version)))
+        columns = [c for c in data.columns if c != PART_COLUMN]
+        # Pointing a table to its part is catalog work only; several run at once.
+        with ThreadPoolExecutor(max_workers=CATALOG_THREADS) as pool:
+            unneeded = list(pool.map(lambda item: self._show(spark, item[1], version, columns, item[0]), tables.items()))
+        self._release(spark, unneeded)
+        counts = {r[0]: int(r[1]) for r in spark.table(self.qualified(version)).groupBy(PART_COLUMN).count().collect()}
         return {value: counts.get(value, 0) for value in tables}
 
     def read_tagged(self, spark: SparkSession, tables: list[str], column: str) -> DataFrame:
-        """The rows of all ``tables`` with the table's name in ``column``.
+        """The rows of all ``tables``, alike in their columns, with the table's name in ``column``.
 
-        Tables written together by ``write_split`` (and alike in their columns) are read in one
-        scan of their folder, however many there are; each other table is a scan of its own.
+        Tables written together by ``write_split`` are read in one scan, however many there are; each
+        other table is a scan of its own.
         """
-        groups: dict[tuple, dict[str, str]] = {}
+        together: dict[str, dict[str, str]] = {}
         frames = []
-        for table in tables:
-            own = self.properties(spark, table)
-            df = self.read(spark, table)
-            if FOLDER_PROPERTY in own:
-                groups.setdefault((own[FOLDER_PROPERTY], df.schema.json()), {})[own[PART_PROPERTY]] = table
+        for table, own in zip(tables, self._all_properties(spark, tables), strict=True):
+            if own.get(PART_PROPERTY):
+                together.setdefault(own[VERSION_PROPERTY], {})[own[PART_PROPERTY]] = table
             else:
-                frames.append(df.withColumn(column, F.lit(table)))
-        for (folder, schema), names in groups.items():
-            fields = T.StructType.fromJson(json.loads(schema)).fields
-            parts = (spark.read.format(self.format)
-                     .schema(T.StructType([*fields, T.StructField(PART_COLUMN, T.StringType())]))
-                     .load(folder).where(F.col(PART_COLUMN).isin(list(names))))
+                frames.append(self.read(spark, table).withColumn(column, F.lit(table)))
+        for version, names in together.items():
+            parts = spark.table(self.qualified(version)).where(F.col(PART_COLUMN).isin(list(names)))
             if all(part == table for part, table in names.items()):
                 frames.append(parts.withColumnRenamed(PART_COLUMN, column))
             else:
                 listed = spark.createDataFrame(list(names.items()), f"{PART_COLUMN} string, `{column}` string")
                 frames.append(parts.join(listed, PART_COLUMN).drop(PART_COLUMN))
         return reduce(lambda a, b: a.unionByName(b), frames)
-
-    def register_folder(self, spark: SparkSession, table: str, path: str,
-                        properties: dict[str, str] | None = None) -> None:
-        """Register files already written at ``path`` as ``table``, replacing it."""
-        spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-        listed = ", ".join("'{}' = '{}'".format(k, v.replace("\\", "\\\\").replace("'", "\\'"))
-                           for k, v in {NAME_PROPERTY: table, **(properties or {})}.items())
-        spark.sql(f"CREATE TABLE {self.qualified(table)} USING {self.format} LOCATION '{path}' "
-                  f"TBLPROPERTIES ({listed})")

@@ -88,7 +88,7 @@ def start_ingest(uploads: DataFrame, store: CatalogStore, checkpoint_path: str,
     def append(batch: DataFrame, batch_id: int) -> None:
         # Naming the partition limits the overwrite to what an earlier try of this batch wrote.
         batch.sparkSession.sql(
-            f"INSERT OVERWRITE {store.qualified(table)} PARTITION ({LOAD} = '{stream}-{batch_id}') "
+            f"INSERT OVERWRITE {store.stored_as(batch.sparkSession, table)} PARTITION ({LOAD} = '{stream}-{batch_id}') "
             f"SELECT {', '.join(INGESTED_COLUMNS)} FROM {{batch}}", batch=batch)
 
     writer = parsed_orders(uploads).writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(append)
@@ -111,5 +111,5 @@ def ingest_available(spark: SparkSession, landing_dir: str, store: CatalogStore,
 
 def read_ingested(spark: SparkSession, store: CatalogStore, table: str = TRADE_TABLE) -> DataFrame:
     """The streamed rows of the store's trade table, with the file and line they came from."""
-    spark.catalog.refreshTable(store.qualified(table))  # the stream wrote to it in a session of its own
+    spark.catalog.refreshTable(store.stored_as(spark, table))  # the stream wrote to it in a session of its own
     return store.read(spark, table).where(F.col(LOAD) != EARLIER_LOAD).select(*INGESTED_COLUMNS)
