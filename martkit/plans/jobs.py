@@ -51,6 +51,11 @@ SUITES = {"budget": suites.budget_check, "customer": suites.customer_check, "tra
 DATABASE_SUITES = {**SUITES, "stocks": suites.stock_check}
 
 
+def column_types(df: DataFrame) -> tuple[tuple[str, str], ...]:
+    """Names and types of the columns, in order."""
+    return tuple(df.dtypes)
+
+
 def _union(frames):
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -176,11 +181,12 @@ REPORT_SUMMARY = ["report_table", "check_status", "constraints", "failed"]
 
 
 def _publish(spark, frames: dict[str, DataFrame], bars: DataFrame | None, mart, prefix: str,
-             by: str = "ticker", table_of=bar_table_name, checks=SUITES) -> DataFrame:
+             by: str = "ticker", table_of=bar_table_name, checks=SUITES, expected: list[str] | None = None) -> DataFrame:
     """Verify, store each report in the mart, and summarise the reports.
 
     ``bars`` is checked per value of ``by`` in one grouped pass; ``table_of``
-    names the table a value stands for (``stock_<ticker>`` by default).
+    names the table a value stands for (``stock_<ticker>`` by default). Values in ``expected`` are
+    reported even without rows.
     """
     summaries = []
     for name, df in frames.items():
@@ -190,7 +196,8 @@ def _publish(spark, frames: dict[str, DataFrame], bars: DataFrame | None, mart,
             F.lit(f"{prefix}{name}").alias("report_table"), "check_status", "constraints", "failed")))
         report.unpersist()
     if bars is not None:
-        report = verify(bars, suites.bars_check(), by=[by]).persist()
+        listed = None if expected is None else spark.createDataFrame([(v,) for v in expected], f"`{by}` string")
+        report = verify(bars, suites.bars_check(), by=[by], expected=listed).persist()
         values = [r[0] for r in report.select(by).distinct().collect()]
         names = {v: f"{prefix}{table_of(v)}" for v in values}
         mart.write_split(report, by, names, folder=f"_{prefix}bar_tables", keep_column=False)
@@ -284,14 +291,20 @@ def refresh_mart(spark: SparkSession, store, mart, out_dir: str | None, run_time
     Each source table is read once, by its copy to the mart; the checks and
     profiles then read that copy, so the rows checked are exactly the rows
     copied, and nothing large is cached. Failed checks are reported, never
-    blocking. Bar tables are copied in one partitioned write and checked and
-    profiled in grouped passes over their copies, tagged with their table name.
+    blocking. Bar tables with the same columns are copied in one partitioned write and checked and
+    profiled in grouped passes over their copies, tagged with their table name. A table that lost
+    all its rows is empty in the mart as well.
     """
     run_time = run_time or datetime.now(timezone.utc)
     names = chosen_tables(store.tables(spark), tables)
-    bar_names = [n for n in names if n.lower().startswith(BAR_TABLE_PREFIX)
-                 and {"datetime", "close", "volume"} <= {c.lower() for c in store.read(spark, n).columns}]
-    plain = [n for n in names if n not in bar_names]
+    # Bar tables alike in their columns are handled together.
+    bar_groups: dict[tuple, list[str]] = {}
+    for name in names:
+        if name.lower().startswith(BAR_TABLE_PREFIX):
+            columns = column_types(store.read(spark, name))
+            if {"datetime", "close", "volume"} <= {c.lower() for c, _ in columns}:
+                bar_groups.setdefault(columns, []).append(name)
+    plain = [n for n in names if not any(n in group for group in bar_groups.values())]
 
     def refresh_plain(name: str) -> list[tuple[str, int, str | None]]:
         rows = write_counted(mart, store.read(spark, name), name)
@@ -303,18 +316,19 @@ def refresh_mart(spark: SparkSession, store, mart, out_dir: str | None, run_time
             _snapshots(spark, {name: copy}, None, out_dir, run_time)
         return [(name, rows, status)]
 
-    def refresh_bars() -> list[tuple[str, int, str | None]]:
+    def refresh_bars(bar_names: list[str]) -> list[tuple[str, int, str | None]]:
         source = store.read_tagged(spark, bar_names, "table_name")
         counts = mart.write_split(source, "table_name", {n: n for n in bar_names}, folder="_bar_tables",
                                   keep_column=False)
         copies = mart.read_tagged(spark, bar_names, "table_name")
-        summary = _publish(spark, {}, copies, mart, prefix, by="table_name", table_of=str).collect()
+        summary = _publish(spark, {}, copies, mart, prefix, by="table_name", table_of=str, expected=bar_names).collect()
         status = {r["report_table"][len(prefix):]: r["check_status"] for r in summary}
         if out_dir is not None:
-            _snapshots(spark, {}, copies, out_dir, run_time, by="table_name", table_of=str)
-        return [(n, counts.get(n, 0), status.get(n)) for n in bar_names]
+            empty = {n: mart.read(spark, n) for n in bar_names if not counts[n]}
+            _snapshots(spark, empty, copies if len(empty) < len(bar_names) else None, out_dir, run_time, by="table_name", table_of=str)
+        return [(n, counts[n], status[n]) for n in bar_names]
 
-    tasks = [lambda n=n: refresh_plain(n) for n in plain] + ([refresh_bars] if bar_names else [])
+    tasks = [lambda n=n: refresh_plain(n) for n in plain] + [lambda g=g: refresh_bars(g) for g in bar_groups.values()]
     # Tables are independent; their jobs run side by side.
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         result = [row for rows in pool.map(lambda task: task(), tasks) for row in rows]

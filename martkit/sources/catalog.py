@@ -28,6 +28,8 @@ BEFORE_PROPERTY = "martkit.version_before"
 PART_PROPERTY = "martkit.part"
 PART_COLUMN = "_part"
 VERSION_MARK = "__version_"
+# Ends the name of what several tables show parts of.
+SHARED_MARK = "__parts"
 # Catalog steps taken at once.
 CATALOG_THREADS = 8
 
@@ -119,9 +121,9 @@ class CatalogStore:
         return unneeded
 
     def _release(self, spark: SparkSession, versions: Iterable[str | None]) -> None:
-        """Drop those of ``versions`` that no table shows or has shown last. Tables written together share a version."""
+        """Drop ``versions``, except those that other tables, written together with these, show or showed last."""
         unneeded = {v for v in versions if v}
-        if unneeded:
+        if any(SHARED_MARK + VERSION_MARK in v for v in unneeded):
             for own in self._all_properties(spark, self._names(spark)):
                 unneeded -= {own.get(VERSION_PROPERTY), own.get(BEFORE_PROPERTY)}
         for version in unneeded:
@@ -164,7 +166,7 @@ class CatalogStore:
         self.ensure(spark)
         data = df.withColumn(PART_COLUMN, F.col(column)) if keep_column else df.withColumnRenamed(column, PART_COLUMN)
         data = data.where(F.col(PART_COLUMN).isin(list(tables)))
-        version = self._new_version(folder)
+        version = self._new_version(folder + SHARED_MARK)
         (rebalanced(data, PART_COLUMN).write.format(self.format).options(**self.write_options)
          .partitionBy(PART_COLUMN).saveAsTable(self.qualified(version)))
         columns = [c for c in data.columns if c != PART_COLUMN]
