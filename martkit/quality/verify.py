@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,16 +78,27 @@ def _ratio_counts(df: DataFrame, c: Constraint, column: str | None):
     raise ValueError(c.kind)
 
 
-@contextmanager
-def _errors_as_null(spark: SparkSession) -> Iterator[None]:
-    """Resolve expressions so that a value they cannot handle gives NULL instead of ending the job."""
-    key = "spark.sql.ansi.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
+def _resolved_apart(df: DataFrame, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``build(df)``, with expressions that give NULL for a value they cannot handle instead of ending the job.
+
+    How an expression treats such values is settled when it is resolved, by the session's settings. So the
+    rules are resolved in a session of their own, and the caller's settings stay as they are, however many checks
+    run side by side. Frames pass between the sessions as global temporary views, gone again on return.
+    """
+    spark = df.sparkSession
+    apart = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if apart.conf.isModifiable(key):
+            apart.conf.set(key, value)
+    apart.conf.set("spark.sql.ansi.enabled", "false")
+    views = [f"check_{uuid.uuid4().hex}" for _ in range(2)]
     try:
-        yield
+        df.createGlobalTempView(views[0])
+        build(apart.table(f"global_temp.{views[0]}")).createGlobalTempView(views[1])
+        return spark.table(f"global_temp.{views[1]}")
     finally:
-        spark.conf.set(key, before)
+        for view in views:
+            spark.catalog.dropGlobalTempView(view)
 
 
 def constraint_counts(df: DataFrame, check: Check, by: Sequence[str] = (),
@@ -97,8 +108,7 @@ def constraint_counts(df: DataFrame, check: Check, by: Sequence[str] = (),
     A row on which a predicate fails to evaluate (text compared with a number, a division by zero)
     counts as not meeting that rule, and the other rules keep their results.
     """
-    with _errors_as_null(df.sparkSession):
-        return _constraint_counts(df, check, by, expected)
+    return _resolved_apart(df, lambda rows: _constraint_counts(rows, check, by, expected))
 
 
 def _constraint_counts(df: DataFrame, check: Check, by: Sequence[str] = (),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -207,3 +208,16 @@ def test_grouped_uniqueness(spark):
     assert got[(None, 0)] == (1, 1, "Success")
     assert got[("B", 2)] == (0, 2, "Failure")
     assert len(got) == 9
+
+
+def test_parallel_checks_leave_the_session_as_it_is(spark):
+    frame = spark.createDataFrame([("1", 0), ("x", 2), (None, None)], "a string, b int")
+    check = Check("mixed").satisfies("a > 0", "number").satisfies("1 / b > 0", "divided").is_complete("a")
+    settings = dict(spark.conf.getAll)
+    with ThreadPoolExecutor(8) as pool:
+        reports = list(pool.map(lambda _: sorted(map(tuple, verify(frame, check).collect())), range(24)))
+    assert all(r == reports[0] for r in reports) and len(reports[0]) == 3
+    assert dict(spark.conf.getAll) == settings and spark.conf.get("spark.sql.ansi.enabled") == "true"
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        frame.selectExpr("CAST(a AS INT)").collect()
+    assert not [t.name for t in spark.catalog.listTables("global_temp") if t.name.startswith("check_")]
