@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm import textbytes
+from martkit.llm.text_sample import distinct_texts
 from martkit.llm.text_stats import text_stats
 
 
@@ -40,7 +41,7 @@ def _vote(rule: tuple[str, float, float]) -> Column:
 
 @dataclass(frozen=True)
 class ClassifierSettings:
-    """``sample`` bounds the documents the scorer is fitted on; every document is scored."""
+    """``sample`` bounds the distinct texts the scorer is fitted on; every document is scored."""
 
     sample: int = 6000
     buckets: int = 512
@@ -167,8 +168,8 @@ def train(docs: DataFrame, settings: ClassifierSettings = ClassifierSettings(),
     """Fit a model on the votes of all documents and the texts of a bounded sample.
 
     The votes are reduced to counts per pattern, at most 3 to the number of labellers. The sample
-    takes documents by a hash of their text, so copies are in or out together; an empty table gives
-    a model that scores everything 0.5.
+    holds distinct texts, so one that is repeated very often takes no more room in it than any other. An
+    empty table gives a model that scores everything 0.5.
     """
     texts = docs.select(F.col(text_col).cast("string").alias("text"))
     votes = F.concat_ws(",", *map(_vote, settings.labellers.values()))
@@ -178,11 +179,8 @@ def train(docs: DataFrame, settings: ClassifierSettings = ClassifierSettings(),
         return QualityModel(np.zeros(settings.buckets), 0.0, {})
     cast = np.array([[int(v) for v in p.split(",")] for p in patterns["votes"]])
     bad, right = posteriors(cast, patterns["count"].to_numpy(dtype=float))
-    total = int(patterns["count"].sum())
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = texts.where((F.length("text") > 0) & (chance < min(1.0, settings.sample / total)))
-    stats = text_stats(chosen, ("text",)).select(votes.alias("votes"), "text")
-    rows = stats.mapInArrow(_sample_features(settings.buckets), "votes string, features binary").limit(2 * settings.sample)
+    stats = text_stats(distinct_texts(texts, settings.sample), ("text",)).select(votes.alias("votes"), "text")
+    rows = stats.mapInArrow(_sample_features(settings.buckets), "votes string, features binary")
     sample = rows.toPandas()
     belief = dict(zip(patterns["votes"], bad, strict=True))
     features = np.frombuffer(b"".join(sample["features"]), np.float32).reshape(len(sample), settings.buckets)
@@ -194,8 +192,8 @@ def classify(docs: DataFrame, settings: ClassifierSettings = ClassifierSettings(
              text_col: str = "text") -> DataFrame:
     """``(doc_id, score, kept)`` per row: the probability of good text, and whether it reaches the threshold.
 
-    NULL and empty texts score 0.5 and are kept: this model has nothing
-    against them. Repeated rows get equal scores. Other columns are ignored.
+    NULL and empty texts score 0.5 and are kept: this model has nothing against them, nor against texts of
+    white space only, which score by the bias alone. Repeated rows get equal scores. Other columns are ignored.
     """
     model = train(docs, settings, text_col)
     scored = docs.select(F.col(id_col).alias("doc_id"), model.score(F.col(text_col).cast("string")).alias("score"))
