@@ -1,13 +1,14 @@
 """Quality rules whose thresholds follow each language and source.
 
-Fixed cutoffs suit one kind of text and fail another. Here every ratio is summarised by a mergeable
-quantile sketch per (language, source); a document fails a rule when it lies far outside the spread
-of its own group. Small groups take the merged sketch of their language, and small languages that of
-the whole corpus.
+Fixed cutoffs suit one kind of text and fail another. Here every ratio is summarised by a mergeable quantile
+sketch per (language, source), and the threshold of a group lies where its own values break apart: in the widest
+gap between neighbouring quantiles above the median. A group whose values run on without such a gap
+has no threshold. The smaller a group, the more its quantiles lean on those of its language.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,49 +18,63 @@ from martkit.llm.staging import staged
 from martkit.llm.text_stats import text_stats
 
 
-#: Ratio in SQL over the counts of a text, and the least distance above the median that counts as far outside.
-RATIOS: dict[str, tuple[str, float]] = {
-    "symbols_per_word": ("n_symbols / greatest(n_words, 1)", 0.1),
-    "exclaims_per_word": ("n_exclaims / greatest(n_words, 1)", 0.2),
-    "capital_share": ("n_capitals / greatest(n_letters, 1)", 0.4),
-    "echo_share": ("n_echoes / greatest(n_words, 1)", 0.15),
-    "duplicate_line_share": ("n_dup_lines / greatest(n_lines, 1)", 0.4),
-    "chars_per_word": ("word_chars / greatest(n_words, 1)", 8.0),
+#: What is counted in a text, and out of how many.
+RATIOS: dict[str, tuple[str, str]] = {
+    "symbols_per_word": ("n_symbols", "n_words"),
+    "exclaims_per_word": ("n_exclaims", "n_words"),
+    "capital_share": ("n_capitals", "n_letters"),
+    "echo_share": ("n_echoes", "n_words"),
+    "duplicate_line_share": ("n_dup_lines", "n_lines"),
+    "chars_per_word": ("word_chars", "n_words"),
 }
 
 
 @dataclass(frozen=True)
 class RuleSettings:
-    """A ratio fails above median + max(``spreads`` * (upper quantile - median), least distance)."""
+    """A gap separates when the values above it are at least ``apart`` times those below it.
+
+    ``steps`` quantiles are compared. In a group of ``lean`` documents, its own quantiles and those of its language
+    weigh the same.
+    """
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    upper_quantile: float = 0.75
-    spreads: float = 6.0
-    min_group: int = 200
+    apart: float = 2.5
+    steps: int = 200
+    lean: int = 200
 
 
-def thresholds(stats: DataFrame, settings: RuleSettings = RuleSettings()) -> DataFrame:
-    """``(lang, source, max_<ratio>...)`` for every group of ``stats``, from merged quantile sketches."""
-    by_group = stats.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"),
-        *(F.kll_sketch_agg_double(F.expr(ratio).cast("double")).alias(name) for name, (ratio, _) in RATIOS.items()))
-    groups = staged(by_group, "quality-sketches")
+def _level(name: str) -> Column:
+    """Logarithm of a ratio. One is added to both counts, so a single mark in a short text does not stand out."""
+    count, total = RATIOS[name]
+    return F.log((F.col(count) + 1) / (F.col(total) + 1))
+
 
-    def merged(keys: list[str], suffix: str) -> DataFrame:
-        return groups.groupBy(*keys).agg(F.sum("n").alias(f"n{suffix}"),
-                                         *(F.kll_merge_agg_double(c).alias(c + suffix) for c in RATIOS))
+def _break(levels: Column, apart: float) -> Column:
+    """Middle of the widest gap between neighbouring ``levels``; NULL if it is too narrow to separate anything."""
+    gaps = F.transform(F.sequence(F.lit(1), F.size(levels) - 1), lambda k: F.struct(
+        (F.get(levels, k) - F.get(levels, k - 1)).alias("width"), ((F.get(levels, k) + F.get(levels, k - 1)) / 2).alias("middle")))
+    widest = F.array_max(gaps)
+    return F.when(widest["width"] >= math.log(apart), widest["middle"])
+
+
+def thresholds(stats: DataFrame, settings: RuleSettings = RuleSettings()) -> DataFrame:
+    """``(lang, source, max_<ratio>...)`` for every group of ``stats``, as levels; NULL where nothing stands apart."""
+    groups = staged(stats.groupBy("lang", "source").agg(
+        F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(_level(name)).alias(name) for name in RATIOS)), "quality-sketches")
+    ranks = F.array(*(F.lit(0.5 + k / settings.steps / 2) for k in range(settings.steps + 1)))
 
-    langs = merged(["lang"], "_lang").withColumnRenamed("lang", "lang_key")
-    joined = groups.join(langs, F.col("lang").eqNullSafe(F.col("lang_key"))).crossJoin(F.broadcast(merged([], "_all")))
+    def quantiles(name: str) -> Column:
+        return F.kll_sketch_get_quantile_double(name, ranks)
 
-    def fence(name: str, least: float) -> Column:
-        sketch = (F.when(F.col("n") >= settings.min_group, F.col(name))
-                  .when(F.col("n_lang") >= settings.min_group, F.col(f"{name}_lang")).otherwise(F.col(f"{name}_all")))
-        middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-        upper = F.kll_sketch_get_quantile_double(sketch, F.lit(settings.upper_quantile))
-        return middle + F.greatest(F.lit(settings.spreads) * (upper - middle), F.lit(least))
-    return joined.select("lang", "source", *(fence(c, least).alias(f"max_{c}") for c, (_, least) in RATIOS.items()))
+    langs = groups.groupBy(F.col("lang").alias("lang_key")).agg(*(F.kll_merge_agg_double(c).alias(c) for c in RATIOS))
+    langs = langs.select("lang_key", *(quantiles(c).alias(f"{c}_lang") for c in RATIOS))
+    own = groups.select("lang", "source", (F.col("n") / (F.col("n") + settings.lean)).alias("weight"), *(quantiles(c).alias(c) for c in RATIOS))
+    joined = own.join(langs, F.col("lang").eqNullSafe(F.col("lang_key")))
+    weight = F.col("weight")
+    for name in RATIOS:
+        joined = joined.withColumn(name, F.zip_with(name, f"{name}_lang", lambda a, b: weight * a + (1 - weight) * b))
+    return joined.select("lang", "source", *(_break(F.col(c), settings.apart).alias(f"max_{c}") for c in RATIOS))
 
 
 def apply_rules(docs: DataFrame, settings: RuleSettings = RuleSettings(), id_col: str = "doc_id",
@@ -78,7 +93,7 @@ def apply_rules(docs: DataFrame, settings: RuleSettings = RuleSettings(), id_col
     failed = (words < settings.min_words) | (100 * F.col("n_repeat_words") > settings.max_repeat_percent * words)
     # Only texts that pass the base rule say what is normal for their group.
     limits = thresholds(stats.where(~failed), settings).withColumnsRenamed({"lang": "lang_key", "source": "source_key"})
-    rules = F.filter(F.array(*(F.when(F.expr(ratio) > F.col(f"max_{name}"), F.lit(name)) for name, (ratio, _) in RATIOS.items())),
+    rules = F.filter(F.array(*(F.when(_level(name) > F.col(f"max_{name}"), F.lit(name)) for name in RATIOS)),
                      lambda name: name.isNotNull())
     same = F.col("lang").eqNullSafe(F.col("lang_key")) & F.col("source").eqNullSafe(F.col("source_key"))
     judged = stats.join(limits, same, "left").withColumn("base_failed", failed).withColumn("failed_rules", rules)
