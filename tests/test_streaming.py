@@ -8,6 +8,7 @@ import time
 from pyspark.sql import functions as F
 
 from martkit.operators.orders import orders_by_day
+from martkit.plans import jobs
 from martkit.plans.operational import new_catalog_store
 from martkit.session import local_path, shared_folder
 from martkit.streaming import daily_counts, ingest
@@ -100,3 +101,22 @@ def test_ingest_reads_uploaded_csv_files(spark, sf_small):
     assert got.where(F.col("file_name").isNull()).count() == 0
     want = ingest.parsed_orders(uploads).drop("file_name", "line_no")
     assert rows(got.drop("file_name", "line_no").collect()) == rows(want.collect())
+
+
+def test_stream_append_and_merge_follow_each_other_in_any_order(spark, sf_small):
+    uploads = spark.read.parquet(f"{sf_small}/trade_upload.parquet")
+    store, mart = new_catalog_store(spark, "ops"), new_catalog_store(spark, "mart")
+    landing, ckpt = (shared_folder(spark, p) for p in ("landing", "ckpt"))
+    first, second = uploads.where("line_no % 2 = 0"), uploads.where("line_no % 2 = 1")
+    _land(first, landing, 1)
+    ingest.ingest_available(spark, landing, store, ckpt)
+    streamed = ingest.parsed_orders(first).count()
+    appended = jobs.load_trade_upload_into(spark, second, store, mart).count()
+    assert store.read(spark, "trade").count() == streamed + appended
+    assert ingest.read_ingested(spark, store).count() == streamed
+    merged = jobs.merge_upload_into(uploads, store)
+    assert merged.columns == ORDER_SCHEMA.fieldNames()
+    count = merged.count()
+    _land(second, landing, 1)
+    ingest.ingest_available(spark, landing, store, ckpt)
+    assert store.read(spark, "trade").count() == count + ingest.parsed_orders(second).count()
