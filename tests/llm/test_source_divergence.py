@@ -27,12 +27,13 @@ def counted(rows, min_documents=3, top=200):
         kept = [t for t, n in documents[lang].items() if n >= min_documents]
         everyone = sum((c for (other, _), c in groups.items() if other == lang), Counter())
 
-        def share(c, t, kept=kept):
-            return 1 + 1_000_000_000 * (c[t] + 1) // (sum(c[k] for k in kept) + len(kept))
-        pairs = [(-sum((share(counts, t) - share(c, t)) ** 2 // share(c, t) for t in kept), other.encode())
-                 for (also, other), c in groups.items() if also == lang and other != source]
-        terms = [(-((share(counts, t) - share(everyone, t)) ** 2 // share(everyone, t)), t.encode())
-                 for t in kept if counts[t] and share(counts, t) > share(everyone, t)]
+        def shares(c, kept=kept):
+            size = sum(c[k] for k in kept) + len(kept)
+            return {k: 1 + 1_000_000_000 * (c[k] + 1) // size for k in kept}
+        p, q = shares(counts), shares(everyone)
+        others = {other: shares(c) for (also, other), c in groups.items() if also == lang and other != source}
+        pairs = [(-sum((p[t] - o[t]) ** 2 // o[t] for t in kept), other.encode()) for other, o in others.items()]
+        terms = [(-((p[t] - q[t]) ** 2 // q[t]), t.encode()) for t in kept if counts[t] and p[t] > q[t]]
         for part, found in (("pair", sorted(pairs)), ("term", sorted(terms)[:top])):
             out += [(lang, source, part, item.decode(), -value, n + 1) for n, (value, item) in enumerate(found)]
     return sorted(out)
