@@ -68,6 +68,10 @@ def main(argv=None) -> int:
     load.add_argument("--database", required=True)
     load.add_argument("--location", default=None)
 
+    merge = sub.add_parser("merge-orders", help="merge uploaded order files (CSV) into the trade table")
+    merge.add_argument("files", nargs="+", help="files or folders")
+    merge.add_argument("--database", required=True)
+
     refresh = sub.add_parser("refresh", help="replicate, verify and profile an operational database")
     refresh.add_argument("--database", required=True)
     refresh.add_argument("--mart", required=True)
@@ -101,6 +105,8 @@ def main(argv=None) -> int:
     elif args.command == "load":
         store = CatalogStore(args.database, location=args.location).ensure(spark)
         jobs.initial_load_into(spark, args.source, store).show(truncate=False)
+    elif args.command == "merge-orders":
+        print(jobs.merge_order_files_into(spark, args.files, CatalogStore(args.database)).count(), "orders")
     elif args.command == "refresh":
         store = CatalogStore(args.database)
         target = CatalogStore(args.mart, location=args.mart_location).ensure(spark)

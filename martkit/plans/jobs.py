@@ -31,6 +31,7 @@ from martkit.quality import check_status_summary, verify
 from martkit.quality import suites
 from martkit.session import shared_folder
 from martkit.sources.files import read_json_snapshots, write_json_snapshot
+from martkit.sources.order_lines import read_numbered_order_files
 from martkit.tables import BAR_TABLE_PREFIX, ORDER_SCHEMA, UPLOAD_SCHEMA, bar_table_name, read_table
 
 REPORT_PREFIX = "verification_"
@@ -416,6 +417,11 @@ def merge_upload_into(uploads: DataFrame, store, quarantine: str = "upload_quara
     return store.read(spark, "trade")
 
 
+def merge_order_files_into(spark: SparkSession, paths: str | list[str], store) -> DataFrame:
+    """Merge uploaded order files into the store's trade table; of an order's rows in one file the last line counts."""
+    return merge_upload_into(read_numbered_order_files(spark, paths), store)
+
+
 def merge_trade_upload(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The source folder's orders in a new store, with its uploaded files merged in."""
     store = new_catalog_store(spark, "ops")
