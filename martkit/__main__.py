@@ -15,13 +15,13 @@ from __future__ import annotations
 import argparse
 import sys
 
-from martkit.plans import exports, jobs, mart, profiles, quality, uploads
+from martkit.plans import exports, jobs, mart, profiles, quality, stored_profiles, uploads
 from martkit.session import build_session
 from martkit.sources.catalog import CatalogStore
 from martkit.sources.connector import ConnectorStore
 from martkit.sources.jdbc import JdbcStore
 
-QUERY_MODULES = (mart, quality, profiles, uploads, exports, jobs)
+QUERY_MODULES = (mart, quality, profiles, uploads, exports, jobs, stored_profiles)
 
 
 def find_query(name: str):
@@ -72,6 +72,10 @@ def main(argv=None) -> int:
     merge.add_argument("files", nargs="+", help="files or folders")
     merge.add_argument("--database", required=True)
 
+    prof = sub.add_parser("profile", help="profile a Parquet table, reading only files that are new since the last profile")
+    prof.add_argument("table", help="folder or file")
+    prof.add_argument("--states", required=True, help="folder that keeps the table's column states between runs")
+
     refresh = sub.add_parser("refresh", help="replicate, verify and profile an operational database")
     refresh.add_argument("--database", required=True)
     refresh.add_argument("--mart", required=True)
@@ -107,6 +111,8 @@ def main(argv=None) -> int:
         jobs.initial_load_into(spark, args.source, store).show(truncate=False)
     elif args.command == "merge-orders":
         print(jobs.merge_order_files_into(spark, args.files, CatalogStore(args.database)).count(), "orders")
+    elif args.command == "profile":
+        stored_profiles.profile_files(spark, args.table, args.states).show(1000, truncate=False)
     elif args.command == "refresh":
         store = CatalogStore(args.database)
         target = CatalogStore(args.mart, location=args.mart_location).ensure(spark)
