@@ -2,9 +2,9 @@
 
 A bounded, balanced sample of labelled documents is indexed with all its words. A word counts by how rare
 it is in the whole corpus and how far it leans to one label, so the subject of a text does not drown a
-few insults. Every text is compared with every indexed document: over common words by a
-matrix product, over rare ones by their posting lists. Neighbours vote with their similarity; votes are
-calibrated on the indexed documents themselves, each with its own entry left out.
+few insults. The nearest documents of a text are found exactly: posting lists cover rare words, and the largest
+weights per block of documents tell which blocks need no comparison over common ones. Neighbours vote with their
+similarity; votes are calibrated on the indexed documents themselves, each with its own entry left out.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from martkit.llm import textbytes
 
 @dataclass(frozen=True)
 class NeighbourSettings:
-    """``per_class`` bounds the indexed documents of each label, ``common`` the terms kept as full rows of a matrix.
+    """``per_class`` bounds the indexed documents of each label, ``common`` the terms
+    whose largest weights are kept per block of documents.
 
     ``neutral`` is the weight of a term that is as frequent under either label; one that is e times as
     frequent under one of them has 1 more.
@@ -55,22 +56,71 @@ def _expand(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class CosineIndex:
-    """Exact cosine search over sparse vectors of at most a few thousand documents."""
+    """Exact cosine search over sparse vectors of at most a few thousand documents, by a block-max inverted index.
 
-    #: Texts compared at once. Smaller batches are filled up, so that equal texts get equal sums.
+    Documents with the same heaviest term stand side by side, in blocks. Each common term knows its largest weight in
+    every block, so a text's similarity to any document of a block is bounded without looking at them. Blocks are
+    compared in the order of these bounds, until none left can hold one of the nearest documents.
+    """
+
+    #: Texts bounded at once.
     BATCH = 256
+    #: Documents of a block.
+    BLOCK = 8
+    #: Blocks compared before the first look at the bounds of the others.
+    FIRST = 16
 
     def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_rows: int, n_terms: int, common: int):
-        self.n_rows = n_rows
+        self.n_rows, self.n_blocks = n_rows, -(-n_rows // self.BLOCK)
+        by_weight = np.lexsort((terms, -weights, rows))
+        own, first = np.unique(rows[by_weight], return_index=True)
+        heaviest = np.full(n_rows, -1)
+        heaviest[own] = terms[by_weight][first]
+        self.documents = np.argsort(heaviest, kind="stable")
+        place = np.empty(n_rows, np.int64)
+        place[self.documents] = np.arange(n_rows)
         order = np.lexsort((rows, terms))
-        self.rows, self.weights = rows[order], weights[order]
+        self.places, self.weights = place[rows[order]], weights[order]
         self.bounds = np.searchsorted(terms[order], np.arange(n_terms + 1))
         often = np.argsort(-np.diff(self.bounds), kind="stable")[:common]
         self.column = np.full(n_terms, -1)
         self.column[often] = np.arange(len(often))
-        self.common = np.zeros((len(often), n_rows), np.float32)
+        blocks = np.zeros((self.n_blocks, len(often), self.BLOCK), np.float32)
         dense = self.column[terms] >= 0
-        self.common[self.column[terms[dense]], rows[dense]] = weights[dense]
+        at = place[rows[dense]]
+        blocks[at // self.BLOCK, self.column[terms[dense]], at % self.BLOCK] = weights[dense]
+        self.largest = np.ascontiguousarray(blocks.max(2).T)
+        # One row per block and common term.
+        self.common = blocks.reshape(-1, self.BLOCK)
+
+    def _rare(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+        """Similarity of ``n`` texts to every document by their rare terms, from the posting lists."""
+        lengths = self.bounds[terms + 1] - self.bounds[terms]
+        posting = _expand(self.bounds[terms], lengths)
+        width = self.n_blocks * self.BLOCK
+        return np.bincount(np.repeat(rows * width, lengths) + self.places[posting],
+                           np.repeat(weights, lengths) * self.weights[posting], n * width).reshape(n, self.n_blocks, self.BLOCK)
+
+    def _search(self, columns: np.ndarray, weights: np.ndarray, rare: np.ndarray, bounds: np.ndarray, k: int,
+                leave_out: int) -> tuple[np.ndarray, np.ndarray]:
+        """Similarity and number of the ``k`` documents nearest to one text; ties go to the smaller number."""
+        turn = np.argsort(-bounds, kind="stable")
+        near, found, start, size = np.zeros(0), np.zeros(0, np.int64), 0, self.FIRST
+        while start < len(turn) and (len(near) < k or bounds[turn[start]] >= near[-1]):
+            blocks = turn[start:start + size]
+            if len(near) == k:
+                blocks = blocks[bounds[blocks] >= near[-1]]
+            # One product a block, so equal texts get equal sums whatever is compared beside them.
+            scores = weights @ self.common.take(blocks[:, None] * len(self.largest) + columns, 0) + rare[blocks]
+            places = (blocks[:, None] * self.BLOCK + np.arange(self.BLOCK)).ravel()
+            real = places < self.n_rows
+            near = np.concatenate((near, scores.ravel()[real]))
+            found = np.concatenate((found, self.documents[places[real]]))
+            near[found == leave_out] = 0
+            best = np.lexsort((found, -near))[:k]
+            near, found = near[best], found[best]
+            start, size = start + size, size * 2
+        return near, np.where(near > 0, found, -1)
 
     def nearest(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n: int, k: int,
                 leave_out: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -87,22 +137,17 @@ class CosineIndex:
             own = slice(*np.searchsorted(rows, (start, stop)))
             row, term, weight = rows[own] - start, terms[own], weights[own]
             dense = self.column[term] >= 0
-            texts = np.zeros((self.BATCH, len(self.common)), np.float32)
-            texts[row[dense], self.column[term[dense]]] = weight[dense]
-            scores = (texts @ self.common)[:stop - start]
-            row, term, weight = row[~dense], term[~dense], weight[~dense]
-            lengths = self.bounds[term + 1] - self.bounds[term]
-            posting = _expand(self.bounds[term], lengths)
-            scores = scores + np.bincount(np.repeat(row * self.n_rows, lengths) + self.rows[posting],
-                                          np.repeat(weight, lengths) * self.weights[posting],
-                                          scores.size).reshape(scores.shape)
-            if leave_out is not None:
-                scores[np.arange(stop - start), leave_out[start:stop]] = 0
-            best = np.sort(np.argpartition(-scores, top - 1, axis=1)[:, :top], axis=1)
-            near = np.take_along_axis(scores, best, 1)
-            turn = np.argsort(-near, axis=1, kind="stable")
-            near, best = np.take_along_axis(near, turn, 1), np.take_along_axis(best, turn, 1)
-            similar[start:stop, :top], found[start:stop, :top] = near, np.where(near > 0, best, -1)
+            rare = self._rare(row[~dense], term[~dense], weight[~dense], stop - start)
+            row, column, weight = row[dense], self.column[term[dense]], weight[dense].astype(np.float32)
+            texts = np.zeros((stop - start, len(self.largest)), np.float32)
+            texts[row, column] = weight
+            # The margin covers the rounding of either sum.
+            bounds = texts @ self.largest + rare.max(2) + 1e-5
+            cuts = np.searchsorted(row, np.arange(stop - start + 1))
+            for i in range(stop - start):
+                text = slice(cuts[i], cuts[i + 1])
+                similar[start + i, :top], found[start + i, :top] = self._search(
+                    column[text], weight[text], rare[i], bounds[i], top, -1 if leave_out is None else leave_out[start + i])
         return similar, found
 
 
