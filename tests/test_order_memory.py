@@ -22,6 +22,6 @@ def test_orders_of_a_hot_customer_are_streamed_not_sorted(spark):
     orders = spark.createDataFrame([(k, 1, 1, None, 1, AT) for k in range(5)], ORDER_SCHEMA)
     traders = spark.createDataFrame([(1, "n", None, 30, 1)], CUSTOMER_SCHEMA)
     stocks = spark.createDataFrame([(1, "c", "T")], "stock_id int, company string, ticker string")
-    for joined in (join_trade_star(orders, traders, stocks),):
+    for joined in (join_trade_customer(orders, traders), join_trade_star(orders, traders, stocks)):
         assert "SortMergeJoin" not in _plan(joined) and "ShuffledHashJoin" in _plan(joined)
         assert joined.count() == 5

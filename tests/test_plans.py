@@ -109,7 +109,7 @@ def test_hot_customer_is_split_by_the_skew_join(spark, sf_medium):
         assert len(joined.collect()) == expected
         text = plan_text(joined)
         assert "isFinalPlan=true" in text
-        assert "SortMergeJoin" in text and "skew=true" in text.replace(" ", "")
+        assert "ShuffledHashJoin" in text and "skew=true" in text.replace(" ", "")
     finally:
         for k, v in saved.items():
             if v is None:
@@ -136,7 +136,7 @@ def test_tables_bucketed_alike_join_without_a_shuffle(spark, sf_medium):
     try:
         joined = join_trade_customer(mart.read(spark, "trade"), mart.read(spark, "customer"))
         text = plan_text(joined)
-        assert "SortMergeJoin" in text and "Exchange" not in text
+        assert "ShuffledHashJoin" in text and "Exchange" not in text
         assert rows(joined.collect()) == rows(join_trade_customer(trades, traders).collect())
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
