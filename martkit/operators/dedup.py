@@ -13,12 +13,14 @@ def dedup_trades(trades: DataFrame) -> DataFrame:
 
     Exact repeats collapse (NULLs equal). ``versions`` counts the distinct
     rows sharing the order_id, NULL being one id. Orders are shuffled once, by
-    order_id, for both steps. Those without an id may be many, so they are
+    order_id, and sorted once for both steps; a sort spills what does not fit
+    into memory. Those without an id may be many, so they are
     spread over all tasks and their one count is joined back.
     """
     orders = trades.select(*TRADE_COLUMNS)
-    same_id = Window.partitionBy("order_id")
-    known = (orders.where(F.col("order_id").isNotNull()).repartition("order_id").distinct()
+    same_id, same_row = Window.partitionBy("order_id"), Window.partitionBy(*TRADE_COLUMNS).orderBy("order_id")
+    known = (orders.where(F.col("order_id").isNotNull()).repartition("order_id")
+             .withColumn("_copy", F.row_number().over(same_row)).where("_copy = 1").drop("_copy")
              .withColumn("versions", F.count(F.lit(1)).over(same_id)))
     unknown = orders.where(F.col("order_id").isNull()).distinct()
     total = (unknown.groupBy(F.col("order_id").alias("no_id")).agg(F.count(F.lit(1)).alias("versions")))

@@ -25,3 +25,11 @@ def test_orders_of_a_hot_customer_are_streamed_not_sorted(spark):
     for joined in (join_trade_customer(orders, traders), join_trade_star(orders, traders, stocks)):
         assert "SortMergeJoin" not in _plan(joined) and "ShuffledHashJoin" in _plan(joined)
         assert joined.count() == 5
+
+
+def test_repeated_orders_are_removed_without_a_table_of_all_orders(spark):
+    made_up = [(1, 1, 1, "x", 1, AT)] * 3 + [(1, 1, 1, "x", None, AT), (2, None, None, None, None, None), (2, None, None, None, None, None)]
+    found = dedup_trades(spark.createDataFrame(made_up, ORDER_SCHEMA))
+    plan = _plan(found)
+    assert "HashAggregate" not in plan[:plan.index("isnotnull(order_id")]
+    assert rows(found.select("order_id", "quantity", "versions").collect()) == rows([(1, 1, 2), (1, None, 2), (2, None, 1)])
