@@ -33,3 +33,12 @@ def test_repeated_orders_are_removed_without_a_table_of_all_orders(spark):
     plan = _plan(found)
     assert "HashAggregate" not in plan[:plan.index("isnotnull(order_id")]
     assert rows(found.select("order_id", "quantity", "versions").collect()) == rows([(1, 1, 2), (1, None, 2), (2, None, 1)])
+
+
+def test_holdings_keep_no_table_of_all_orders_either(spark):
+    orders = spark.createDataFrame([(1, 1, 1, "매수", 3, AT)] * 2 + [(2, 1, 1, "매도", 1, AT)], ORDER_SCHEMA)
+    stocks = spark.createDataFrame([(1, "c", "T")], "stock_id int, company string, ticker string")
+    held = customer_holdings(orders, stocks, spark.createDataFrame([(AT, 0.0, "T")], "Datetime timestamp, Close double, ticker string"))
+    by_order = re.findall(r"(\w+)\(keys=\[[^\]]*\border_id#", _plan(held))
+    assert len(by_order) == 6  # the distinct orders without an id, read twice, and their count, in two steps each
+    assert rows(held.collect()) == [(1, 1, "T", 2, 0.0, 0.0)]
