@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.sources.tables_apart import read_each, write_each
+from martkit.sources.tables_apart import column_types_each, read_each, write_each
 
 
 @dataclass(frozen=True)
@@ -39,6 +39,10 @@ class ConnectorStore:
          .option(self.name_option, self.qualified(table)).mode(mode).save())
         return int(counted.get["rows"])
 
+    def column_types(self, spark: SparkSession, tables: list[str]) -> dict[str, tuple[tuple[str, str], ...]]:
+        """Names and types of the columns of each table."""
+        return column_types_each(self, spark, tables)
+
     def read_tagged(self, spark: SparkSession, tables: list[str], column: str) -> DataFrame:
         """The rows of all ``tables`` with the table's name in ``column``."""
         return read_each(self, spark, tables, column)

@@ -17,6 +17,19 @@ def made_up_bars(spark, tickers):
     return spark.createDataFrame([(AT, float(k), k, t) for k, t in enumerate(tickers) for _ in range(k + 1)], BARS)
 
 
+def test_parts_are_found_in_the_listing_whatever_they_are_called(spark, monkeypatch):
+    store = new_catalog_store(spark, "ops")
+    # Made-up values that look like the listing's own marks.
+    tables = {"a, b": "Stock_A", "c]'x=\n1": "stock_c", "d": "stock_d"}
+    for named in (catalog.NAMED_PARTS, 1):
+        monkeypatch.setattr(catalog, "NAMED_PARTS", named)
+        counts = store.write_split(made_up_bars(spark, [*tables, "left out"]), "ticker", tables, folder="_bars")
+        assert counts == {"a, b": 1, "c]'x=\n1": 2, "d": 3}
+        assert sorted(store.tables(spark)) == ["Stock_A", "stock_c", "stock_d"]
+        tagged = store.read_tagged(spark, ["Stock_A", "stock_c"], "table_name")
+        assert rows(tagged.groupBy("table_name", "ticker").count().collect()) == [("Stock_A", "a, b", 1), ("stock_c", "c]'x=\n1", 2)]
+
+
 def test_bar_snapshots_are_written_in_one_job_and_replaced(spark, tmp_path, monkeypatch):
     def one_by_one(*_):
         raise AssertionError("a job for a single bar table")
