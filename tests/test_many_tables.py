@@ -17,6 +17,19 @@ def made_up_bars(spark, tickers):
     return spark.createDataFrame([(AT, float(k), k, t) for k, t in enumerate(tickers) for _ in range(k + 1)], BARS)
 
 
+def test_bar_tables_are_replicated_in_one_write(spark):
+    source, mart = new_catalog_store(spark, "ops"), new_catalog_store(spark, "mart")
+    bars = made_up_bars(spark, ["A", "B", "C"])
+    jobs.load_frames({"stocks": bars.select("ticker")}, bars, source)
+    copied = jobs.replicate_tables(spark, source, mart, "all")
+    assert rows(copied.collect()) == [("stock_A", 1), ("stock_B", 2), ("stock_C", 3), ("stocks", 6)]
+    names = ["stock_A", "stock_B", "stock_C"]
+    assert len({mart.properties(spark, t)[catalog.VERSION_PROPERTY] for t in names}) == 1
+    for name in names:
+        assert mart.read(spark, name).columns == source.read(spark, name).columns
+        assert rows(mart.read(spark, name).collect()) == rows(source.read(spark, name).collect())
+
+
 def test_parts_are_found_in_the_listing_whatever_they_are_called(spark, monkeypatch):
     store = new_catalog_store(spark, "ops")
     # Made-up values that look like the listing's own marks.
