@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 
 from martkit.plans import jobs
+from martkit.plans.changes import refresh_with_changes
 from martkit.plans.operational import new_catalog_store
 from martkit.sources import catalog
 from tests.helpers import rows
@@ -55,3 +56,19 @@ def test_bar_snapshots_are_written_in_one_job_and_replaced(spark, tmp_path, monk
         assert rows(found.drop("table_name").collect()) == rows(expected.drop("_table").collect())
     assert sorted(p.name for p in tmp_path.iterdir()) == [
         f"stock_{t}_2024-01-02_09:30_profile.json" for t in ("A", "b c+d", "한")]
+
+
+def test_changes_look_up_tables_written_together_once(spark, monkeypatch):
+    source, mart = new_catalog_store(spark, "ops"), new_catalog_store(spark, "mart")
+    bars = made_up_bars(spark, ["A", "B", "C"]).selectExpr("*", "Close AS High", "Close AS Low", "Close AS Open", "'c' AS Company")
+    jobs.load_frames({}, bars, source)
+    jobs.replicate_tables(spark, source, mart)
+    looked_up, read = set(), catalog.CatalogStore.read
+
+    def noted(store, session, table, *args, **kwargs):
+        looked_up.add(table)
+        return read(store, session, table, *args, **kwargs)
+    monkeypatch.setattr(catalog.CatalogStore, "read", noted)
+    found = refresh_with_changes(spark, source, mart)
+    assert rows(found.select("table_name", "change").collect()) == [(f"stock_{t}", "none") for t in "ABC"]
+    assert len(looked_up) == 1
