@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import order_date
-from martkit.operators.dedup import dedup_trades
+from martkit.operators.dedup import dedup_trades, order_tasks
 from martkit.operators.filters import BUY, TRADE_SIDES
 from martkit.operators.joins import DEFAULT_BROADCAST_ROWS, TRADE_COLUMNS, bounded_broadcast, fits_broadcast
 
@@ -68,13 +68,17 @@ def customer_holdings(trades: DataFrame, stocks: DataFrame, bars: DataFrame,
 
     Repeated orders count once, and orders whose id has conflicting versions are left out. Holdings
     may be negative; those of zero are dropped. Orders are summed per customer and stock before they
-    meet the prices.
+    meet the prices. Most pairs of customer and stock have few orders, so the orders are shared out by
+    pair before they are summed, among enough tasks to keep the table of sums in each one small.
     """
+    tasks = order_tasks(trades)
     signed = F.when(F.col("trade_type") == BUY, F.col("quantity")).otherwise(-F.col("quantity"))
-    held = (dedup_trades(trades)
+    held = (dedup_trades(trades, tasks)
             .where((F.col("versions") == 1) & F.col("customer_id").isNotNull() & F.col("stock_id").isNotNull()
                    & F.col("trade_type").isin(*TRADE_SIDES))
-            .groupBy("customer_id", "stock_id").agg(F.sum(signed.cast("bigint")).alias("shares"))
+            .select("customer_id", "stock_id", signed.cast("bigint").alias("signed"))
+            .repartition(tasks, "customer_id", "stock_id")
+            .groupBy("customer_id", "stock_id").agg(F.sum("signed").alias("shares"))
             .where("shares <> 0"))
     listed = stocks.where("stock_id IS NOT NULL AND ticker IS NOT NULL").select("stock_id", "ticker").distinct()
     last = bars.where("Close IS NOT NULL").groupBy("ticker").agg(F.max_by("Close", "Datetime").alias("price"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import re
 
+from martkit.operators import dedup
 from martkit.operators.dedup import dedup_trades
 from martkit.operators.joins import join_trade_customer, join_trade_star
 from martkit.operators.prices import customer_holdings
@@ -42,3 +43,14 @@ def test_holdings_keep_no_table_of_all_orders_either(spark):
     by_order = re.findall(r"(\w+)\(keys=\[[^\]]*\border_id#", _plan(held))
     assert len(by_order) == 6  # the distinct orders without an id, read twice, and their count, in two steps each
     assert rows(held.collect()) == [(1, 1, "T", 2, 0.0, 0.0)]
+
+
+def test_more_orders_are_shared_among_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "TASK_ORDERS", 10)
+    orders = spark.createDataFrame([(k, k % 30, 1, "매수", 1, AT) for k in range(95)], ORDER_SCHEMA)
+    stocks = spark.createDataFrame([(1, "c", "T")], "stock_id int, company string, ticker string")
+    held = customer_holdings(orders, stocks, spark.createDataFrame([(AT, 2.0, "T")], "Datetime timestamp, Close double, ticker string"))
+    for df, keys in ((dedup_trades(orders), ["order_id"]), (held, ["order_id", "customer_id"])):
+        shared = re.findall(r"hashpartitioning\((\w+)#[^)]*, 10\)", df._jdf.queryExecution().executedPlan().toString())
+        assert set(shared) == set(keys)
+    assert sorted(r.shares for r in held.collect()) == [3] * 25 + [4] * 5
