@@ -1,12 +1,13 @@
-"""Models that are fitted on a sample: repeated texts, topics and column names. All texts are made up."""
+"""Models fitted on a corpus: samples, repeated texts, topics and column names. All texts are made up."""
 
 from __future__ import annotations
 
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from martkit.llm import mixing, quality_classifier
+from martkit.llm import mixing, quality_classifier, textbytes
 from martkit.llm.text_sample import distinct_texts
 from tests.llm.test_corpus import SCHEMA, prose
 
@@ -47,6 +48,22 @@ def test_texts_on_two_subjects_have_different_topics(spark):
     assert np.mean([t == topic[i % 2] for i, t in zip(plan.doc_id, plan.topic, strict=True)]) > 0.95
 
 
+def test_topics_are_learned_from_every_text_once(spark):
+    texts = [f"no {i} letter " + "harbour " * (i % 3 == 0) for i in range(6000)]
+    settings = mixing.MixtureSettings(topics=3, topic_rounds=3)
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    model = mixing.learn_topics(frame.repartition(2), settings)
+    _, counts = mixing.word_counts(next(textbytes.slices(pa.array(["harbour"]))), settings.topic_buckets)
+    assert np.isclose(model.rarity[counts[0].argmax()], np.log(6001 / 2001))
+    again = mixing.learn_topics(frame.union(frame.limit(3000)).union(spark.createDataFrame([("",), (None,)], "text string")).repartition(5), settings)
+    assert np.array_equal(model.rarity, again.rarity) and np.array_equal(model.centres, again.centres)
+
+
+def test_mixing_without_any_longer_word_has_one_topic(spark):
+    rows = [(i, t, "en", "a", 0, "", "") for i, t in enumerate(["a b", "", None, "c d e"])]
+    assert {r.topic for r in mixing.sampling_plan(spark.createDataFrame(rows, SCHEMA)).collect()} == {0}
+
+
 def test_mixing_keeps_columns_with_any_name(spark):
     inner = ["source_key", "topic_key", "lang_key", "topic", "tokens", "probability", "__text", "__source", "__lang", "__topic", "__chance",
              "__tokens", "__kept", "__probability", "__carried0", "__source_key", "key", "a b", "a.b"]
