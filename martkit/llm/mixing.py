@@ -8,7 +8,7 @@ stays when a hash of its id falls below the probability of its cell.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm import textbytes
+from martkit.llm.packed_counts import dense, packed, summed, unpacked
 from martkit.llm.staging import staged
 
 MARGINALS = ("source", "lang", "topic")
@@ -84,23 +85,6 @@ def weighted(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
-def _packed(rows: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
-    """The whole ``values`` of each of ``n`` rows as bytes; these pass between Spark and Python faster than arrays."""
-    ends = np.searchsorted(rows, np.arange(n + 1)) * 4
-    return pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(values.astype(np.int32))])
-
-
-def _unpacked(batches: Iterator[pa.RecordBatch], size: int = 500) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
-    """Keys of a few texts at a time; row, bucket and value of their words."""
-    for part in (batch.slice(at, size) for batch in batches for at in range(0, len(batch), size)):
-        values = []
-        for column in (part.column("buckets"), part.column("parts")):
-            _, ends, data = column.buffers()
-            ends = np.frombuffer(ends, np.int32)[column.offset:column.offset + len(column) + 1] // 4
-            values.append(np.frombuffer(data, np.int32, ends[-1])[ends[0]:])
-        yield part.column("key"), np.repeat(np.arange(len(part)), np.diff(ends)), *values
-
-
 def word_table(docs: DataFrame, settings: MixtureSettings, text_col: str = "text") -> DataFrame:
     """``(key, buckets, parts)``: buckets and counts of the longer words of every text that has some, each text once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,8 +93,8 @@ def word_table(docs: DataFrame, settings: MixtureSettings, text_col: str = "text
                 _, counts = word_counts(texts, settings.topic_buckets)
                 rows, buckets = np.nonzero(counts)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(1).slice(texts.first_row, len(texts)), _packed(rows, buckets, len(texts)),
-                     _packed(rows, counts[rows, buckets], len(texts))], names=["key", "buckets", "parts"])
+                    [batch.column(1).slice(texts.first_row, len(texts)), packed(rows, buckets, len(texts)),
+                     packed(rows, counts[rows, buckets], len(texts))], names=["key", "buckets", "parts"])
 
     text = F.col(text_col).cast("string")
     words = docs.select(text.alias("text"), F.xxhash64(text).alias("key")).mapInArrow(run, "key long, buckets binary, parts binary")
@@ -123,36 +107,14 @@ def unit_vectors(words: DataFrame, rarity: np.ndarray) -> DataFrame:
     Weights are whole numbers; their sums do not depend on how tasks share the texts.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, row, bucket, count in _unpacked(batches):
+        for keys, row, bucket, count in unpacked(batches):
             weight = np.sqrt(count) * rarity[bucket]
             length = np.maximum(np.sqrt(np.bincount(row, weight * weight, len(keys))), 1e-12)
-            yield pa.RecordBatch.from_arrays([keys, _packed(row, bucket, len(keys)),
-                                              _packed(row, np.rint(weight / length[row] * (1 << 20)), len(keys))], names=["key", "buckets", "parts"])
+            yield pa.RecordBatch.from_arrays([keys, packed(row, bucket, len(keys)),
+                                              packed(row, np.rint(weight / length[row] * (1 << 20)), len(keys))], names=["key", "buckets", "parts"])
     return staged(words.mapInArrow(run, words.schema), "mixture-vectors")
 
 
-def _dense(keys: pa.Array, row: np.ndarray, bucket: np.ndarray, weight: np.ndarray, buckets: int) -> np.ndarray:
-    vectors = np.zeros((len(keys), buckets))
-    vectors[row, bucket] = weight
-    return vectors
-
-
-def _summed(table: DataFrame, shape: tuple[int, int], part_sum: Callable[..., np.ndarray]) -> np.ndarray:
-    """Sum of the matrices of whole numbers that ``part_sum`` gives for the texts of ``table``, a few at a time."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
-        for part in _unpacked(batches):
-            sums += part_sum(*part)
-        row, bucket = np.nonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(row.astype(np.int32)), pa.array(bucket.astype(np.int32)),
-                                          pa.array(sums[row, bucket].astype(np.int64))], names=["row", "bucket", "part"])
-
-    found = table.mapInArrow(run, "row int, bucket int, part long").groupBy("row", "bucket").agg(F.sum("part").alias("sum")).toPandas()
-    sums = np.zeros(shape)
-    sums[found["row"], found["bucket"]] = found["sum"]
-    return sums
-
-
 def _directions(sums: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
     lengths = np.linalg.norm(sums, axis=1, keepdims=True)
     return np.where(lengths > 0, sums / np.maximum(lengths, 1), otherwise)
@@ -161,16 +123,16 @@ def _directions(sums: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
 def _moved(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
     """Mean directions of the texts nearest to each centre; a centre without any stays."""
     def by_centre(*part: np.ndarray) -> np.ndarray:
-        own = _dense(*part, centres.shape[1])
+        own = dense(*part, centres.shape[1])
         return np.eye(len(centres))[(own @ centres.T).argmax(1)].T @ own
-    return _directions(_summed(vectors, centres.shape, by_centre), centres)
+    return _directions(summed(vectors, centres.shape, by_centre), centres)
 
 
 def _least_like(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
     """Direction of the text that is least like any of ``centres``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, *words in _unpacked(batches):
-            own = _dense(keys, *words, centres.shape[1])
+        for keys, *words in unpacked(batches):
+            own = dense(keys, *words, centres.shape[1])
             likeness = (own @ centres.T).max(1)
             least = np.lexsort((keys, likeness))[0]
             yield pa.RecordBatch.from_arrays([pa.array(likeness[[least]]), keys.slice(least, 1), pa.array([own[least].tobytes()])],
@@ -186,12 +148,12 @@ def learn_topics(docs: DataFrame, settings: MixtureSettings, text_col: str = "te
     The first centre is the first text by hash, each further one the text least like those before.
     """
     words, one = word_table(docs, settings, text_col), (1, settings.topic_buckets)
-    texts_with = _summed(words, one, lambda keys, row, bucket, count: np.bincount(bucket, minlength=one[1])[None])[0]
+    texts_with = summed(words, one, lambda keys, row, bucket, count: np.bincount(bucket, minlength=one[1])[None])[0]
     rarity = np.log((1 + words.count()) / (1 + texts_with))
     if not texts_with.any():
         return TopicModel(rarity, np.zeros(one))
     vectors = unit_vectors(words, rarity)
-    _, _, buckets, weights = next(_unpacked(iter(vectors.orderBy("key").limit(1).toArrow().to_batches())))
+    _, _, buckets, weights = next(unpacked(iter(vectors.orderBy("key").limit(1).toArrow().to_batches())))
     centres = np.zeros(one)
     centres[0, buckets] = weights
     centres = _directions(centres, centres)

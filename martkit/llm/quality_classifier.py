@@ -2,7 +2,7 @@
 
 Several rough heuristics vote good, bad or nothing on every document. Expectation-maximisation over
 the vote patterns estimates how accurate each heuristic is, and gives every pattern a posterior
-probability of good text. Those posteriors label a bounded sample, on which a linear scorer over hashed
+probability of good text. Those posteriors label all distinct texts, on which a linear scorer over hashed
 word shapes is fitted; the scorer then judges every document on its own text.
 """
 
@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm import textbytes
-from martkit.llm.text_sample import distinct_texts
-from martkit.llm.text_stats import text_stats
-
+from martkit.llm.packed_counts import dense, packed, summed
+from martkit.llm.staging import staged
+from martkit.llm.text_stats import COUNTS, count
 
 #: Overlapping heuristics over the counts of ``text_stats``: a ratio in SQL, the value up to which it
 #: votes good, and the value from which it votes bad. Between the two it does not vote.
@@ -41,12 +41,11 @@ def _vote(rule: tuple[str, float, float]) -> Column:
 
 @dataclass(frozen=True)
 class ClassifierSettings:
-    """``sample`` bounds the distinct texts the scorer is fitted on; every document is scored."""
+    """Fitting ends when a step would lower the loss by less than about ``tolerance``, or after ``steps`` passes over the texts."""
 
-    sample: int = 6000
     buckets: int = 512
-    steps: int = 300
-    learning_rate: float = 0.5
+    steps: int = 50
+    tolerance: float = 1e-6
     penalty: float = 1e-4
     threshold: float = 0.2
     labellers: dict[str, tuple[str, float, float]] = field(default_factory=lambda: dict(LABELLERS))
@@ -85,8 +84,8 @@ _CLASS[33] = 5
 _CLASS[128:] = 0  # letters beyond ASCII, for the most part
 
 
-def shape_features(texts: textbytes.Texts, buckets: int) -> np.ndarray:
-    """Share of each hashed word shape and pair of neighbouring shapes in every text.
+def shape_counts(texts: textbytes.Texts, buckets: int) -> np.ndarray:
+    """How often each hashed word shape and pair of neighbouring shapes occurs in every text.
 
     A word's shape is the set of character classes in it, its length up to 8 bytes in steps of 4, and
     whether it repeats the word before it.
@@ -106,37 +105,75 @@ def shape_features(texts: textbytes.Texts, buckets: int) -> np.ndarray:
     for code in (shape, pair):
         at = found.rows * buckets + (textbytes.mix(code + np.uint64(1)) % np.uint64(buckets)).astype(np.int64)
         out += np.bincount(at, minlength=len(texts) * buckets).reshape(out.shape)
-    return out / np.maximum(out.sum(1, keepdims=True), 1)
-
-
-def fit(features: np.ndarray, bad: np.ndarray, settings: ClassifierSettings) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels, both classes weighted alike; returns weights and bias."""
-    weights, bias = np.zeros(features.shape[1]), 0.0
-    if not len(features):
-        return weights, bias
-    scale = features.std(0) + 1e-3
-    x = features / scale
-    importance = bad / max(bad.sum(), 1e-9) + (1 - bad) / max((1 - bad).sum(), 1e-9)
-    importance /= importance.sum()
-    momentum, drift = np.zeros_like(weights), 0.0
-    for _ in range(settings.steps):
-        miss = importance * (1 / (1 + np.exp(-np.clip(x @ weights + bias, -50, 50))) - bad)
-        momentum = 0.9 * momentum + x.T @ miss + settings.penalty * weights
-        drift = 0.9 * drift + miss.sum()
-        weights = weights - settings.learning_rate * 0.1 * momentum
-        bias -= settings.learning_rate * drift
-    return weights / scale, bias
+    return out
+
+
+def shape_features(texts: textbytes.Texts, buckets: int) -> np.ndarray:
+    """Share of each bucket of ``shape_counts`` in every text."""
+    counts = shape_counts(texts, buckets)
+    return counts / np.maximum(counts.sum(1, keepdims=True), 1)
 
 
-def _sample_features(buckets: int):
+def _examples(docs: DataFrame, settings: ClassifierSettings, text_col: str) -> DataFrame:
+    """``(text_hash, key, buckets, parts, copies)`` of every distinct text: its votes as key, and its shape counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in textbytes.slices(batch.column(1)):
-                rows = shape_features(texts, buckets)
+            for texts in textbytes.slices(batch.column(0)):
+                counts, shapes = count(texts), shape_counts(texts, settings.buckets)
+                rows, buckets = np.nonzero(shapes)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(texts.first_row, len(texts)), pa.array([r.tobytes() for r in rows], pa.binary())],
-                    names=["votes", "features"])
-    return run
+                    [batch.column(1).slice(texts.first_row, len(texts)), packed(rows, buckets, len(texts)),
+                     packed(rows, shapes[rows, buckets], len(texts)), *(pa.array(counts[c].astype(np.int64)) for c in COUNTS)],
+                    names=["text_hash", "buckets", "parts", *COUNTS])
+
+    text = F.col(text_col).cast("string")
+    counted = docs.where(F.length(text) > 0).select(text.alias("text"), F.xxhash64(text).alias("text_hash")).mapInArrow(
+        run, ", ".join(["text_hash long, buckets binary, parts binary", *(f"{c} long" for c in COUNTS)]))
+    votes = F.concat_ws(",", *map(_vote, settings.labellers.values()))
+    return staged(counted.groupBy("text_hash", votes.alias("key"), "buckets", "parts").agg(F.count("*").alias("copies")), "quality-examples")
+
+
+def fit(examples: DataFrame, bad: dict[str, float], totals: tuple[float, float], settings: ClassifierSettings) -> tuple[np.ndarray, float]:
+    """Logistic regression on all examples by Newton's method; returns weights and bias.
+
+    ``bad`` is P(bad) by the votes of an example, and ``totals`` its sums over good and bad examples, which
+    weigh both classes alike. Every pass over the examples sums the loss and its first and second derivatives.
+    """
+    size = settings.buckets + 1  # the last one is the bias
+
+    def derivatives(at: np.ndarray):
+        def run(votes: pa.Array, row: np.ndarray, bucket: np.ndarray, parts: np.ndarray) -> np.ndarray:
+            x = dense(votes, row, bucket, parts / np.bincount(row, parts, len(votes))[row], size)
+            x[:, -1] = 1
+            label, odds = np.array([bad[v] for v in votes.to_pylist()]), x @ at
+            importance = (label / max(totals[1], 1e-9) + (1 - label) / max(totals[0], 1e-9)) / 2
+            found = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
+            loss = np.zeros(size)
+            loss[0] = importance @ (np.logaddexp(0, odds) - label * odds)
+            curvature = np.triu((x * (importance * found * (1 - found))[:, None]).T @ x)
+            return np.vstack((curvature, (importance * (found - label)) @ x, loss))
+        return run
+
+    weights = before = step = np.zeros(size)
+    penalty, least = None, np.inf
+    for _ in range(settings.steps):
+        sums = summed(examples, (size + 2, size), derivatives(weights))
+        curvature = sums[:size] + np.triu(sums[:size], 1).T
+        if penalty is None:  # with all weights 0, the curvature is a quarter of the features' second moments
+            spread = np.sqrt(np.maximum(4 * curvature.diagonal() - (4 * curvature[-1]) ** 2, 0)) + 1e-3
+            penalty = settings.penalty * spread ** 2
+            penalty[-1] = 1e-12
+        loss = sums[-1, 0] + penalty @ weights ** 2 / 2
+        if loss > least:  # too far
+            step = step / 2
+            weights = before - step
+            continue
+        slope = sums[-2] + penalty * weights
+        step = np.linalg.solve(curvature + np.diag(penalty), slope)
+        least, before, weights = loss, weights, weights - step
+        if slope @ step / 2 < settings.tolerance:
+            break
+    return weights[:-1], float(weights[-1])
 
 
 def _scores(weights: np.ndarray, bias: float):
@@ -165,26 +202,20 @@ class QualityModel:
 
 
 def train(docs: DataFrame, settings: ClassifierSettings = ClassifierSettings(), text_col: str = "text") -> QualityModel:
-    """Fit a model on the votes of all documents and the texts of a bounded sample.
+    """Fit a model on the votes of all documents and on all distinct texts.
 
-    The votes are reduced to counts per pattern, at most 3 to the number of labellers. The sample
-    holds distinct texts, so one that is repeated very often takes no more room in it than any other. An
-    empty table gives a model that scores everything 0.5.
+    The votes are reduced to counts per pattern, at most 3 to the number of labellers. The scorer is fitted on
+    each text once, so one that is repeated very often weighs no more than any other. An empty table gives a
+    model that scores everything 0.5.
     """
-    texts = docs.select(F.col(text_col).cast("string").alias("text"))
-    votes = F.concat_ws(",", *map(_vote, settings.labellers.values()))
-    patterns = (text_stats(texts.where(F.length("text") > 0), ()).select(votes.alias("votes"))
-                .groupBy("votes").count().toPandas())
+    examples = _examples(docs, settings, text_col)
+    patterns = examples.groupBy("key").agg(F.sum("copies").alias("copies"), F.count("*").alias("texts")).orderBy("key").toPandas()
     if patterns.empty:
         return QualityModel(np.zeros(settings.buckets), 0.0, {})
-    cast = np.array([[int(v) for v in p.split(",")] for p in patterns["votes"]])
-    bad, right = posteriors(cast, patterns["count"].to_numpy(dtype=float))
-    stats = text_stats(distinct_texts(texts, settings.sample), ("text",)).select(votes.alias("votes"), "text")
-    rows = stats.mapInArrow(_sample_features(settings.buckets), "votes string, features binary")
-    sample = rows.toPandas()
-    belief = dict(zip(patterns["votes"], bad, strict=True))
-    features = np.frombuffer(b"".join(sample["features"]), np.float32).reshape(len(sample), settings.buckets)
-    weights, bias = fit(features, sample["votes"].map(belief).to_numpy(dtype=float), settings)
+    cast = np.array([[int(v) for v in p.split(",")] for p in patterns["key"]])
+    bad, right = posteriors(cast, patterns["copies"].to_numpy(dtype=float))
+    texts = patterns["texts"].to_numpy(dtype=float)
+    weights, bias = fit(examples, dict(zip(patterns["key"], bad.tolist(), strict=True)), (texts @ (1 - bad), texts @ bad), settings)
     return QualityModel(weights, bias, dict(zip(settings.labellers, map(tuple, right.T), strict=True)))
 
 
